@@ -1,0 +1,72 @@
+"""Left lookups that stay balanced when a few keys own a large share of rows.
+
+A plain shuffle join sends every fact row of one key to one task, so a key
+holding a third of the fact makes one task do a third of the work. Here a
+sample of the fact finds the *hot* keys: keys holding at least ``hot_share``
+of the sampled rows. There can be at most ``1 / hot_share`` of them, so the
+list has a proven size bound and is broadcast. Fact rows of hot keys are
+spread over ``salts`` sub-keys by a hash of the row; the matching lookup rows
+are copied once per sub-key. Every other row keeps sub-key 0. Each fact row
+still meets exactly the lookup rows of its key, so the result equals the
+plain left join. Adaptive execution's skew-join splitting remains on as a
+second line of defence.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_SHARE = 0.01
+DEFAULT_SALTS = 16
+DEFAULT_SAMPLE_FRACTION = 0.02
+
+
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    fraction: float = DEFAULT_SAMPLE_FRACTION,
+    seed: int = 17,
+) -> DataFrame:
+    """Non-NULL values of ``key`` holding at least ``hot_share`` of a Bernoulli sample.
+
+    At most ``1 / hot_share`` rows come back, whatever the input size. The
+    sample only decides where work is split, never what the result is.
+    """
+    sample = df.select(F.col(key).alias("_hot_key")).sample(fraction=fraction, seed=seed)
+    sample = sample.filter(F.col("_hot_key").isNotNull())
+    total = sample.select(F.count(F.lit(1))).scalar()
+    counts = sample.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") >= total * F.lit(hot_share)).select("_hot_key")
+
+
+def skew_safe_lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_col: str,
+    dim_col: str,
+    value_col: str,
+    salts: int = DEFAULT_SALTS,
+    hot_share: float = DEFAULT_HOT_SHARE,
+) -> DataFrame:
+    """``fact`` left-joined to ``dim.select(dim_col, value_col)`` on ``fact_col = dim_col``.
+
+    Adds ``value_col``; unmatched rows get NULL and several matches give
+    several rows, exactly as a left join.
+    """
+    hot = F.broadcast(hot_keys(fact, fact_col, hot_share).withColumn("_is_hot", F.lit(True)))
+
+    tagged = fact.join(hot, fact[fact_col] == hot["_hot_key"], "left").drop("_hot_key")
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted = tagged.withColumn(
+        "_salt", F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_is_hot")
+
+    lookup = dim.select(F.col(dim_col).alias("_natural"), F.col(value_col))
+    lookup = lookup.join(hot, lookup["_natural"] == hot["_hot_key"], "left").drop("_hot_key")
+    copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    lookup = lookup.select("_natural", value_col, F.explode(copies).alias("_lookup_salt"))
+
+    cond = (salted[fact_col] == lookup["_natural"]) & (salted["_salt"] == lookup["_lookup_salt"])
+    return salted.join(lookup, cond, "left").drop("_natural", "_salt", "_lookup_salt")

@@ -1,0 +1,28 @@
+"""Silver and gold tables against independent DuckDB SQL over the raw tables."""
+
+import os
+
+import pytest
+
+from quarry.plans import gold, silver
+from tests.compare import assert_same
+from tests.conftest import data_root
+
+CASES = [
+    (silver.silver_customers, silver.SILVER_CUSTOMERS_SQL),
+    (silver.silver_products, silver.SILVER_PRODUCTS_SQL),
+    (silver.silver_sales, silver.SILVER_SALES_SQL),
+    (silver.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
+    (silver.silver_locations, silver.SILVER_LOCATIONS_SQL),
+    (silver.silver_categories, silver.SILVER_CATEGORIES_SQL),
+    (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
+    (gold.dim_products, gold.DIM_PRODUCTS_SQL),
+    (gold.fact_sales, gold.FACT_SALES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql(spark, folder, query, sql):
+    base = os.path.join(data_root(), folder)
+    assert_same(query(spark, base), sql, base)

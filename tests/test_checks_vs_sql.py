@@ -1,0 +1,29 @@
+"""Quality checks and listings against independent DuckDB SQL."""
+
+import os
+
+import pytest
+
+from quarry.plans import checks
+from tests.compare import assert_same
+from tests.conftest import data_root
+
+NAMES = list(checks.TWENTY_CHECKS_SQL) + [
+    "check_location_reference_plain",
+    "check_product_category_reference",
+    "domain_value_listing",
+    "customer_gender_conflicts",
+    "sales_date_order_check",
+    "bronze_rule_violations",
+]
+
+
+def reference_sql(name):
+    return checks.TWENTY_CHECKS_SQL.get(name) or getattr(checks, f"{name.upper()}_SQL")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_check_matches_reference_sql(spark, folder, name):
+    base = os.path.join(data_root(), folder)
+    assert_same(getattr(checks, name)(spark, base), reference_sql(name), base)

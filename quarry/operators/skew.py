@@ -1,20 +1,22 @@
-"""Left lookups that stay balanced when a few keys own a large share of rows.
+"""Left joins that stay balanced when a few keys own a large share of rows.
 
-A plain shuffle join sends every fact row of one key to one task, so a key
+A plain shuffle join sends every row of one key to one task, so a key
 holding a third of the fact makes one task do a third of the work. Here a
-sample of the fact finds the *hot* keys: keys holding at least ``hot_share``
-of the sampled rows. There can be at most ``1 / hot_share`` of them, so the
-list has a proven size bound and is broadcast. Fact rows of hot keys are
-spread over ``salts`` sub-keys by a hash of the row; the matching lookup rows
-are copied once per sub-key. Every other row keeps sub-key 0. Each fact row
-still meets exactly the lookup rows of its key, so the result equals the
-plain left join. Adaptive execution's skew-join splitting remains on as a
-second line of defence.
+sample of the left side finds the *hot* keys: keys holding at least
+``hot_share`` of the sampled rows. There can be at most ``1 / hot_share`` of
+them, so the list has a proven size bound and is broadcast. Left rows of hot
+keys are spread over ``salts`` sub-keys by a hash of the row; the matching
+right rows are copied once per sub-key. Every other row keeps sub-key 0.
+Each left row still meets exactly the right rows of its key, so the result
+equals the plain left join. Adaptive execution's skew-join splitting stays
+on as a second line of defence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
@@ -41,6 +43,39 @@ def hot_keys(
     return counts.filter(F.col("_n") >= total * F.lit(hot_share)).select("_hot_key")
 
 
+def skew_safe_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    condition: Callable[[DataFrame, DataFrame], Column] | None = None,
+    salts: int = DEFAULT_SALTS,
+    hot_share: float = DEFAULT_HOT_SHARE,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` [AND ``condition``].
+
+    Column names of the two sides must not clash. ``condition`` receives the
+    two (salted) sides and returns an extra join predicate. The result has
+    the left columns followed by the right columns, as the plain join.
+    """
+    hot = F.broadcast(hot_keys(left, left_key, hot_share).withColumn("_is_hot", F.lit(True)))
+
+    tagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salt = F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    salted = tagged.select(*[F.col(c) for c in left.columns], salt.alias("_salt")).alias("_l")
+
+    marked = right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
+    copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    copied = marked.select(*[F.col(c) for c in right.columns], F.explode(copies).alias("_right_salt")).alias("_r")
+
+    cond = (F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")) & (F.col("_l._salt") == F.col("_r._right_salt"))
+    if condition is not None:
+        cond = cond & condition(salted, copied)
+    joined = salted.join(copied, cond, "left")
+    return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns])
+
+
 def skew_safe_lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -50,23 +85,10 @@ def skew_safe_lookup(
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
 ) -> DataFrame:
-    """``fact`` left-joined to ``dim.select(dim_col, value_col)`` on ``fact_col = dim_col``.
+    """Add ``value_col`` of ``dim`` to each ``fact`` row with a left join on the natural key.
 
-    Adds ``value_col``; unmatched rows get NULL and several matches give
-    several rows, exactly as a left join.
+    Unmatched rows get NULL; several matches give several rows.
     """
-    hot = F.broadcast(hot_keys(fact, fact_col, hot_share).withColumn("_is_hot", F.lit(True)))
-
-    tagged = fact.join(hot, fact[fact_col] == hot["_hot_key"], "left").drop("_hot_key")
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted = tagged.withColumn(
-        "_salt", F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("_is_hot")
-
     lookup = dim.select(F.col(dim_col).alias("_natural"), F.col(value_col))
-    lookup = lookup.join(hot, lookup["_natural"] == hot["_hot_key"], "left").drop("_hot_key")
-    copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    lookup = lookup.select("_natural", value_col, F.explode(copies).alias("_lookup_salt"))
-
-    cond = (salted[fact_col] == lookup["_natural"]) & (salted["_salt"] == lookup["_lookup_salt"])
-    return salted.join(lookup, cond, "left").drop("_natural", "_salt", "_lookup_salt")
+    joined = skew_safe_left_join(fact, lookup, fact_col, "_natural", salts=salts, hot_share=hot_share)
+    return joined.drop("_natural")

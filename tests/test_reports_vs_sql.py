@@ -1,0 +1,30 @@
+"""Reports against independent DuckDB SQL."""
+
+import os
+
+import pytest
+
+from quarry.plans import reports
+from tests.compare import assert_same
+from tests.conftest import data_root
+
+NAMES = [
+    "sales_by_month",
+    "sales_by_category_year",
+    "sales_by_country",
+    "top_customers_by_revenue",
+    "customer_order_summary",
+    "product_performance",
+    "shipping_delay_by_month",
+    "order_totals",
+    "sales_rollup_line_category",
+    "sales_by_age_gender",
+    "sales_point_in_time_product",
+]
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_report_matches_reference_sql(spark, folder, name):
+    base = os.path.join(data_root(), folder)
+    assert_same(getattr(reports, name)(spark, base), getattr(reports, f"{name.upper()}_SQL"), base)

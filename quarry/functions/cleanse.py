@@ -115,7 +115,7 @@ def parse_int_date(c: Column | str, strict: bool = True) -> Column:
     otherwise it gives NULL.
     """
     text = _col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
     return F.when(F.length(text) == 8, parsed)
 
 

@@ -36,43 +36,73 @@ def load_time_column(run: RunSettings):
     return F.lit(run.load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias(LOAD_TIME_COLUMN)
 
 
-def build_customers(raw: DataFrame, run: RunSettings) -> DataFrame:
-    """CRM customers: drop NULL ids, keep the newest record per id, trim names, decode codes.
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Newest record per customer id with trimmed names and decoded codes (no load time).
 
-    An undated record counts as the newest (it wins over every dated one).
+    NULL ids are dropped; an undated record counts as the newest.
     """
     newest = latest_per_key(raw, ["cst_id"], "cst_create_date", CUSTOMER_TIE_COLUMNS, undated_wins=True)
-    out = newest.select(
-        "cst_id",
-        "cst_key",
+    return newest.select(*customer_columns())
+
+
+def customer_columns() -> list:
+    """Silver customer columns computed from raw customer columns."""
+    return [
+        F.col("cst_id"),
+        F.col("cst_key"),
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
         C.trim_spaces("cst_lastname").alias("cst_lastname"),
         C.marital_status("cst_marital_status").alias("cst_marital_status"),
         C.crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date",
-        load_time_column(run),
-    )
+        F.col("cst_create_date"),
+    ]
+
+
+def customer_order() -> list[tuple[str, str]]:
+    """Which record of one customer id wins: newest date (undated first), then smallest raw values."""
+    return [("cst_create_date", "desc_nulls_first")] + [(c, "asc_nulls_last") for c in CUSTOMER_TIE_COLUMNS]
+
+
+def build_customers(raw: DataFrame, run: RunSettings) -> DataFrame:
+    """CRM customers: drop NULL ids, keep the newest record per id, trim names, decode codes.
+
+    An undated record counts as the newest (it wins over every dated one).
+    """
+    out = clean_customers(raw).select("*", load_time_column(run))
     return conform(out, SILVER["crm_cust_info"])
 
 
-def build_products(raw: DataFrame, run: RunSettings) -> DataFrame:
-    """CRM product versions: split the key, default the cost, decode the line, rebuild end dates.
+#: Raw product columns that decide the order of versions, kept by merges.
+PRODUCT_RAW_COLUMNS = {"prd_key": "_raw_key", "prd_cost": "_raw_cost", "prd_line": "_raw_line", "prd_end_dt": "_raw_end"}
+
+
+def clean_products(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Product versions with split keys, default cost, decoded line and rebuilt end dates.
 
     End dates are rebuilt per *raw* key (before it is split), so one product
-    number filed under two category codes has two current versions.
+    number filed under two category codes has two current versions. With
+    ``keep_raw`` the raw key, cost, line and end date are kept as
+    ``_raw_*`` columns, so versions can be re-ordered later (merges).
     """
     closed = close_validity(raw, ["prd_key"], "prd_start_dt", "_end", PRODUCT_TIE_COLUMNS)
-    out = closed.select(
-        "prd_id",
+    cols = [
+        F.col("prd_id"),
         C.category_id_from_key("prd_key").alias("cat_id"),
         C.product_number_from_key("prd_key").alias("prd_key"),
-        "prd_nm",
+        F.col("prd_nm"),
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         C.product_line("prd_line").alias("prd_line"),
-        "prd_start_dt",
+        F.col("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),
-        load_time_column(run),
-    )
+    ]
+    if keep_raw:
+        cols += [F.col(src).alias(dst) for src, dst in PRODUCT_RAW_COLUMNS.items()]
+    return closed.select(*cols)
+
+
+def build_products(raw: DataFrame, run: RunSettings) -> DataFrame:
+    """CRM product versions: split the key, default the cost, decode the line, rebuild end dates."""
+    out = clean_products(raw).select("*", load_time_column(run))
     return conform(out, SILVER["crm_prd_info"])
 
 

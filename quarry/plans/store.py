@@ -33,6 +33,8 @@ from quarry.session import shared_dir
 
 LAYERS = ("bronze", "silver", "gold")
 
+COMMIT_SCHEMA = "run_id string, committed_at string, tables string"
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -137,10 +139,7 @@ class Warehouse:
         return run_id, audit
 
     def _commit(self, layer: str, run_id: str, tables: list[str]) -> None:
-        row = self.spark.createDataFrame(
-            [(run_id, _dt.datetime.now().isoformat(), ",".join(tables))],
-            "run_id string, committed_at string, tables string",
-        )
+        row = self.spark.createDataFrame([(run_id, _dt.datetime.now().isoformat(), ",".join(tables))], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(f"{self.root}/{layer}/_commits")
         self.register(layer, run_id, tables)
 
@@ -173,14 +172,15 @@ class Warehouse:
 
     # -- reading ------------------------------------------------------------
 
+    def _commit_log(self, layer: str) -> DataFrame:
+        path = f"{self.root}/{layer}/_commits"
+        # Appending zero rows creates the log folder without adding a commit.
+        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(path)
+        return self.spark.read.schema(COMMIT_SCHEMA).json(path)
+
     def current_run(self, layer: str) -> str | None:
         """The newest committed run of ``layer`` (one small read of the commit log)."""
-        try:
-            commits = self.spark.read.schema("run_id string, committed_at string, tables string").json(
-                f"{self.root}/{layer}/_commits"
-            )
-        except Exception:
-            return None
+        commits = self._commit_log(layer)
         newest = commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).select("run_id").head(1)
         return newest[0]["run_id"] if newest else None
 

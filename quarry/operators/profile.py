@@ -1,33 +1,67 @@
-"""Column profiles with sketch-based distinct counts."""
+"""Column profiles with sketch-based distinct counts.
+
+Distinct counts use Spark's DataSketches HLL aggregate: its sketch is one
+compact binary buffer per group, so many columns can be profiled in a
+single scan without a wide aggregation buffer, and sketches merge across
+partitions (and across tables or days with ``hll_union_agg``).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: log2 of the HLL sketch size; 14 gives a relative standard error near 0.8%,
+#: comfortably inside a 5% error bound.
+HLL_LG_K = 14
+
+
+def _sketchable(c: Column, dtype: T.DataType) -> Column:
+    """The column as a type the HLL sketch accepts (int, bigint or string), injectively.
+
+    The sketch skips empty strings, so every string gets one fixed leading
+    character: '' then counts as a value like any other.
+    """
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return c
+    if isinstance(dtype, T.StringType):
+        return F.concat(F.lit("v"), c)
+    if isinstance(dtype, T.BinaryType):
+        return F.concat(F.lit("v"), F.hex(c))
+    if isinstance(dtype, (T.ByteType, T.ShortType)):
+        return c.cast("int")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    return c.cast("string")
+
 
-#: Relative standard deviation of the HyperLogLog++ distinct-count sketches.
-#: 1% keeps estimates well within a 5% error bound.
-DISTINCT_RSD = 0.01
+def approx_distinct(c: Column | str, dtype: T.DataType, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values, as DOUBLE (0 when there is none)."""
+    c = F.col(c) if isinstance(c, str) else c
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, dtype), lg_k))
+    return F.coalesce(estimate, F.lit(0)).cast("double")
 
 
-def column_profile(df: DataFrame, table: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def column_profile(df: DataFrame, table: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """One row per column: ``table_name, column_name, row_count, nulls, approx_distinct``.
 
-    A single aggregate computes every column's figures in one scan; the
-    distinct counts are mergeable sketches, so the aggregate is partial and
-    its size does not grow with the data.
+    A single aggregate computes every column's figures in one scan.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nulls{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_distinct{i}"))
+        aggs.append(approx_distinct(c, types[c], lg_k).alias(f"_distinct{i}"))
     wide = df.agg(*aggs)
     per_column = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"_nulls{i}").alias("nulls"),
-                F.col(f"_distinct{i}").cast("double").alias("approx_distinct"),
+                F.col(f"_distinct{i}").alias("approx_distinct"),
             )
             for i, c in enumerate(df.columns)
         ]

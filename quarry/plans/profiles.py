@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.profile import DISTINCT_RSD, column_profile
+from pyspark.sql import types as T
+
+from quarry.operators.profile import approx_distinct, column_profile
 from quarry.plans.layers import Layers
 from quarry.schemas import TABLE_ORDER
 from quarry.sources.tables import read_table
@@ -31,7 +33,7 @@ def distinct_customers_by_month(sales: DataFrame) -> DataFrame:
     """Per order month: exact line count and estimated distinct customers."""
     return sales.groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("sls_cust_id", DISTINCT_RSD).cast("double").alias("approx_customers"),
+        approx_distinct("sls_cust_id", T.LongType()).alias("approx_customers"),
     )
 
 

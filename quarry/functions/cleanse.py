@@ -112,11 +112,19 @@ def parse_int_date(c: Column | str, strict: bool = True) -> Column:
     Only values whose decimal text (minus sign included) has exactly 8
     characters are parsed; any other length, and NULL, give NULL. With
     ``strict`` an 8-character value that is no calendar date fails the job;
-    otherwise it gives NULL.
+    otherwise it gives NULL. The date is assembled from integer parts, which
+    avoids formatting and parsing a string per value.
     """
-    text = _col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(F.length(text) == 8, parsed)
+    c = _col(c)
+    eight_chars = ((c >= 10_000_000) & (c <= 99_999_999)) | ((c >= -9_999_999) & (c <= -1_000_000))
+    if not strict:
+        return F.when(eight_chars, F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    year = F.call_function("div", c, F.lit(10_000))
+    month = F.call_function("div", c, F.lit(100)) % 100
+    day = c % 100
+    parsed = F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
+    invalid = F.raise_error(F.concat(F.lit("not a calendar date (yyyymmdd): "), c.cast("string"))).cast("date")
+    return F.when(eight_chars, F.coalesce(parsed, invalid))
 
 
 def repair_amount(amount: Column | str, quantity: Column | str, price: Column | str) -> Column:

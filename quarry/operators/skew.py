@@ -51,14 +51,19 @@ def skew_safe_left_join(
     condition: Callable[[DataFrame, DataFrame], Column] | None = None,
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` [AND ``condition``].
 
+    ``hot`` may supply the hot keys (column ``_hot_key``), for instance when
+    they were found on a cheaper upstream table than ``left``.
+
     Column names of the two sides must not clash. ``condition`` receives the
     two (salted) sides and returns an extra join predicate. The result has
     the left columns followed by the right columns, as the plain join.
     """
-    hot = F.broadcast(hot_keys(left, left_key, hot_share).withColumn("_is_hot", F.lit(True)))
+    hot = hot if hot is not None else hot_keys(left, left_key, hot_share)
+    hot = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
 
     tagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
@@ -84,11 +89,12 @@ def skew_safe_lookup(
     value_col: str,
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``value_col`` of ``dim`` to each ``fact`` row with a left join on the natural key.
 
     Unmatched rows get NULL; several matches give several rows.
     """
     lookup = dim.select(F.col(dim_col).alias("_natural"), F.col(value_col))
-    joined = skew_safe_left_join(fact, lookup, fact_col, "_natural", salts=salts, hot_share=hot_share)
+    joined = skew_safe_left_join(fact, lookup, fact_col, "_natural", salts=salts, hot_share=hot_share, hot=hot)
     return joined.drop("_natural")

@@ -16,7 +16,7 @@ from quarry.functions.cleanse import first_known
 from quarry.operators.history import current_versions
 from quarry.operators.joins import enrich
 from quarry.operators.keys import gapless_key
-from quarry.operators.skew import skew_safe_lookup
+from quarry.operators.skew import hot_keys, skew_safe_lookup
 from quarry.plans.silver import SILVER_CTES_SQL, build_silver
 from quarry.schemas import GOLD, conform
 from quarry.session import RunSettings
@@ -86,8 +86,12 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     lookup splits customers that own a large share of all lines over several
     tasks (see :mod:`quarry.operators.skew`).
     """
-    with_product = skew_safe_lookup(sales, dim_products, "sls_prd_key", "product_number", "product_key")
-    with_both = skew_safe_lookup(with_product, dim_customers, "sls_cust_id", "customer_id", "customer_key")
+    hot_products = hot_keys(sales, "sls_prd_key")
+    hot_customers = hot_keys(sales, "sls_cust_id")
+    with_product = skew_safe_lookup(sales, dim_products, "sls_prd_key", "product_number", "product_key", hot=hot_products)
+    with_both = skew_safe_lookup(
+        with_product, dim_customers, "sls_cust_id", "customer_id", "customer_key", hot=hot_customers
+    )
     out = with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

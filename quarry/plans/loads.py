@@ -13,9 +13,9 @@ import types
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.checks import build_quality_summary, twenty_checks
-from quarry.plans.gold import build_gold
-from quarry.plans.silver import BUILDERS, build_silver
+from quarry.plans.checks import TWENTY_CHECKS_SQL, build_quality_summary, twenty_checks
+from quarry.plans.gold import GOLD_CTES_SQL, build_gold
+from quarry.plans.silver import BUILDERS, SILVER_CTES_SQL, build_silver
 from quarry.plans.store import LayerWriteError, Warehouse, new_run_id
 from quarry.schemas import TABLE_ORDER
 from quarry.session import DEFAULT_AS_OF, RunSettings
@@ -230,5 +230,48 @@ __all__ = [
     "quality_run_summary",
     "silver_load",
     "warehouse_refresh",
-    "new_run_id",
 ]
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL over the raw tables for the deterministic job outputs.
+
+
+def _counts_sql(pairs: list[tuple[str, str, str]]) -> str:
+    """``layer, table_name, row_count`` rows from (layer, table name, relation) triples."""
+    return "\nUNION ALL ".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {rel}"
+        for layer, name, rel in pairs
+    )
+
+
+_SILVER_RELATIONS = {
+    "crm_cust_info": "s_customers",
+    "crm_prd_info": "s_products",
+    "crm_sales_details": "s_sales",
+    "erp_cust_az12": "s_demographics",
+    "erp_loc_a101": "s_locations",
+    "erp_px_cat_g1v2": "s_categories",
+}
+_GOLD_RELATIONS = {"dim_customers": "g_dim_customers", "dim_products": "g_dim_products", "fact_sales": "g_fact_sales"}
+
+SILVER_LOAD_SQL = (
+    f"WITH {SILVER_CTES_SQL} SELECT table_name, row_count FROM ("
+    + _counts_sql([("silver", t, _SILVER_RELATIONS[t]) for t in TABLE_ORDER])
+    + ")"
+)
+GOLD_PUBLISH_SQL = (
+    f"WITH {GOLD_CTES_SQL} SELECT table_name, row_count FROM ("
+    + _counts_sql([("gold", t, _GOLD_RELATIONS[t]) for t in GOLD_TABLES])
+    + ")"
+)
+WAREHOUSE_REFRESH_SQL = f"WITH {GOLD_CTES_SQL} " + _counts_sql(
+    [("bronze", t, t) for t in TABLE_ORDER]
+    + [("silver", t, _SILVER_RELATIONS[t]) for t in TABLE_ORDER]
+    + [("gold", t, _GOLD_RELATIONS[t]) for t in GOLD_TABLES]
+)
+QUALITY_RUN_SUMMARY_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS check_name, violations, violations = 0 AS passed "
+    f"FROM (SELECT CAST(count(*) AS BIGINT) AS violations FROM ({sql}))"
+    for name, sql in TWENTY_CHECKS_SQL.items()
+)

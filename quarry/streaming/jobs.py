@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.gold import build_dim_customers, build_dim_products
-from quarry.plans.loads import GOLD_TABLES, judged_run
-from quarry.plans.silver import build_silver
+from quarry.plans.gold import FACT_SALES_SQL, build_dim_customers, build_dim_products
+from quarry.plans.loads import judged_run
+from quarry.plans.silver import SILVER_CTES_SQL, build_silver
 from quarry.plans.store import Warehouse
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_raw
@@ -51,4 +51,18 @@ def sales_stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_daily_totals(spark, base_dir, f"{run}/state", f"{run}/checkpoint", SALES_FILE)
 
 
-__all__ = ["sales_stream_to_silver", "fact_sales_stream_enrich", "sales_stream_daily_totals", "GOLD_TABLES"]
+
+
+# DuckDB reference SQL over the raw tables: once the whole table has streamed
+# through, each job's stored result equals these batch results.
+SALES_STREAM_TO_SILVER_SQL = (
+    f"WITH {SILVER_CTES_SQL} SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, "
+    "sls_due_dt, sls_sales, sls_quantity, sls_price FROM s_sales"
+)
+FACT_SALES_STREAM_ENRICH_SQL = FACT_SALES_SQL
+SALES_STREAM_DAILY_TOTALS_SQL = f"""
+WITH {SILVER_CTES_SQL}
+SELECT sls_order_dt AS order_date, count(*) AS lines, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue,
+       count(DISTINCT sls_ord_num) AS orders
+FROM s_sales GROUP BY 1
+"""

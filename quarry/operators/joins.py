@@ -57,3 +57,16 @@ def missing_reference(child: DataFrame, child_col: str, parent: DataFrame, paren
     parent_keys = parent.select(F.col(parent_col).alias("_parent")).filter(F.col("_parent").isNotNull()).distinct()
     value = F.col(child_col)
     return child.filter(value.isNotNull()).join(parent_keys, value == parent_keys["_parent"], "left_anti")
+
+
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
+    """The fact joined (left) to each dimension on its surrogate key column.
+
+    Each dimension's key column is renamed on the way in, so repeated key
+    names never clash; unmatched fact rows keep NULL attributes.
+    """
+    out = fact
+    for i, (dim, key) in enumerate(dims):
+        renamed = dim.withColumnRenamed(key, f"_dim{i}_{key}")
+        out = out.join(renamed, out[key] == renamed[f"_dim{i}_{key}"], "left").drop(f"_dim{i}_{key}")
+    return out

@@ -20,6 +20,7 @@ from quarry.plans.store import LayerWriteError, Warehouse, new_run_id
 from quarry.schemas import TABLE_ORDER
 from quarry.session import DEFAULT_AS_OF, RunSettings
 from quarry.sources.extracts import parse_lines, quarantine, typed_rows
+from quarry.sources.files import read_delivery
 from quarry.sources.tables import read_raw
 
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
@@ -35,6 +36,15 @@ def load_bronze_copy(wh: Warehouse, raw: dict[str, DataFrame]) -> tuple[str, lis
     return wh.write_layer("bronze", {name: raw[name] for name in TABLE_ORDER}, check_widths=True)
 
 
+def load_bronze_files(wh: Warehouse, delivery_folder: str) -> tuple[str, list]:
+    """Publish one CSV delivery folder as the bronze layer; any bad row fails the load.
+
+    The previous bronze layer stays current when the delivery fails.
+    """
+    tables = read_delivery(wh.spark, delivery_folder, strict=True)
+    return wh.write_layer("bronze", {name: tables[name] for name in TABLE_ORDER}, check_widths=True)
+
+
 def load_silver(wh: Warehouse, bronze: dict[str, DataFrame], run: RunSettings) -> tuple[str, list]:
     """Build and publish the six silver tables from bronze, with one load time."""
     builds = {name: (lambda name=name: BUILDERS[name](bronze[name], run)) for name in TABLE_ORDER}

@@ -100,6 +100,12 @@ class Warehouse:
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}/_catalog'")
 
+    def define_layer(self, layer: str, schemas: Mapping[str, T.StructType]) -> str:
+        """Publish empty typed tables for ``layer`` (what readers see before the first load)."""
+        empty = {name: self.spark.createDataFrame([], schema) for name, schema in schemas.items()}
+        run_id, _ = self.write_layer(layer, empty)
+        return run_id
+
     # -- writing ------------------------------------------------------------
 
     def write_layer(

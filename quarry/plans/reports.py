@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.history import valid_on
+from quarry.operators.ranking import rank_within_groups
 from quarry.operators.skew import skew_safe_left_join
 from quarry.plans.gold import GOLD_CTES_SQL
 from quarry.plans.layers import Layers
@@ -106,7 +107,11 @@ def customer_summary(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
 
 
 def product_ranking(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """One row per current product: totals and revenue rank within its category."""
+    """One row per current product: totals and revenue rank within its category.
+
+    The rank is computed without sorting a whole category in one task
+    (:func:`quarry.operators.ranking.rank_within_groups`).
+    """
     per_product = fact.filter(F.col("product_key").isNotNull()).groupBy(F.col("product_key").alias("_pk")).agg(
         _sum0("sales_amount", "revenue"), _sum0("quantity", "quantity"), _lines()
     )
@@ -121,8 +126,7 @@ def product_ranking(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
     )
-    by_category = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    return totals.withColumn("category_rank", F.rank().over(by_category).cast("int"))
+    return rank_within_groups(totals, ["category"], "revenue", "category_rank")
 
 
 def shipping_delay(fact: DataFrame) -> DataFrame:

@@ -112,3 +112,20 @@ def test_skew_safe_left_join_equals_plain_left_join(spark):
     got = skew_safe_left_join(l, r, "k", "rk", salts=4, hot_share=0.05)
     plain = l.join(r, l["k"] == r["rk"], "left")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_rank_within_groups_equals_sql_rank(spark, partitions):
+    from quarry.operators.ranking import rank_within_groups
+
+    rnd = random.Random(partitions)
+    # group "big" holds most rows and a large tie at value 0; NULL group and NULL values included
+    rows = [
+        (i, rnd.choice(["big"] * 6 + ["small", None]), rnd.choice([0, 0, 0, 1, 2, 3, 5, 8, None]))
+        for i in range(600)
+    ]
+    df = spark.createDataFrame(rows, "id int, g string, v bigint")
+    got = sorted(tuple(r) for r in rank_within_groups(df, ["g"], "v", "r", num_partitions=partitions).collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    expected = sorted(tuple(r) for r in df.withColumn("r", F.rank().over(w)).collect())
+    assert got == expected

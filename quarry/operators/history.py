@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import OrderSpec, ranking_key, sort_columns
+from quarry.operators.ordering import OrderSpec, ranking_key
+from quarry.operators.skew import skew_safe_left_join
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec) -> DataFrame:
@@ -57,6 +58,7 @@ def close_validity(
     start_col: str,
     end_col: str,
     tie_cols: Sequence[str] = (),
+    chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Rebuild each version's end date from the next version's start.
 
@@ -65,11 +67,56 @@ def close_validity(
     ends the day before the next one starts; the last version, or one whose
     successor has no start, stays open (NULL). Any existing end date is
     replaced. Versions sharing a start date give an end the day before it.
+
+    The result equals ``lead(start) over (partition by group order by ...)``
+    minus one day, but no window holds a group's rows:
+
+    - exact copies collapse into one row with a count (partial aggregate);
+    - per (group, start) only the last version in tie order matters, found
+      by a partial ``max`` over the tie order;
+    - the next start is a ``lead`` over the *distinct* start dates of a
+      group, whose number the calendar bounds, whatever the group's size;
+    - every version gets its block's figures through a skew-safe join, and
+      copies are expanded again in chunks of at most ``chunk_rows``.
+    """
+    cols = df.columns
+    tie_spec = [(c, "asc_nulls_last") for c in tie_cols]
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies.withColumn("_tie", ranking_key(copies, tie_spec) if tie_spec else F.lit(0))
+
+    blocks = copies.groupBy(*group_cols, start_col).agg(F.max("_tie").alias("_last_tie"))
+    by_start = Window.partitionBy(*group_cols).orderBy(F.col(start_col).asc_nulls_last())
+    blocks = blocks.select(
+        F.struct(*[F.col(c) for c in group_cols], F.col(start_col)).alias("_block"),
+        "_last_tie",
+        F.lead(F.col(start_col)).over(by_start).alias("_next_start"),
+    )
+    keyed = copies.withColumn("_row_block", F.struct(*[F.col(c) for c in group_cols], F.col(start_col)))
+    joined = skew_safe_left_join(keyed, blocks, "_row_block", "_block")
+
+    is_last = F.col("_tie") == F.col("_last_tie")
+    inside_end = F.date_sub(F.col(start_col), 1)
+    last_end = F.date_sub(F.col("_next_start"), 1)
+    parts = F.array(
+        F.struct(inside_end.alias("end"), F.when(is_last, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("n")),
+        F.struct(last_end.alias("end"), F.when(is_last, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("n")),
+    )
+    pieces = joined.select(*cols, F.explode(parts).alias("_p")).filter(F.col("_p.n") > 0)
+    return expand_counts(pieces.select(*cols, F.col("_p.end").alias(end_col), F.col("_p.n").alias("_n")), "_n", chunk_rows)
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 10_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (then drop the column).
+
+    Counts are split into chunks of at most ``chunk_rows`` first, so no
+    array larger than a chunk is ever built, however many copies a row has.
     """
-    order = sort_columns([(start_col, "asc_nulls_last")] + [(c, "asc_nulls_last") for c in tie_cols])
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    next_start = F.lead(F.col(start_col)).over(w)
-    return df.withColumn(end_col, F.date_sub(next_start, 1))
+    n = F.col(count_col)
+    chunks = F.sequence(F.lit(0), ((n - 1) / F.lit(chunk_rows)).cast("bigint"))
+    chunked = df.select("*", F.explode(chunks).alias("_chunk"))
+    size = F.least(F.lit(chunk_rows).cast("bigint"), n - F.col("_chunk") * F.lit(chunk_rows))
+    repeated = chunked.select("*", F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy"))
+    return repeated.drop(count_col, "_chunk", "_copy")
 
 
 def current_versions(df: DataFrame, end_col: str) -> DataFrame:

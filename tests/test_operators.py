@@ -129,3 +129,20 @@ def test_rank_within_groups_equals_sql_rank(spark, partitions):
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = sorted(tuple(r) for r in df.withColumn("r", F.rank().over(w)).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_close_validity_equals_lead_window(spark, seed):
+    rnd = random.Random(seed)
+    keys = ["A"] * 8 + ["B", "C", None]
+    starts = [D(2020, 1, 1), D(2020, 6, 1), D(2021, 1, 1), None]
+    # a hot key, repeated starts, NULL keys and starts, and exact copies
+    rows = [(rnd.choice(keys), rnd.choice(starts), rnd.randint(1, 4), rnd.choice(["x", None])) for _ in range(300)]
+    rows += [("A", D(2020, 6, 1), 2, "x")] * 25
+    df = spark.createDataFrame(rows, "k string, s date, id int, t string")
+    got = close_validity(df, ["k"], "s", "e", ["id", "t"], chunk_rows=7)
+    w = Window.partitionBy("k").orderBy(
+        F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last(), F.col("t").asc_nulls_last()
+    )
+    expected = df.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import OrderSpec, ranking_key
-from quarry.operators.skew import skew_safe_left_join
+from quarry.operators.skew import DEFAULT_MAX_BROADCAST_ROWS, skew_safe_left_join
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec) -> DataFrame:
@@ -59,6 +59,7 @@ def close_validity(
     end_col: str,
     tie_cols: Sequence[str] = (),
     chunk_rows: int = 10_000,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rebuild each version's end date from the next version's start.
 
@@ -92,7 +93,7 @@ def close_validity(
         F.lead(F.col(start_col)).over(by_start).alias("_next_start"),
     )
     keyed = copies.withColumn("_row_block", F.struct(*[F.col(c) for c in group_cols], F.col(start_col)))
-    joined = skew_safe_left_join(keyed, blocks, "_row_block", "_block")
+    joined = skew_safe_left_join(keyed, blocks, "_row_block", "_block", max_broadcast_rows=max_broadcast_rows)
 
     is_last = F.col("_tie") == F.col("_last_tie")
     inside_end = F.date_sub(F.col(start_col), 1)

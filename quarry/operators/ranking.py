@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import sort_columns
-from quarry.operators.skew import skew_safe_left_join
+from quarry.operators.skew import DEFAULT_MAX_BROADCAST_ROWS, skew_safe_left_join
 from quarry.session import shared_dir
 
 
@@ -42,6 +42,7 @@ def rank_within_groups(
     name: str,
     descending: bool = True,
     num_partitions: int | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the same group ordered strictly before the row.
 
@@ -77,5 +78,5 @@ def rank_within_groups(
     )
 
     keyed = df.withColumn("_row_key", F.struct(*[F.col(g) for g in group_cols], F.col(value_col)))
-    joined = skew_safe_left_join(keyed, ranked, "_row_key", "_rank_key")
+    joined = skew_safe_left_join(keyed, ranked, "_row_key", "_rank_key", max_broadcast_rows=max_broadcast_rows)
     return joined.drop("_row_key", "_rank_key")

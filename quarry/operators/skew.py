@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SALTS = 16
 DEFAULT_SAMPLE_FRACTION = 0.02
+#: Largest right side (in rows) that is broadcast instead of shuffled.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has at most ``rows`` rows; stops reading after ``rows + 1``."""
+    return df.limit(rows + 1).count() <= rows
 
 
 def hot_keys(
@@ -52,9 +59,15 @@ def skew_safe_left_join(
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
     hot: DataFrame | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` [AND ``condition``].
 
+    When the right side has at most ``max_broadcast_rows`` rows (checked
+    with a bounded count) it is broadcast and the left side is not shuffled
+    at all, so hot keys cost nothing extra. Beyond that bound the salted
+    shuffle join below is used.
+
     ``hot`` may supply the hot keys (column ``_hot_key``), for instance when
     they were found on a cheaper upstream table than ``left``.
 
@@ -62,6 +75,14 @@ def skew_safe_left_join(
     two (salted) sides and returns an extra join predicate. The result has
     the left columns followed by the right columns, as the plain join.
     """
+    if max_broadcast_rows > 0 and has_at_most(right, max_broadcast_rows):
+        l, r = left.alias("_l"), F.broadcast(right.alias("_r"))
+        cond = F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")
+        if condition is not None:
+            cond = cond & condition(l, r)
+        joined = l.join(r, cond, "left")
+        return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns])
+
     hot = hot if hot is not None else hot_keys(left, left_key, hot_share)
     hot = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
 
@@ -90,11 +111,14 @@ def skew_safe_lookup(
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
     hot: DataFrame | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``value_col`` of ``dim`` to each ``fact`` row with a left join on the natural key.
 
     Unmatched rows get NULL; several matches give several rows.
     """
     lookup = dim.select(F.col(dim_col).alias("_natural"), F.col(value_col))
-    joined = skew_safe_left_join(fact, lookup, fact_col, "_natural", salts=salts, hot_share=hot_share, hot=hot)
+    joined = skew_safe_left_join(
+        fact, lookup, fact_col, "_natural", salts=salts, hot_share=hot_share, hot=hot, max_broadcast_rows=max_broadcast_rows
+    )
     return joined.drop("_natural")

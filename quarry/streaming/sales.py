@@ -11,6 +11,8 @@ date still counts.
 - :func:`stream_fact_enrichment` and :func:`stream_daily_totals` use
   ``foreachBatch`` and write each micro-batch to a folder named after its
   batch id with overwrite, so a replayed batch replaces its own output.
+  Daily totals are folded forward batch by batch (see
+  :func:`stream_daily_totals`).
 """
 
 from __future__ import annotations
@@ -94,26 +96,86 @@ def daily_totals(partials: DataFrame) -> DataFrame:
     )
 
 
+TOTALS_SCHEMA = "order_date date, lines bigint, revenue bigint, orders bigint"
+PAIRS_SCHEMA = "order_date date, sls_ord_num string, batch_id bigint"
+
+
+def fold_batch(totals: DataFrame, seen_pairs: DataFrame, batch_pairs: DataFrame) -> DataFrame:
+    """Totals after one batch, from the previous totals and the (date, order) pairs seen before.
+
+    ``batch_pairs`` has one row per (order date, order number) of the batch
+    with its lines and revenue. Only orders not seen before on that date add
+    to ``orders``; lines and revenue always add. Dates the batch does not
+    touch keep their row.
+    """
+    new_pairs = batch_pairs.join(
+        seen_pairs,
+        batch_pairs["order_date"].eqNullSafe(seen_pairs["order_date"])
+        & (batch_pairs["sls_ord_num"] == seen_pairs["sls_ord_num"]),
+        "left_anti",
+    )
+    added_orders = new_pairs.filter(F.col("sls_ord_num").isNotNull()).groupBy(
+        F.col("order_date").alias("_a_date")
+    ).agg(F.count(F.lit(1)).alias("_new_orders"))
+    sums = batch_pairs.groupBy(F.col("order_date").alias("_i_date")).agg(
+        F.sum("lines").alias("_lines"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("_revenue")
+    )
+    increments = sums.join(added_orders, F.col("_i_date").eqNullSafe(F.col("_a_date")), "left").select(
+        "_i_date", "_lines", "_revenue", F.coalesce("_new_orders", F.lit(0)).alias("_orders")
+    )
+    joined = totals.join(increments, totals["order_date"].eqNullSafe(increments["_i_date"]), "full_outer")
+    return joined.select(
+        F.coalesce(totals["order_date"], F.col("_i_date")).alias("order_date"),
+        (F.coalesce(totals["lines"], F.lit(0)) + F.coalesce(F.col("_lines"), F.lit(0))).cast("bigint").alias("lines"),
+        (F.coalesce(totals["revenue"], F.lit(0)) + F.coalesce(F.col("_revenue"), F.lit(0))).cast("bigint").alias("revenue"),
+        (F.coalesce(totals["orders"], F.lit(0)) + F.coalesce(F.col("_orders"), F.lit(0))).cast("bigint").alias("orders"),
+    )
+
+
 def stream_daily_totals(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, file_pattern: str = "*.parquet"
 ) -> DataFrame:
     """Maintain lines, revenue and distinct orders per order date while lines stream in.
 
-    Each micro-batch is reduced to one row per (order date, order number),
-    stored under its batch id; the totals table is then rebuilt from those
-    partial rows and published as a new version, so readers always see a
-    complete table.
+    Each micro-batch is reduced to one row per (order date, order number).
+    The totals of batch ``n`` are the totals of the latest earlier version
+    plus the batch's increments, where an order counts only if its (date,
+    order) pair was not stored by an earlier batch; the batch's pairs are
+    then stored under its batch id. Work per batch therefore grows with
+    the batch and the dates it touches, not with the history. A replayed
+    batch reads only versions and pairs of earlier batches and overwrites
+    its own, so it is counted once.
     """
+    pairs_dir, totals_dir = f"{state_dir}/pairs", f"{state_dir}/totals"
+
+    def earlier(path: str, schema: str, batch_id: int) -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
+        except Exception:
+            return spark.createDataFrame([], schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_sales_columns(batch)
-        partial = cleaned.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num").agg(
+        batch_pairs = cleaned.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num").agg(
             F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("revenue")
         )
-        partial.write.mode("overwrite").parquet(f"{state_dir}/partials/batch_id={batch_id}")
-        totals = daily_totals(spark.read.parquet(f"{state_dir}/partials"))
-        totals.write.mode("overwrite").parquet(f"{state_dir}/totals/version={batch_id}")
+        seen = earlier(pairs_dir, PAIRS_SCHEMA, batch_id).select("order_date", "sls_ord_num")
+        previous = earlier(totals_dir, TOTALS_SCHEMA + ", batch_id bigint", batch_id)
+        last_id = previous.agg(F.max("batch_id")).head()[0]
+        previous = previous.filter(F.col("batch_id") == F.lit(last_id)).drop("batch_id") if last_id is not None else (
+            spark.createDataFrame([], TOTALS_SCHEMA)
+        )
+        folded = fold_batch(previous, seen, batch_pairs)
+        folded.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        batch_pairs.select("order_date", "sls_ord_num").write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
 
     stream = read_sales_stream(spark, source_dir, file_pattern)
     _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
-    return daily_totals(spark.read.parquet(f"{state_dir}/partials"))
+    return latest_totals(spark, totals_dir)
+
+
+def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The newest stored version of the daily totals."""
+    versions = spark.read.schema(TOTALS_SCHEMA + ", batch_id bigint").parquet(totals_dir)
+    last_id = versions.agg(F.max("batch_id")).head()[0]
+    return versions.filter(F.col("batch_id") == F.lit(last_id)).drop("batch_id")

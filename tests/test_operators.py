@@ -109,13 +109,15 @@ def test_skew_safe_left_join_equals_plain_left_join(spark):
     right = [(0, "zero-a"), (0, "zero-b"), (1, "one"), (3, "three"), (None, "null")]
     l = spark.createDataFrame(left, "k int, i int")
     r = spark.createDataFrame(right, "rk int, name string")
-    got = skew_safe_left_join(l, r, "k", "rk", salts=4, hot_share=0.05)
-    plain = l.join(r, l["k"] == r["rk"], "left")
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    got = skew_safe_left_join(l, r, "k", "rk", salts=4, hot_share=0.05, max_broadcast_rows=0)
+    small = skew_safe_left_join(l, r, "k", "rk")
+    plain = sorted(map(tuple, l.join(r, l["k"] == r["rk"], "left").collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == plain
+    assert sorted(map(tuple, small.collect()), key=str) == plain
 
 
-@pytest.mark.parametrize("partitions", [1, 4, 9])
-def test_rank_within_groups_equals_sql_rank(spark, partitions):
+@pytest.mark.parametrize("partitions,broadcast_rows", [(1, 0), (4, 1_000_000), (9, 0)])
+def test_rank_within_groups_equals_sql_rank(spark, partitions, broadcast_rows):
     from quarry.operators.ranking import rank_within_groups
 
     rnd = random.Random(partitions)
@@ -125,14 +127,14 @@ def test_rank_within_groups_equals_sql_rank(spark, partitions):
         for i in range(600)
     ]
     df = spark.createDataFrame(rows, "id int, g string, v bigint")
-    got = sorted(tuple(r) for r in rank_within_groups(df, ["g"], "v", "r", num_partitions=partitions).collect())
+    got = sorted(tuple(r) for r in rank_within_groups(df, ["g"], "v", "r", num_partitions=partitions, max_broadcast_rows=broadcast_rows).collect())
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = sorted(tuple(r) for r in df.withColumn("r", F.rank().over(w)).collect())
     assert got == expected
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_close_validity_equals_lead_window(spark, seed):
+@pytest.mark.parametrize("seed,broadcast_rows", [(1, 0), (2, 1_000_000)])
+def test_close_validity_equals_lead_window(spark, seed, broadcast_rows):
     rnd = random.Random(seed)
     keys = ["A"] * 8 + ["B", "C", None]
     starts = [D(2020, 1, 1), D(2020, 6, 1), D(2021, 1, 1), None]
@@ -140,7 +142,7 @@ def test_close_validity_equals_lead_window(spark, seed):
     rows = [(rnd.choice(keys), rnd.choice(starts), rnd.randint(1, 4), rnd.choice(["x", None])) for _ in range(300)]
     rows += [("A", D(2020, 6, 1), 2, "x")] * 25
     df = spark.createDataFrame(rows, "k string, s date, id int, t string")
-    got = close_validity(df, ["k"], "s", "e", ["id", "t"], chunk_rows=7)
+    got = close_validity(df, ["k"], "s", "e", ["id", "t"], chunk_rows=7, max_broadcast_rows=broadcast_rows)
     w = Window.partitionBy("k").orderBy(
         F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last(), F.col("t").asc_nulls_last()
     )

@@ -201,6 +201,24 @@ def age_gender_sales(fact: DataFrame, dim_customers: DataFrame, as_of: _dt.date)
     )
 
 
+def cohort_revenue(fact: DataFrame) -> DataFrame:
+    """Revenue per customer cohort (year of the customer's first order) and order year.
+
+    Only lines with a customer key and an order date count. Each customer's
+    first order year is found by a partial aggregate and attached to the
+    lines with a skew-safe join, so a customer with a large share of the
+    lines does not load one task.
+    """
+    dated = fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+    first = dated.groupBy(F.col("customer_key").alias("_ck")).agg(F.year(F.min("order_date")).alias("cohort_year"))
+    joined = skew_safe_left_join(dated.select("customer_key", "order_date", "sales_amount"), first, "customer_key", "_ck")
+    return joined.groupBy("cohort_year", F.year("order_date").alias("order_year")).agg(
+        F.count_distinct("customer_key").alias("customers"),
+        _sum0("sales_amount", "revenue"),
+        _lines(),
+    )
+
+
 def point_in_time_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sales line with the product version valid on its order date.
 
@@ -277,6 +295,10 @@ def sales_by_age_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     return age_gender_sales(layers.gold["fact_sales"], layers.gold["dim_customers"], layers.run.as_of)
 
 
+def customer_cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohort_revenue(Layers(spark, base_dir).gold["fact_sales"])
+
+
 def sales_point_in_time_product(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Layers(spark, base_dir).silver
     return point_in_time_product(s["crm_sales_details"], s["crm_prd_info"])
@@ -397,6 +419,17 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN 'under 25' WHEN a
 FROM aged GROUP BY 1, 2
 """
 )
+CUSTOMER_COHORT_REVENUE_SQL = _with_gold(
+    """
+, dated AS (SELECT * FROM g_fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+first AS (SELECT customer_key, year(min(order_date)) AS cohort_year FROM dated GROUP BY customer_key)
+SELECT CAST(f.cohort_year AS INTEGER) AS cohort_year, CAST(year(d.order_date) AS INTEGER) AS order_year,
+       count(DISTINCT d.customer_key) AS customers,
+       CAST(coalesce(sum(d.sales_amount), 0) AS BIGINT) AS revenue, count(*) AS lines
+FROM dated d JOIN first f ON d.customer_key = f.customer_key
+GROUP BY 1, 2
+"""
+)
 SALES_POINT_IN_TIME_PRODUCT_SQL = f"""
 WITH {SILVER_CTES_SQL}
 SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, p.prd_id, p.cat_id, p.prd_cost, s.sls_sales

@@ -20,6 +20,7 @@ NAMES = [
     "sales_rollup_line_category",
     "sales_by_age_gender",
     "sales_point_in_time_product",
+    "customer_cohort_revenue",
 ]
 
 

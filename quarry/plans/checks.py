@@ -36,7 +36,7 @@ MARITAL_VALUES = ["Single", "Married", "Divorced", "n/a"]
 GENDER_VALUES = ["Male", "Female", "n/a"]
 PRODUCT_LINE_VALUES = ["Mountain", "Road", "Touring", "Other sale", "n/a"]
 # A country still written as a code: two or three ASCII letters and nothing else.
-COUNTRY_CODE_PATTERN = "^[A-Za-z]{2,3}$"
+COUNTRY_CODE_PATTERN = r"\A[A-Za-z]{2,3}\z"
 
 # ---------------------------------------------------------------------------
 # Builders

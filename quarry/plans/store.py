@@ -23,7 +23,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,7 +154,14 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}/_catalog'")
         for name in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-            self.spark.catalog.createTable(f"{layer}.{name}", path=self.run_path(layer, run_id, name), source="parquet")
+            try:
+                self.spark.catalog.createTable(
+                    f"{layer}.{name}", path=self.run_path(layer, run_id, name), source="parquet"
+                )
+            except AnalysisException:
+                # Another run registered the name in between; readers that need
+                # a consistent layer resolve it through the commit log.
+                pass
 
     def record_audit(self, rows: list[AuditRow]) -> DataFrame:
         """Append audit rows to the audit table and return them as a DataFrame."""

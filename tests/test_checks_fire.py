@@ -125,3 +125,10 @@ def test_defects_planted_in_silver(spark):
         "check_erp_gender_domain",
     ]:
         assert counts[name] > 0, name
+
+
+def test_country_codes_are_whole_values(spark):
+    from quarry.operators.quality import check_pattern
+
+    df = spark.createDataFrame([("FR",), ("fr\n",), ("USA",), ("Germany",), ("D",), (" DE",), (None,)], "c string")
+    assert sorted(r.value for r in check_pattern(df, "c", checks.COUNTRY_CODE_PATTERN).collect()) == ["FR", "USA"]

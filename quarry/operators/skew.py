@@ -88,7 +88,9 @@ def skew_safe_left_join(
 
     tagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salt = F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    # NULL keys never match, so their rows are spread too instead of meeting in one task.
+    spread = F.col("_is_hot") | F.col(left_key).isNull()
+    salt = F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
     salted = tagged.select(*[F.col(c) for c in left.columns], salt.alias("_salt")).alias("_l")
 
     marked = right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")

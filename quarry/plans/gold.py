@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleanse import first_known
 from quarry.operators.history import current_versions
-from quarry.operators.joins import enrich
 from quarry.operators.keys import gapless_key
-from quarry.operators.skew import hot_keys, skew_safe_lookup
+from quarry.operators.skew import hot_keys, skew_safe_left_join, skew_safe_lookup
 from quarry.plans.silver import SILVER_CTES_SQL, build_silver
 from quarry.schemas import GOLD, conform
 from quarry.session import RunSettings
@@ -30,14 +29,15 @@ def _asc_nulls_last(cols):
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers enriched with ERP demographics and location, numbered by customer id.
 
-    Both ERP sources join on the business key; a repeated ERP key gives a
-    customer several rows (the fan-out check reports it). Gender comes from
+    Both ERP sources join on the business key (left joins that split hot
+    keys); a repeated ERP key gives a customer several rows (the fan-out
+    check reports it). Gender comes from
     the CRM unless it is unknown there.
     """
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
-    joined = enrich(customers, demo, customers["cst_key"] == demo["_demo_cid"])
-    joined = enrich(joined, loc, joined["cst_key"] == loc["_loc_cid"])
+    joined = skew_safe_left_join(customers, demo, "cst_key", "_demo_cid")
+    joined = skew_safe_left_join(joined, loc, "cst_key", "_loc_cid")
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -60,7 +60,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """
     current = current_versions(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    joined = enrich(current, cats, current["cat_id"] == cats["_cat_id"])
+    joined = skew_safe_left_join(current, cats, "cat_id", "_cat_id")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

@@ -21,6 +21,7 @@ import decimal
 import datetime as _dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException, PySparkException
@@ -114,17 +115,21 @@ class Warehouse:
         tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
         run_id: str | None = None,
         check_widths: bool = False,
+        parallelism: int = 4,
     ) -> tuple[str, list[AuditRow]]:
         """Write every table, then publish the layer with one commit row.
 
-        Tables are written in the given order; a value may be a function that
-        builds the DataFrame, so that build errors are recorded against the
-        table too. On the first failure nothing is published and
-        :class:`LayerWriteError` carries the audit rows so far.
+        Tables are written as concurrent Spark jobs (up to ``parallelism`` at
+        a time), so small tables do not leave the cluster idle; a value may
+        be a function that builds the DataFrame, so that build errors are
+        recorded against the table too. If any table fails nothing is
+        published and :class:`LayerWriteError` carries the audit rows, in
+        table order.
         """
         run_id = run_id or new_run_id()
-        audit: list[AuditRow] = []
-        for name, source in tables.items():
+
+        def write_one(name: str) -> AuditRow:
+            source = tables[name]
             started = time.perf_counter()
             try:
                 df = source() if callable(source) else source
@@ -136,12 +141,18 @@ class Warehouse:
                 )
                 rows = int(obs.get["rows"])
             except Exception as exc:
-                audit.append(
-                    AuditRow(run_id, layer, name, None, time.perf_counter() - started, _error_code(exc), str(exc)[:2000])
+                return AuditRow(
+                    run_id, layer, name, None, time.perf_counter() - started, _error_code(exc), str(exc)[:2000]
                 )
-                raise LayerWriteError(layer, name, exc, audit) from exc
-            audit.append(AuditRow(run_id, layer, name, rows, time.perf_counter() - started))
-        self._commit(layer, run_id, list(tables))
+            return AuditRow(run_id, layer, name, rows, time.perf_counter() - started)
+
+        names = list(tables)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+            audit = list(pool.map(write_one, names))
+        failed = [row for row in audit if row.error_code is not None]
+        if failed:
+            raise LayerWriteError(layer, failed[0].table_name, RuntimeError(failed[0].error_message), audit)
+        self._commit(layer, run_id, names)
         return run_id, audit
 
     def _commit(self, layer: str, run_id: str, tables: list[str]) -> None:

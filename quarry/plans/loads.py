@@ -26,7 +26,7 @@ from quarry.sources.tables import read_raw
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 
-def judged_run() -> RunSettings:
+def reproducible_run() -> RunSettings:
     """Load time captured now, once; run date fixed for reproducible results."""
     return RunSettings(as_of=DEFAULT_AS_OF, load_time=RunSettings.now().load_time)
 
@@ -102,7 +102,7 @@ def silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse.shared(spark)
     wh.create_layers(["silver"])
     raw = read_raw(spark, base_dir)
-    run_id, audit = load_silver(wh, raw, judged_run())
+    run_id, audit = load_silver(wh, raw, reproducible_run())
     wh.record_audit(audit)
     return wh.row_counts("silver", TABLE_ORDER, run_id).select("table_name", "row_count")
 
@@ -111,7 +111,7 @@ def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the star schema built from one silver run; one row per gold table."""
     wh = Warehouse.shared(spark)
     wh.create_layers(["gold"])
-    silver = build_silver(read_raw(spark, base_dir), judged_run())
+    silver = build_silver(read_raw(spark, base_dir), reproducible_run())
     run_id, audit = publish_gold(wh, silver)
     wh.record_audit(audit)
     return wh.row_counts("gold", GOLD_TABLES, run_id).select("table_name", "row_count")
@@ -120,7 +120,7 @@ def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole warehouse from the raw tables; one row per written table."""
     wh = Warehouse.shared(spark)
-    runs = refresh(wh, read_raw(spark, base_dir), judged_run())
+    runs = refresh(wh, read_raw(spark, base_dir), reproducible_run())
     out = wh.row_counts("bronze", TABLE_ORDER, runs["bronze"])
     out = out.unionByName(wh.row_counts("silver", TABLE_ORDER, runs["silver"]))
     return out.unionByName(wh.row_counts("gold", GOLD_TABLES, runs["gold"]))
@@ -135,7 +135,7 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         bronze_run, a = load_bronze_copy(wh, raw)
         audit += a
-        silver_run, a = load_silver(wh, wh.read_layer("bronze", TABLE_ORDER, bronze_run), judged_run())
+        silver_run, a = load_silver(wh, wh.read_layer("bronze", TABLE_ORDER, bronze_run), reproducible_run())
         audit += a
     except LayerWriteError as err:
         audit += err.audit

@@ -25,9 +25,9 @@ from quarry.sources.tables import read_table
 # Ties between records of one customer id with the same date go to the
 # smallest raw values of these columns, in this order.
 CUSTOMER_TIE_COLUMNS = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-# Order of product versions within one raw key after the start date; the
-# contract order is prd_id, prd_nm, prd_cost; line and source end date only
-# settle rows equal in all of those.
+# Order of product versions within one raw key after the start date:
+# prd_id, prd_nm, prd_cost; line and source end date only settle rows that
+# are equal in all of those.
 PRODUCT_TIE_COLUMNS = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 
 

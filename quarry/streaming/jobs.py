@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.gold import FACT_SALES_SQL, build_dim_customers, build_dim_products
-from quarry.plans.loads import judged_run
+from quarry.plans.loads import reproducible_run
 from quarry.plans.silver import SILVER_CTES_SQL, build_silver
 from quarry.plans.store import Warehouse
 from quarry.session import new_run_dir
@@ -26,7 +26,7 @@ def sales_stream_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_sales_stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw sales lines into the fact, with dimensions published beforehand."""
     wh = Warehouse.shared(spark)
-    silver = build_silver(read_raw(spark, base_dir), judged_run())
+    silver = build_silver(read_raw(spark, base_dir), reproducible_run())
     dims = {
         "dim_customers": build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
         "dim_products": build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),

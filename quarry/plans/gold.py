@@ -9,6 +9,8 @@ must always come from the same run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,9 +111,17 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
 
 
 def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three gold tables of one run."""
-    dim_customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    dim_products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    """The three gold tables of one run.
+
+    The two dimensions are numbered as concurrent Spark jobs; the fact
+    then looks up keys in both.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(
+            build_dim_customers, silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+        )
+        products = pool.submit(build_dim_products, silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+        dim_customers, dim_products = customers.result(), products.result()
     fact = build_fact_sales(silver["crm_sales_details"], dim_products, dim_customers)
     return {"dim_customers": dim_customers, "dim_products": dim_products, "fact_sales": fact}
 

@@ -6,14 +6,22 @@ within each partition and checkpointed, so every row's partition and position
 are fixed. A partition's first key is one plus the number of rows in all
 earlier partitions; those counts are one small row per partition, so only
 they are combined in a single place.
+
+Identical rows have equal sort keys, so range partitioning would send a
+large group of copies to one partition. Groups of copies that hold at least
+``hot_share`` of a sample are therefore found first (at most ``1/hot_share``
+of them), enter the range partitioning as one row carrying their size, and
+are expanded into consecutive keys afterwards, in chunks spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import OrderSpec, sort_columns
+from quarry.operators.skew import DEFAULT_HOT_SHARE, hot_keys
 from quarry.session import shared_dir
 
 # monotonically_increasing_id() puts the partition id in the upper 31 bits
@@ -21,11 +29,22 @@ from quarry.session import shared_dir
 _RECORD_BITS = 33
 
 
+def _weight_shift(hot_rows: list, pid: Column, position: Column) -> Column:
+    """Extra copies of hot rows placed earlier in the same partition."""
+    shift = F.lit(0).cast("bigint")
+    for row in hot_rows:
+        earlier = (pid == F.lit(row["_pid"])) & (position > F.lit(row["_pos"]))
+        shift = shift + F.when(earlier, F.lit(row["_weight"] - 1)).otherwise(F.lit(0))
+    return shift
+
+
 def gapless_key(
     df: DataFrame,
     order: OrderSpec,
     name: str,
     num_partitions: int | None = None,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Number all rows 1..N without gaps in ``order``; the key comes first.
 
@@ -35,17 +54,52 @@ def gapless_key(
     spark = df.sparkSession
     shared_dir(spark)  # the checkpoint lands in the shared folder
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
     sort = sort_columns(order)
-    placed = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
 
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    # The input feeds three passes (copy sample, range bounds, checkpoint);
+    # keep it once, memory first, until the checkpoint is written.
+    hashed = df.withColumn("_h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = F.broadcast(hot_keys(hashed, "_h", hot_share).withColumn("_hot", F.lit(True)))
+    tagged = hashed.join(hot, F.col("_h") == F.col("_hot_key"), "left")
+    plain = tagged.filter(F.col("_hot").isNull()).select(*cols, F.lit(1).cast("bigint").alias("_weight"))
+    grouped = (
+        tagged.filter(F.col("_hot"))
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("_weight"))
+    )
+    weighted = plain.unionByName(grouped)
+
+    placed = weighted.repartitionByRange(n, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
+    hashed.unpersist()
     pid = F.spark_partition_id().cast("bigint")
     position = F.monotonically_increasing_id() - F.shiftleft(pid, _RECORD_BITS)
-    sizes = placed.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_rows"))
+    located = placed.select(pid.alias("_pid"), position.alias("_pos"), *cols, "_weight")
+
+    # Bounded: one row per hot group of copies (at most 1 / hot_share of them).
+    heavy = located.filter(F.col("_weight") > 1).select("_pid", "_pos", "_weight").collect()
+    sizes = located.groupBy("_pid").agg(F.sum("_weight").alias("_rows"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    located = placed.select(pid.alias("_pid"), position.alias("_pos"), *[F.col(c) for c in df.columns])
     # One row per partition: its size is bounded by the partition count.
-    return located.join(F.broadcast(offsets), "_pid").select(
-        (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(name),
-        *[F.col(c) for c in df.columns],
+    numbered = located.join(F.broadcast(offsets), "_pid").withColumn(
+        "_first", F.col("_offset") + F.col("_pos") + _weight_shift(heavy, F.col("_pid"), F.col("_pos")) + 1
+    )
+
+    singles = numbered.filter(F.col("_weight") == 1).select(F.col("_first").alias(name), *cols)
+    if not heavy:
+        return singles
+    chunks = numbered.filter(F.col("_weight") > 1).select(
+        *cols,
+        "_first",
+        "_weight",
+        F.explode(
+            F.sequence(F.lit(0).cast("bigint"), F.call_function("div", F.col("_weight") - 1, F.lit(chunk_rows)))
+        ).alias("_chunk"),
     )
+    spread = chunks.repartition(n, "_chunk")
+    low = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
+    high = F.least(low + F.lit(chunk_rows - 1), F.col("_first") + F.col("_weight") - 1)
+    expanded = spread.select(F.explode(F.sequence(low, high)).alias(name), *cols)
+    return singles.unionByName(expanded)

@@ -148,3 +148,16 @@ def test_close_validity_equals_lead_window(spark, seed, broadcast_rows):
     )
     expected = df.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_gapless_key_with_a_large_group_of_copies(spark):
+    rnd = random.Random(11)
+    # one row repeated 400 times among 200 distinct rows
+    rows = [(rnd.randint(0, 50), f"r{i}") for i in range(200)] + [(25, "copy")] * 400
+    df = spark.createDataFrame(rows, "a int, b string").repartition(3)
+    order = [("a", "asc_nulls_last"), ("b", "asc_nulls_last")]
+    keyed = gapless_key(df, order, "k", num_partitions=4, chunk_rows=64)
+    got = sorted(tuple(r) for r in keyed.collect())
+    w = Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last())
+    expected = sorted(tuple(r) for r in df.select(F.row_number().over(w).cast("bigint").alias("k"), "*").collect())
+    assert got == expected

@@ -97,7 +97,7 @@ def daily_totals(partials: DataFrame) -> DataFrame:
 
 
 TOTALS_SCHEMA = "order_date date, lines bigint, revenue bigint, orders bigint"
-PAIRS_SCHEMA = "order_date date, sls_ord_num string, batch_id bigint"
+PAIRS_SCHEMA = "order_date date, sls_ord_num string, batch_id bigint, order_month date"
 
 
 def fold_batch(totals: DataFrame, seen_pairs: DataFrame, batch_pairs: DataFrame) -> DataFrame:
@@ -142,7 +142,8 @@ def stream_daily_totals(
     plus the batch's increments, where an order counts only if its (date,
     order) pair was not stored by an earlier batch; the batch's pairs are
     then stored under its batch id. Work per batch therefore grows with
-    the batch and the dates it touches, not with the history. A replayed
+    the batch and the months it touches (stored pairs are partitioned by
+    order month and read only for those months), not with the history. A replayed
     batch reads only versions and pairs of earlier batches and overwrites
     its own, so it is counted once.
     """
@@ -159,7 +160,14 @@ def stream_daily_totals(
         batch_pairs = cleaned.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num").agg(
             F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("revenue")
         )
-        seen = earlier(pairs_dir, PAIRS_SCHEMA, batch_id).select("order_date", "sls_ord_num")
+        # Months the batch touches: bounded by the calendar, so they can be
+        # listed and used as partition filters on the stored pairs.
+        months = [r[0] for r in batch_pairs.select(F.trunc("order_date", "month")).distinct().collect()]
+        known = [m for m in months if m is not None]
+        in_months = F.col("order_month").isin(known) if known else F.lit(False)
+        if None in months:
+            in_months = in_months | F.col("order_month").isNull()
+        seen = earlier(pairs_dir, PAIRS_SCHEMA, batch_id).filter(in_months).select("order_date", "sls_ord_num")
         previous = earlier(totals_dir, TOTALS_SCHEMA + ", batch_id bigint", batch_id)
         last_id = previous.agg(F.max("batch_id")).head()[0]
         previous = previous.filter(F.col("batch_id") == F.lit(last_id)).drop("batch_id") if last_id is not None else (
@@ -167,7 +175,8 @@ def stream_daily_totals(
         )
         folded = fold_batch(previous, seen, batch_pairs)
         folded.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
-        batch_pairs.select("order_date", "sls_ord_num").write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
+        pairs = batch_pairs.select("order_date", "sls_ord_num", F.trunc("order_date", "month").alias("order_month"))
+        pairs.write.mode("overwrite").partitionBy("order_month").parquet(f"{pairs_dir}/batch_id={batch_id}")
 
     stream = read_sales_stream(spark, source_dir, file_pattern)
     _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))

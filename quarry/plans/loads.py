@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.plans.checks import TWENTY_CHECKS_SQL, build_quality_summary, twenty_checks
 from quarry.plans.gold import GOLD_CTES_SQL, build_gold
 from quarry.plans.silver import BUILDERS, SILVER_CTES_SQL, build_silver
-from quarry.plans.store import LayerWriteError, Warehouse, new_run_id
+from quarry.plans.store import LAYER_ROW, LayerWriteError, Warehouse
 from quarry.schemas import TABLE_ORDER
 from quarry.session import DEFAULT_AS_OF, RunSettings
 from quarry.sources.extracts import parse_lines, quarantine, typed_rows
@@ -139,7 +139,7 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         audit += a
     except LayerWriteError as err:
         audit += err.audit
-    stored = wh.record_audit(audit)
+    stored = wh.record_audit(audit).filter(F.col("table_name") != LAYER_ROW)
     return stored.select("layer", "table_name", "rows_written", "seconds", "error_code", "error_message")
 
 

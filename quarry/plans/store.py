@@ -35,6 +35,8 @@ from quarry.session import shared_dir
 LAYERS = ("bronze", "silver", "gold")
 
 COMMIT_SCHEMA = "run_id string, committed_at string, tables string"
+#: ``table_name`` of the audit row that covers a whole layer write.
+LAYER_ROW = "*"
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -147,12 +149,19 @@ class Warehouse:
             return AuditRow(run_id, layer, name, rows, time.perf_counter() - started)
 
         names = list(tables)
+        layer_started = time.perf_counter()
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
             audit = list(pool.map(write_one, names))
         failed = [row for row in audit if row.error_code is not None]
         if failed:
+            audit.append(
+                AuditRow(run_id, layer, LAYER_ROW, None, time.perf_counter() - layer_started,
+                         failed[0].error_code, f"{failed[0].table_name} failed")
+            )
             raise LayerWriteError(layer, failed[0].table_name, RuntimeError(failed[0].error_message), audit)
         self._commit(layer, run_id, names)
+        total = sum(row.rows_written or 0 for row in audit)
+        audit.append(AuditRow(run_id, layer, LAYER_ROW, total, time.perf_counter() - layer_started))
         return run_id, audit
 
     def _commit(self, layer: str, run_id: str, tables: list[str]) -> None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import loads
-from quarry.plans.store import LayerWriteError, Warehouse
+from quarry.plans.store import LAYER_ROW, LayerWriteError, Warehouse
 from quarry.schemas import TABLE_ORDER
 from quarry.session import RunSettings
 from quarry.sources.tables import read_raw
@@ -55,3 +55,6 @@ def test_audit_rows_record_counts_and_errors(spark, tmp_path):
     stored = {r.table_name: r for r in wh.record_audit(audit).collect()}
     assert stored["crm_sales_details"].rows_written == raw["crm_sales_details"].count()
     assert all(r.error_code is None for r in stored.values())
+    layer = stored[LAYER_ROW]
+    assert layer.rows_written == sum(stored[t].rows_written for t in TABLE_ORDER)
+    assert layer.seconds >= max(stored[t].seconds for t in TABLE_ORDER)

@@ -2,19 +2,29 @@
 
 Both merges give, after any number of batches in any split and order, the
 same table a full silver build of all rows gives; re-merging a batch
-changes nothing. Every merge publishes a new version of the stored table
-through :class:`quarry.plans.store.Warehouse` (all or nothing).
+changes nothing.
+
+The stored tables are Parquet tables partitioned by a hash bucket of the
+merge key. A batch touches the buckets of its keys only: those buckets are
+read (partition pruning), merged with the batch, checkpointed, and written
+back with Spark's dynamic partition overwrite, which replaces exactly the
+partitions present in the output. Work per batch therefore grows with the
+buckets a batch touches, not with the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.history import first_per_key
 from quarry.operators.ordering import ranking_key
 from quarry.plans.silver import PRODUCT_RAW_COLUMNS, clean_products, customer_columns, customer_order
-from quarry.plans.store import Warehouse
+from quarry.session import shared_dir
+
+DEFAULT_BUCKETS = 64
+BUCKET = "_bucket"
 
 CUSTOMER_COLUMNS = [
     "cst_id",
@@ -27,13 +37,39 @@ CUSTOMER_COLUMNS = [
 ]
 PRODUCT_COLUMNS = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"]
 
-CUSTOMER_STORE = ("merged", "crm_cust_info")
-PRODUCT_STORE = ("merged", "crm_prd_info")
 
 
-def _stored(wh: Warehouse, layer: str, table: str) -> DataFrame | None:
-    run_id = wh.current_run(layer)
-    return wh.read(layer, table, run_id) if run_id else None
+class BucketedTable:
+    """A Parquet table at ``path`` partitioned by a hash bucket of one key column."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Column, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def read(self, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The stored rows (of the given buckets only, when listed)."""
+        full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+        # Appending zero rows creates the table folder on first use.
+        self.spark.createDataFrame([], full).write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        stored = self.spark.read.schema(full).parquet(self.path)
+        return stored if buckets is None else stored.filter(F.col(BUCKET).isin(buckets))
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Overwrite exactly the buckets present in ``rows`` (which carry ``_bucket``)."""
+        shared_dir(self.spark)
+        fixed = rows.checkpoint(eager=True)  # the write must not read the folder it replaces
+        (
+            fixed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def touched(self, batch: DataFrame, key: Column) -> list[int]:
+        """Buckets of a batch's keys (at most ``buckets`` values)."""
+        return [r[0] for r in batch.select(self.bucket_of(key)).distinct().collect()]
 
 
 def rank_customers(batch: DataFrame) -> DataFrame:
@@ -42,30 +78,48 @@ def rank_customers(batch: DataFrame) -> DataFrame:
     return batch.select(*customer_columns(), ranking_key(batch, customer_order()).alias("_rank"))
 
 
-def merge_customers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored customers after merging a raw batch: per id, the record that would win.
+_RAW_CUSTOMERS = (
+    "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+    "cst_marital_status string, cst_gndr string, cst_create_date date"
+)
+
+
+def merge_ranked(stored: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per id, the record that would win among stored and new ranked records.
 
     The stored table keeps each record's ranking key, so winners are decided
     on raw values even though names and codes are stored cleaned. The merge
     is a partial aggregate (``min`` of the ranking key per id).
     """
+    return first_per_key(stored.unionByName(ranked), ["cst_id"], [("_rank", "asc_nulls_last")])
+
+
+def merge_customers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The customers after merging a raw batch into ``stored`` (ranked records)."""
     ranked = rank_customers(batch)
-    union = ranked if stored is None else stored.unionByName(ranked)
-    return first_per_key(union, ["cst_id"], [("_rank", "asc_nulls_last")])
+    return ranked if stored is None else merge_ranked(stored, ranked)
 
 
-def upsert_customers(wh: Warehouse, batch: DataFrame) -> str:
-    """Merge ``batch`` into the stored customer table and publish the new version."""
-    layer, table = CUSTOMER_STORE
-    merged = merge_customers(_stored(wh, layer, table), batch)
-    run_id, _ = wh.write_layer(layer, {table: merged})
-    return run_id
+def customer_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    return BucketedTable(spark, path, F.col("cst_id"), buckets)
 
 
-def merged_customers(wh: Warehouse) -> DataFrame:
+def upsert_customers(table: BucketedTable, batch: DataFrame) -> None:
+    """Merge a raw batch into the stored customer table, rewriting only touched buckets."""
+    batch = batch.filter(F.col("cst_id").isNotNull())
+    buckets = table.touched(batch, F.col("cst_id"))
+    if not buckets:
+        return
+    ranked = rank_customers(batch)
+    stored = table.read(ranked.schema, buckets).drop(BUCKET)
+    merged = merge_ranked(stored, ranked)
+    table.replace_buckets(merged.withColumn(BUCKET, table.bucket_of(F.col("cst_id"))))
+
+
+def merged_customers(table: BucketedTable) -> DataFrame:
     """The stored customer table without its ranking key."""
-    layer, table = CUSTOMER_STORE
-    return wh.read(layer, table).select(*CUSTOMER_COLUMNS)
+    schema = rank_customers(table.spark.createDataFrame([], _RAW_CUSTOMERS)).schema
+    return table.read(schema).select(*CUSTOMER_COLUMNS)
 
 
 def _raw_view(products: DataFrame) -> DataFrame:
@@ -97,18 +151,38 @@ def merge_products(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(clean_products(raw_rows, keep_raw=True))
 
 
-def merge_product_versions(wh: Warehouse, batch: DataFrame) -> str:
-    """Merge ``batch`` into the stored product versions and publish the new version."""
-    layer, table = PRODUCT_STORE
-    merged = merge_products(_stored(wh, layer, table), batch)
-    run_id, _ = wh.write_layer(layer, {table: merged})
-    return run_id
+_RAW_PRODUCTS = (
+    "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+    "prd_start_dt date, prd_end_dt date"
+)
+
+
+def product_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    return BucketedTable(spark, path, F.col("_raw_key"), buckets)
+
+
+def _product_schema(spark: SparkSession) -> T.StructType:
+    return clean_products(spark.createDataFrame([], _RAW_PRODUCTS), keep_raw=True).schema
+
+
+def merge_product_versions(table: BucketedTable, batch: DataFrame) -> None:
+    """Insert a raw batch and close versions again, rewriting only touched buckets.
+
+    Buckets follow the raw key, so every version of a key lives in one
+    bucket; all of a touched bucket's stored versions are re-ordered with
+    the batch, which changes only the groups the batch touches.
+    """
+    buckets = table.touched(batch, F.col("prd_key"))
+    if not buckets:
+        return
+    stored = table.read(_product_schema(table.spark), buckets).drop(BUCKET)
+    merged = merge_products(stored, batch)
+    table.replace_buckets(merged.withColumn(BUCKET, table.bucket_of(F.col("_raw_key"))))
 
 
-def merged_products(wh: Warehouse) -> DataFrame:
+def merged_products(table: BucketedTable) -> DataFrame:
     """The stored product versions without their raw ordering columns."""
-    layer, table = PRODUCT_STORE
-    return wh.read(layer, table).select(*PRODUCT_COLUMNS)
+    return table.read(_product_schema(table.spark)).select(*PRODUCT_COLUMNS)
 
 
 __all__ = [
@@ -118,5 +192,7 @@ __all__ = [
     "merged_customers",
     "merged_products",
     "upsert_customers",
+    "customer_table",
+    "product_table",
     "PRODUCT_RAW_COLUMNS",
 ]

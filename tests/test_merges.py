@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import merges, silver
-from quarry.plans.store import Warehouse
 from quarry.session import RunSettings
 from quarry.sources.tables import read_table
 from tests.conftest import data_root
@@ -25,34 +24,51 @@ def _bag(df):
 def test_customer_upsert(spark, tmp_path, order):
     base = os.path.join(data_root(), "odd")
     raw = read_table(spark, base, "crm_cust_info")
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+    table = merges.customer_table(spark, str(tmp_path / "customers"), buckets=4)
     batches = _batches(raw, 3, len(order))
     for i in order:
-        merges.upsert_customers(wh, batches[i])
+        merges.upsert_customers(table, batches[i])
     expected = silver.build_customers(raw, RunSettings()).drop("dwh_creation_date")
-    assert _bag(merges.merged_customers(wh)) == _bag(expected)
+    assert _bag(merges.merged_customers(table)) == _bag(expected)
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2], [1, 2, 0]])
 def test_product_versions_merge(spark, tmp_path, order):
     base = os.path.join(data_root(), "odd")
     raw = read_table(spark, base, "crm_prd_info")
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+    table = merges.product_table(spark, str(tmp_path / "products"), buckets=4)
     batches = _batches(raw, 3, len(order))
     for i in order:
-        merges.merge_product_versions(wh, batches[i])
+        merges.merge_product_versions(table, batches[i])
     expected = silver.build_products(raw, RunSettings()).drop("dwh_creation_date")
-    assert _bag(merges.merged_products(wh)) == _bag(expected)
+    assert _bag(merges.merged_products(table)) == _bag(expected)
 
 
 def test_later_version_closes_earlier_one(spark, tmp_path):
     import datetime as dt
 
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+    table = merges.product_table(spark, str(tmp_path / "products"))
     schema = "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt date, prd_end_dt date"
     first = spark.createDataFrame([(1, "AB-CD-P1", "n", 5, "M", dt.date(2023, 1, 1), None)], schema)
     later = spark.createDataFrame([(2, "AB-CD-P1", "n", 6, "M", dt.date(2024, 3, 1), None)], schema)
-    merges.merge_product_versions(wh, first)
-    merges.merge_product_versions(wh, later)
-    ends = {r.prd_id: r.prd_end_dt for r in merges.merged_products(wh).collect()}
+    merges.merge_product_versions(table, first)
+    merges.merge_product_versions(table, later)
+    ends = {r.prd_id: r.prd_end_dt for r in merges.merged_products(table).collect()}
     assert ends == {1: dt.date(2024, 2, 29), 2: None}
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import os as _os
+
+    base = os.path.join(data_root(), "odd")
+    raw = read_table(spark, base, "crm_cust_info")
+    table = merges.customer_table(spark, str(tmp_path / "customers"), buckets=8)
+    merges.upsert_customers(table, raw)
+    one_id = raw.filter(F.col("cst_id").isNotNull()).limit(1)
+    touched = set(table.touched(one_id, F.col("cst_id")))
+    folders = lambda: {d: _os.stat(tmp_path / "customers" / d).st_mtime_ns for d in _os.listdir(tmp_path / "customers") if d.startswith("_bucket=")}
+    before = folders()
+    merges.upsert_customers(table, one_id)
+    after = folders()
+    changed = {d for d in before if before[d] != after.get(d)}
+    assert changed == {f"_bucket={b}" for b in touched}

@@ -30,7 +30,6 @@ from quarry.plans.gold import GOLD_CTES_SQL
 from quarry.plans.layers import Layers
 from quarry.plans.silver import AS_OF_SQL, SILVER_CTES_SQL
 from quarry.schemas import LOAD_TIME_COLUMN
-from quarry.session import RunSettings
 
 MARITAL_VALUES = ["Single", "Married", "Divorced", "n/a"]
 GENDER_VALUES = ["Male", "Female", "n/a"]

@@ -8,10 +8,11 @@ earlier partitions; those counts are one small row per partition, so only
 they are combined in a single place.
 
 Identical rows have equal sort keys, so range partitioning would send a
-large group of copies to one partition. Groups of copies that hold at least
-``hot_share`` of a sample are therefore found first (at most ``1/hot_share``
-of them), enter the range partitioning as one row carrying their size, and
-are expanded into consecutive keys afterwards, in chunks spread over tasks.
+large group of copies to one partition. Groups of copies that may hold at
+least ``hot_share`` of the rows are therefore found first with a one-pass
+frequent-items count over a row hash (at most ``1/hot_share`` of them), enter
+the range partitioning as one row carrying their size, and are expanded
+into consecutive keys afterwards, in chunks spread over tasks.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def gapless_key(
     sort = sort_columns(order)
 
     row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    # The input feeds three passes (copy sample, range bounds, checkpoint);
+    # The input feeds three passes (copy count, range bounds, checkpoint);
     # keep it once, memory first, until the checkpoint is written.
     hashed = df.withColumn("_h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
     hot = F.broadcast(hot_keys(hashed, "_h", hot_share).withColumn("_hot", F.lit(True)))

@@ -1,12 +1,16 @@
 """Left joins that stay balanced when a few keys own a large share of rows.
 
 A plain shuffle join sends every row of one key to one task, so a key
-holding a third of the fact makes one task do a third of the work. Here a
-sample of the left side finds the *hot* keys: keys holding at least
-``hot_share`` of the sampled rows. There can be at most ``1 / hot_share`` of
-them, so the list has a proven size bound and is broadcast. Left rows of hot
-keys are spread over ``salts`` sub-keys by a hash of the row; the matching
-right rows are copied once per sub-key. Every other row keeps sub-key 0.
+holding a third of the fact makes one task do a third of the work.
+
+When the right side is small (a bounded count proves it), it is broadcast
+and the left side is not shuffled at all. Otherwise a one-pass
+frequent-items count over the left key finds the *hot* keys: keys that may
+hold at least ``hot_share`` of the rows. There are at most ``1 / hot_share``
+of them, so the list has a proven size bound and is broadcast. Left rows of
+hot keys are spread over ``salts`` sub-keys by a hash of the row, and the
+matching right rows are copied once per sub-key; rows with a NULL key, which
+match nothing, are spread the same way. Every other row keeps sub-key 0.
 Each left row still meets exactly the right rows of its key, so the result
 equals the plain left join. Adaptive execution's skew-join splitting stays
 on as a second line of defence.
@@ -18,10 +22,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SALTS = 16
-DEFAULT_SAMPLE_FRACTION = 0.02
 #: Largest right side (in rows) that is broadcast instead of shuffled.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
@@ -31,23 +35,20 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    fraction: float = DEFAULT_SAMPLE_FRACTION,
-    seed: int = 17,
-) -> DataFrame:
-    """Non-NULL values of ``key`` holding at least ``hot_share`` of a Bernoulli sample.
+def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Candidate non-NULL values of ``key`` that may hold at least ``hot_share`` of the rows.
 
-    At most ``1 / hot_share`` rows come back, whatever the input size. The
-    sample only decides where work is split, never what the result is.
+    Uses Spark's one-pass frequent-items algorithm, which keeps at most
+    ``1 / hot_share`` counters per task and returns a superset of every
+    value above the threshold: at most ``1 / hot_share`` values, whatever the
+    input size. The list only decides where work is split, never what the
+    result is.
     """
-    sample = df.select(F.col(key).alias("_hot_key")).sample(fraction=fraction, seed=seed)
-    sample = sample.filter(F.col("_hot_key").isNotNull())
-    total = sample.select(F.count(F.lit(1))).scalar()
-    counts = sample.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") >= total * F.lit(hot_share)).select("_hot_key")
+    field = df.schema[key]
+    found = df.select(key).stat.freqItems([key], support=hot_share).head()[0]
+    values = [(v,) for v in found if v is not None]
+    schema = T.StructType([T.StructField("_hot_key", field.dataType, True)])
+    return df.sparkSession.createDataFrame(values, schema)
 
 
 def skew_safe_left_join(
@@ -58,7 +59,7 @@ def skew_safe_left_join(
     condition: Callable[[DataFrame, DataFrame], Column] | None = None,
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
-    hot: DataFrame | None = None,
+    hot: DataFrame | Callable[[], DataFrame] | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` [AND ``condition``].
@@ -68,8 +69,9 @@ def skew_safe_left_join(
     at all, so hot keys cost nothing extra. Beyond that bound the salted
     shuffle join below is used.
 
-    ``hot`` may supply the hot keys (column ``_hot_key``), for instance when
-    they were found on a cheaper upstream table than ``left``.
+    ``hot`` may supply the hot keys (column ``_hot_key``), or a function
+    returning them, for instance when they are found on a cheaper upstream
+    table than ``left``; it is only used when the salted join is needed.
 
     Column names of the two sides must not clash. ``condition`` receives the
     two (salted) sides and returns an extra join predicate. The result has
@@ -83,6 +85,8 @@ def skew_safe_left_join(
         joined = l.join(r, cond, "left")
         return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns])
 
+    if callable(hot):
+        hot = hot()
     hot = hot if hot is not None else hot_keys(left, left_key, hot_share)
     hot = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
 
@@ -112,7 +116,7 @@ def skew_safe_lookup(
     value_col: str,
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
-    hot: DataFrame | None = None,
+    hot: DataFrame | Callable[[], DataFrame] | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``value_col`` of ``dim`` to each ``fact`` row with a left join on the natural key.

@@ -88,10 +88,14 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     lookup splits customers that own a large share of all lines over several
     tasks (see :mod:`quarry.operators.skew`).
     """
-    # Hot keys are found on the cleaned lines before any join; they are only
-    # evaluated when a dimension is too large to broadcast.
-    hot_products = hot_keys(sales, "sls_prd_key")
-    hot_customers = hot_keys(sales, "sls_cust_id")
+    # Hot keys are counted on the cleaned lines before any join, and only
+    # when a dimension is too large to broadcast.
+    def hot_products():
+        return hot_keys(sales, "sls_prd_key")
+
+    def hot_customers():
+        return hot_keys(sales, "sls_cust_id")
+
     with_product = skew_safe_lookup(sales, dim_products, "sls_prd_key", "product_number", "product_key", hot=hot_products)
     with_both = skew_safe_lookup(
         with_product, dim_customers, "sls_cust_id", "customer_id", "customer_key", hot=hot_customers

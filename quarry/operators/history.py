@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import OrderSpec, ranking_key
-from quarry.operators.skew import DEFAULT_MAX_BROADCAST_ROWS, skew_safe_left_join
+from quarry.operators.skew import has_at_most, single_task_limit, skew_safe_left_join
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec) -> DataFrame:
@@ -59,7 +59,8 @@ def close_validity(
     end_col: str,
     tie_cols: Sequence[str] = (),
     chunk_rows: int = 10_000,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Rebuild each version's end date from the next version's start.
 
@@ -79,7 +80,15 @@ def close_validity(
       group, whose number the calendar bounds, whatever the group's size;
     - every version gets its block's figures through a skew-safe join, and
       copies are expanded again in chunks of at most ``chunk_rows``.
+
+    Inputs that a bounded count proves to have at most ``single_task_rows``
+    rows use the ``lead`` window directly (bounded work per task).
     """
+    single_task_rows = single_task_limit(df.sparkSession, single_task_rows)
+    if single_task_rows > 0 and has_at_most(df, single_task_rows):
+        order = [F.col(start_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_cols]
+        following = F.lead(F.col(start_col)).over(Window.partitionBy(*group_cols).orderBy(*order))
+        return df.withColumn(end_col, F.date_sub(following, 1))
     cols = df.columns
     tie_spec = [(c, "asc_nulls_last") for c in tie_cols]
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import OrderSpec, sort_columns
-from quarry.operators.skew import DEFAULT_HOT_SHARE, hot_keys
+from quarry.operators.skew import DEFAULT_HOT_SHARE, has_at_most, hot_keys, single_task_limit
 from quarry.session import shared_dir
 
 # monotonically_increasing_id() puts the partition id in the upper 31 bits
@@ -46,12 +46,20 @@ def gapless_key(
     num_partitions: int | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
     chunk_rows: int = 10_000,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Number all rows 1..N without gaps in ``order``; the key comes first.
 
     ``order`` should break every tie (use all output columns), so that equal
-    keys go only to identical rows.
+    keys go only to identical rows. When a bounded count proves the input
+    has at most ``single_task_rows`` rows, one task numbers them with a
+    plain ``row_number()`` (bounded work); larger inputs take the
+    range-partitioned path.
     """
+    single_task_rows = single_task_limit(df.sparkSession, single_task_rows)
+    if single_task_rows > 0 and has_at_most(df, single_task_rows):
+        numbered = F.row_number().over(Window.orderBy(*sort_columns(order))).cast("bigint")
+        return df.select(numbered.alias(name), *df.columns)
     spark = df.sparkSession
     shared_dir(spark)  # the checkpoint lands in the shared folder
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

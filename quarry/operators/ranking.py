@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import sort_columns
-from quarry.operators.skew import DEFAULT_MAX_BROADCAST_ROWS, skew_safe_left_join
+from quarry.operators.skew import has_at_most, single_task_limit, skew_safe_left_join
 from quarry.session import shared_dir
 
 
@@ -42,17 +42,24 @@ def rank_within_groups(
     name: str,
     descending: bool = True,
     num_partitions: int | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the same group ordered strictly before the row.
 
     Order is ``value_col`` descending (or ascending), NULLs last; NULL group
     values form one group. Equal values share a rank, as SQL ``rank()``.
+    Inputs that a bounded count proves to have at most ``single_task_rows``
+    rows use a plain window (bounded work per task).
     """
+    direction = "desc_nulls_last" if descending else "asc_nulls_last"
+    single_task_rows = single_task_limit(df.sparkSession, single_task_rows)
+    if single_task_rows > 0 and has_at_most(df, single_task_rows):
+        by_group = Window.partitionBy(*group_cols).orderBy(*sort_columns([(value_col, direction)]))
+        return df.withColumn(name, F.rank().over(by_group).cast("int"))
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    direction = "desc_nulls_last" if descending else "asc_nulls_last"
     sort = sort_columns([(g, "asc_nulls_last") for g in group_cols] + [(value_col, direction)])
 
     pairs = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))

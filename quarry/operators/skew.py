@@ -26,8 +26,26 @@ from pyspark.sql import types as T
 
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SALTS = 16
-#: Largest right side (in rows) that is broadcast instead of shuffled.
+#: Largest right side (in rows) that is broadcast instead of shuffled; the
+#: session setting ``quarry.maxBroadcastRows`` overrides it.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+#: Largest input (in rows) that an operator may order in a single task; the
+#: session setting ``quarry.singleTaskRows`` overrides it.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def broadcast_limit(spark, override: int | None = None) -> int:
+    """Rows a broadcast side may have: the argument, else the session setting, else the default."""
+    if override is not None:
+        return override
+    return int(spark.conf.get("quarry.maxBroadcastRows", str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
+def single_task_limit(spark, override: int | None = None) -> int:
+    """Rows one task may order: the argument, else the session setting, else the default."""
+    if override is not None:
+        return override
+    return int(spark.conf.get("quarry.singleTaskRows", str(SINGLE_TASK_ROWS)))
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -60,7 +78,7 @@ def skew_safe_left_join(
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
     hot: DataFrame | Callable[[], DataFrame] | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` [AND ``condition``].
 
@@ -77,6 +95,7 @@ def skew_safe_left_join(
     two (salted) sides and returns an extra join predicate. The result has
     the left columns followed by the right columns, as the plain join.
     """
+    max_broadcast_rows = broadcast_limit(left.sparkSession, max_broadcast_rows)
     if max_broadcast_rows > 0 and has_at_most(right, max_broadcast_rows):
         l, r = left.alias("_l"), F.broadcast(right.alias("_r"))
         cond = F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")
@@ -117,7 +136,7 @@ def skew_safe_lookup(
     salts: int = DEFAULT_SALTS,
     hot_share: float = DEFAULT_HOT_SHARE,
     hot: DataFrame | Callable[[], DataFrame] | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Add ``value_col`` of ``dim`` to each ``fact`` row with a left join on the natural key.
 

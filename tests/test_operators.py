@@ -54,7 +54,7 @@ def test_close_validity(spark):
         (None, 8, D(2024, 6, 1)),
     ]
     df = spark.createDataFrame(rows, "k string, id int, start date")
-    got = {r.id: r.end for r in close_validity(df, ["k"], "start", "end", ["id"]).collect()}
+    got = {r.id: r.end for r in close_validity(df, ["k"], "start", "end", ["id"], single_task_rows=0).collect()}
     assert got == {
         1: D(2024, 2, 29),
         2: None,
@@ -67,22 +67,23 @@ def test_close_validity(spark):
     }
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_gapless_key_equals_global_row_number(spark, partitions):
+@pytest.mark.parametrize("partitions,single_task_rows", [(1, 0), (3, 0), (7, 0), (3, 1_000_000)])
+def test_gapless_key_equals_global_row_number(spark, partitions, single_task_rows):
     rnd = random.Random(partitions)
     rows = [(rnd.choice([None, 1, 2, 3, 4]), rnd.choice([None, "x", "y"]), i) for i in range(300)]
     df = spark.createDataFrame(rows, "a int, b string, c int").repartition(5)
     order = [("a", "asc_nulls_last"), ("b", "asc_nulls_last"), ("c", "asc_nulls_last")]
-    keyed = gapless_key(df, order, "k", num_partitions=partitions)
+    keyed = gapless_key(df, order, "k", num_partitions=partitions, single_task_rows=single_task_rows)
     got = sorted(tuple(r) for r in keyed.collect())
     w = Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last(), F.col("c").asc_nulls_last())
     expected = sorted(tuple(r) for r in df.select(F.row_number().over(w).cast("bigint").alias("k"), "*").collect())
     assert got == expected
 
 
-def test_gapless_key_on_empty_input(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_gapless_key_on_empty_input(spark, single_task_rows):
     df = spark.createDataFrame([], "a int")
-    assert gapless_key(df, [("a", "asc_nulls_last")], "k").count() == 0
+    assert gapless_key(df, [("a", "asc_nulls_last")], "k", single_task_rows=single_task_rows).count() == 0
 
 
 @pytest.mark.parametrize(
@@ -116,8 +117,10 @@ def test_skew_safe_left_join_equals_plain_left_join(spark):
     assert sorted(map(tuple, small.collect()), key=str) == plain
 
 
-@pytest.mark.parametrize("partitions,broadcast_rows", [(1, 0), (4, 1_000_000), (9, 0)])
-def test_rank_within_groups_equals_sql_rank(spark, partitions, broadcast_rows):
+@pytest.mark.parametrize(
+    "partitions,broadcast_rows,single_task_rows", [(1, 0, 0), (4, 1_000_000, 0), (9, 0, 0), (4, 0, 1_000_000)]
+)
+def test_rank_within_groups_equals_sql_rank(spark, partitions, broadcast_rows, single_task_rows):
     from quarry.operators.ranking import rank_within_groups
 
     rnd = random.Random(partitions)
@@ -127,14 +130,16 @@ def test_rank_within_groups_equals_sql_rank(spark, partitions, broadcast_rows):
         for i in range(600)
     ]
     df = spark.createDataFrame(rows, "id int, g string, v bigint")
-    got = sorted(tuple(r) for r in rank_within_groups(df, ["g"], "v", "r", num_partitions=partitions, max_broadcast_rows=broadcast_rows).collect())
+    got = sorted(tuple(r) for r in rank_within_groups(
+        df, ["g"], "v", "r", num_partitions=partitions, max_broadcast_rows=broadcast_rows, single_task_rows=single_task_rows
+    ).collect())
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = sorted(tuple(r) for r in df.withColumn("r", F.rank().over(w)).collect())
     assert got == expected
 
 
-@pytest.mark.parametrize("seed,broadcast_rows", [(1, 0), (2, 1_000_000)])
-def test_close_validity_equals_lead_window(spark, seed, broadcast_rows):
+@pytest.mark.parametrize("seed,broadcast_rows,single_task_rows", [(1, 0, 0), (2, 1_000_000, 0), (3, 0, 1_000_000)])
+def test_close_validity_equals_lead_window(spark, seed, broadcast_rows, single_task_rows):
     rnd = random.Random(seed)
     keys = ["A"] * 8 + ["B", "C", None]
     starts = [D(2020, 1, 1), D(2020, 6, 1), D(2021, 1, 1), None]
@@ -142,7 +147,10 @@ def test_close_validity_equals_lead_window(spark, seed, broadcast_rows):
     rows = [(rnd.choice(keys), rnd.choice(starts), rnd.randint(1, 4), rnd.choice(["x", None])) for _ in range(300)]
     rows += [("A", D(2020, 6, 1), 2, "x")] * 25
     df = spark.createDataFrame(rows, "k string, s date, id int, t string")
-    got = close_validity(df, ["k"], "s", "e", ["id", "t"], chunk_rows=7, max_broadcast_rows=broadcast_rows)
+    got = close_validity(
+        df, ["k"], "s", "e", ["id", "t"], chunk_rows=7, max_broadcast_rows=broadcast_rows,
+        single_task_rows=single_task_rows,
+    )
     w = Window.partitionBy("k").orderBy(
         F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last(), F.col("t").asc_nulls_last()
     )
@@ -156,7 +164,7 @@ def test_gapless_key_with_a_large_group_of_copies(spark):
     rows = [(rnd.randint(0, 50), f"r{i}") for i in range(200)] + [(25, "copy")] * 400
     df = spark.createDataFrame(rows, "a int, b string").repartition(3)
     order = [("a", "asc_nulls_last"), ("b", "asc_nulls_last")]
-    keyed = gapless_key(df, order, "k", num_partitions=4, chunk_rows=64)
+    keyed = gapless_key(df, order, "k", num_partitions=4, chunk_rows=64, single_task_rows=0)
     got = sorted(tuple(r) for r in keyed.collect())
     w = Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last())
     expected = sorted(tuple(r) for r in df.select(F.row_number().over(w).cast("bigint").alias("k"), "*").collect())

@@ -1,0 +1,41 @@
+"""The warehouse on the paths large tables take: no broadcast, no single-task ordering.
+
+Both size bounds are set to 0 for the session, so every lookup salts and
+every numbering, rank and validity range takes its range-partitioned path;
+results must still equal the reference SQL.
+"""
+
+import os
+
+import pytest
+
+from quarry.plans import checks, gold, reports, silver
+from tests.compare import assert_same
+from tests.conftest import data_root
+
+CASES = [
+    (silver.silver_products, silver.SILVER_PRODUCTS_SQL),
+    (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
+    (gold.dim_products, gold.DIM_PRODUCTS_SQL),
+    (gold.fact_sales, gold.FACT_SALES_SQL),
+    (checks.check_fact_orphans, checks.CHECK_FACT_ORPHANS_SQL),
+    (reports.product_performance, reports.PRODUCT_PERFORMANCE_SQL),
+    (reports.sales_by_country, reports.SALES_BY_COUNTRY_SQL),
+    (reports.sales_point_in_time_product, reports.SALES_POINT_IN_TIME_PRODUCT_SQL),
+    (reports.customer_cohort_revenue, reports.CUSTOMER_COHORT_REVENUE_SQL),
+]
+
+
+@pytest.fixture
+def large_table_paths(spark):
+    spark.conf.set("quarry.maxBroadcastRows", "0")
+    spark.conf.set("quarry.singleTaskRows", "0")
+    yield
+    spark.conf.unset("quarry.maxBroadcastRows")
+    spark.conf.unset("quarry.singleTaskRows")
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_large_table_paths_match_reference_sql(spark, large_table_paths, query, sql):
+    base = os.path.join(data_root(), "odd")
+    assert_same(query(spark, base), sql, base)

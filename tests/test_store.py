@@ -58,3 +58,19 @@ def test_audit_rows_record_counts_and_errors(spark, tmp_path):
     layer = stored[LAYER_ROW]
     assert layer.rows_written == sum(stored[t].rows_written for t in TABLE_ORDER)
     assert layer.seconds >= max(stored[t].seconds for t in TABLE_ORDER)
+
+
+def test_gold_tables_are_readable_by_name_and_consistent(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.silver import build_silver
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    silver = build_silver(read_raw(spark, os.path.join(data_root(), "odd")), RunSettings())
+    run_id, _ = loads.publish_gold(wh, silver)
+    fact, customers, products = (spark.table(f"gold.{t}") for t in ["fact_sales", "dim_customers", "dim_products"])
+    assert fact.count() == wh.read("gold", "fact_sales", run_id).count()
+    dangling_customers = fact.filter(F.col("customer_key").isNotNull()).join(customers, "customer_key", "left_anti")
+    dangling_products = fact.filter(F.col("product_key").isNotNull()).join(products, "product_key", "left_anti")
+    assert dangling_customers.count() == 0 and dangling_products.count() == 0
+    assert customers.agg(F.max("customer_key")).head()[0] == customers.count()

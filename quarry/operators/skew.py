@@ -75,7 +75,7 @@ def skew_safe_left_join(
     left_key: str,
     right_key: str,
     condition: Callable[[DataFrame, DataFrame], Column] | None = None,
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
     hot: DataFrame | Callable[[], DataFrame] | None = None,
     max_broadcast_rows: int | None = None,
@@ -104,6 +104,10 @@ def skew_safe_left_join(
         joined = l.join(r, cond, "left")
         return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns])
 
+    # A hot key is spread over as many sub-keys as the shuffle has partitions
+    # (at least DEFAULT_SALTS); its lookup rows are copied that many times,
+    # at most 1 / hot_share keys' worth.
+    salts = salts or max(DEFAULT_SALTS, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if callable(hot):
         hot = hot()
     hot = hot if hot is not None else hot_keys(left, left_key, hot_share)
@@ -133,7 +137,7 @@ def skew_safe_lookup(
     fact_col: str,
     dim_col: str,
     value_col: str,
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
     hot: DataFrame | Callable[[], DataFrame] | None = None,
     max_broadcast_rows: int | None = None,

@@ -50,16 +50,36 @@ def bands(percent: int) -> list[Band]:
     out, largest = [], 1
     while largest < 1 << 40:
         differ = 2 * largest * (100 - percent) // (100 + percent)
-        slack = min(range(8), key=lambda k: _expected_keys(largest, differ + 1 + k, k)) if differ else 0
+        # Sets of this band and of the one below are indexed alike, so look at all their sizes.
+        sizes = [largest * (percent / 100) ** k for k in (0, 0.5, 1, 1.5, 2)]
+        slack = min(_slacks(sizes, differ + 1), key=lambda k: _expected_keys(sizes, differ + 1 + k, k)) if differ else 0
         out.append(Band(len(out), largest, differ + 1 + slack, slack, differ // 2 + 1))
         largest = max(largest + 1, largest * 100 // percent)
     return out
 
 
-def _expected_keys(elements: int, segments: int, slack: int) -> float:
-    empty = segments * math.exp(-elements / segments)  # about Poisson
-    within = sum(math.exp(-empty) * empty**k / math.factorial(k) for k in range(slack + 1))
-    return segments + (1 - within) * elements
+def _empty(elements: float, segments: int) -> float:
+    """The expected number of segments without an element; the actual one is about Poisson."""
+    return segments * math.exp(-elements / segments)
+
+
+def _slacks(sizes: list[float], segments: int) -> list[int]:
+    """Numbers of spare segments worth a look: few, and those around the numbers of empty ones."""
+    means = [_empty(n, segments) for n in sizes]
+    return [*range(8), *(math.ceil(1.1 * m + k * math.sqrt(m)) for m in means for k in range(7))]
+
+
+def _expected_keys(sizes: list[float], segments: int, slack: int) -> float:
+    """The mean number of keys over sets of these sizes."""
+    total = 0.0
+    for elements in sizes:
+        empty = _empty(elements, segments)
+        if empty < 30:
+            more = 1 - sum(math.exp(-empty) * empty**k / math.factorial(k) for k in range(min(slack, 150) + 1))
+        else:
+            more = math.erfc((slack + 0.5 - empty) / math.sqrt(2 * empty)) / 2
+        total += segments + more * elements
+    return total / len(sizes)
 
 
 def set_key(elements: np.ndarray) -> int:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from quarry.session import new_run_dir
 
-#: Rows that one step of a Python task handles at a time, so that its arrays stay small
-#: however large the Arrow batches are.
-STEP_ROWS = 1000
+#: Rows, and bytes on average, that one step of a Python task handles at a time, so that its
+#: arrays stay small however large the Arrow batches are.
+STEP_ROWS, STEP_BYTES = 1000, 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -37,10 +37,11 @@ def fresh_name(df: DataFrame, base: str) -> str:
 
 
 def steps(batches: Iterator[pa.RecordBatch], rows: int = STEP_ROWS) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of at most ``rows`` rows."""
+    """Cut Arrow batches into slices of at most ``rows`` rows, or fewer if rows are long."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        some = min(rows, max(1, batch.num_rows * STEP_BYTES // max(1, batch.nbytes)))
+        for start in range(0, batch.num_rows, some):
+            yield batch.slice(start, some)
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import OrderSpec, ranking_key
-from quarry.operators.skew import has_at_most, single_task_limit, skew_safe_left_join
+from quarry.operators.joins import left_lookup
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec) -> DataFrame:
@@ -59,8 +59,6 @@ def close_validity(
     end_col: str,
     tie_cols: Sequence[str] = (),
     chunk_rows: int = 10_000,
-    max_broadcast_rows: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Rebuild each version's end date from the next version's start.
 
@@ -78,17 +76,9 @@ def close_validity(
       by a partial ``max`` over the tie order;
     - the next start is a ``lead`` over the *distinct* start dates of a
       group, whose number the calendar bounds, whatever the group's size;
-    - every version gets its block's figures through a skew-safe join, and
+    - every version gets its block's figures through a join, and
       copies are expanded again in chunks of at most ``chunk_rows``.
-
-    Inputs that a bounded count proves to have at most ``single_task_rows``
-    rows use the ``lead`` window directly (bounded work per task).
     """
-    single_task_rows = single_task_limit(df.sparkSession, single_task_rows)
-    if single_task_rows > 0 and has_at_most(df, single_task_rows):
-        order = [F.col(start_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_cols]
-        following = F.lead(F.col(start_col)).over(Window.partitionBy(*group_cols).orderBy(*order))
-        return df.withColumn(end_col, F.date_sub(following, 1))
     cols = df.columns
     tie_spec = [(c, "asc_nulls_last") for c in tie_cols]
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -102,7 +92,7 @@ def close_validity(
         F.lead(F.col(start_col)).over(by_start).alias("_next_start"),
     )
     keyed = copies.withColumn("_row_block", F.struct(*[F.col(c) for c in group_cols], F.col(start_col)))
-    joined = skew_safe_left_join(keyed, blocks, "_row_block", "_block", max_broadcast_rows=max_broadcast_rows)
+    joined = left_lookup(keyed, blocks, "_row_block", "_block")
 
     is_last = F.col("_tie") == F.col("_last_tie")
     inside_end = F.date_sub(F.col(start_col), 1)
@@ -115,18 +105,18 @@ def close_validity(
     return expand_counts(pieces.select(*cols, F.col("_p.end").alias(end_col), F.col("_p.n").alias("_n")), "_n", chunk_rows)
 
 
-def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 10_000) -> DataFrame:
-    """Repeat each row ``count_col`` times (then drop the column).
+def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 10_000, number: str | None = None) -> DataFrame:
+    """Repeat each row ``count_col`` times (then drop the column); ``number`` numbers the copies from 0.
 
     Counts are split into chunks of at most ``chunk_rows`` first, so no
     array larger than a chunk is ever built, however many copies a row has.
     """
-    n = F.col(count_col)
-    chunks = F.sequence(F.lit(0), ((n - 1) / F.lit(chunk_rows)).cast("bigint"))
+    low = F.col("_chunk") * F.lit(chunk_rows).cast("bigint")
+    chunks = F.sequence(F.lit(0), ((F.col(count_col) - 1) / F.lit(chunk_rows)).cast("bigint"))
     chunked = df.select("*", F.explode(chunks).alias("_chunk"))
-    size = F.least(F.lit(chunk_rows).cast("bigint"), n - F.col("_chunk") * F.lit(chunk_rows))
-    repeated = chunked.select("*", F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy"))
-    return repeated.drop(count_col, "_chunk", "_copy")
+    copies = F.sequence(low, F.least(low + chunk_rows, F.col(count_col)) - 1)
+    repeated = chunked.select("*", F.explode(copies).alias(number or "_copy")).drop(count_col, "_chunk")
+    return repeated if number else repeated.drop("_copy")
 
 
 def current_versions(df: DataFrame, end_col: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +18,6 @@ def enrich(df: DataFrame, lookup: DataFrame, condition: Column) -> DataFrame:
     return df.join(lookup, condition, "left")
 
 
-def lookup_key(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_col: str,
-    dim_col: str,
-    surrogate: str,
-) -> DataFrame:
-    """Add the dimension's surrogate key for each fact row's natural key.
-
-    Unmatched rows stay with a NULL key. Only the two key columns of the
-    dimension take part in the join.
-    """
-    keys = dim.select(F.col(dim_col).alias("_natural"), F.col(surrogate))
-    return fact.join(keys, fact[fact_col] == keys["_natural"], "left").drop("_natural")
-
-
 def not_in(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows of ``child`` for which ``child_col NOT IN (SELECT parent_col FROM parent)``.
 
@@ -70,3 +56,23 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
         renamed = dim.withColumnRenamed(key, f"_dim{i}_{key}")
         out = out.join(renamed, out[key] == renamed[f"_dim{i}_{key}"], "left").drop(f"_dim{i}_{key}")
     return out
+
+
+def left_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    condition: Callable[[DataFrame, DataFrame], Column] | None = None,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` [AND ``condition``].
+
+    Spark picks the strategy from the sides' sizes and splits partitions that a hot key
+    makes large. Column names of the two sides must not clash; ``condition`` receives the
+    sides under the names ``_l`` and ``_r``.
+    """
+    left, right = left.alias("_l"), right.alias("_r")
+    on = F.col(f"_l.{left_key}") == F.col(f"_r.{right_key}")
+    if condition is not None:
+        on = on & condition(left, right)
+    return left.join(right, on, "left")

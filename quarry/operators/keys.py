@@ -1,114 +1,49 @@
 """Gapless surrogate keys in a global order, without a single-partition window.
 
-``row_number() over (order by ...)`` is correct but moves every row through
-one task. Here the rows are range-partitioned on the full sort order, sorted
-within each partition and checkpointed, so every row's partition and position
-are fixed. A partition's first key is one plus the number of rows in all
-earlier partitions; those counts are one small row per partition, so only
-they are combined in a single place.
-
-Identical rows have equal sort keys, so range partitioning would send a
-large group of copies to one partition. Groups of copies that may hold at
-least ``hot_share`` of the rows are therefore found first with a one-pass
-frequent-items count over a row hash (at most ``1/hot_share`` of them), enter
-the range partitioning as one row carrying their size, and are expanded
-into consecutive keys afterwards, in chunks spread over tasks.
+``row_number() over (order by ...)`` is correct but moves every row through one task. Here
+identical rows first become one row with a count, so that a large group of copies is no
+larger than any other row. These are range-partitioned on the full sort order and written to
+a checkpoint, which fixes each row's partition. A row's first key follows from the counts
+before it in its partition and those of all earlier partitions, of which there is one small
+row each.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.history import expand_counts
 from quarry.operators.ordering import OrderSpec, sort_columns
-from quarry.operators.skew import DEFAULT_HOT_SHARE, has_at_most, hot_keys, single_task_limit
 from quarry.session import shared_dir
 
-# monotonically_increasing_id() puts the partition id in the upper 31 bits
-# and the record number within the partition in the lower 33 bits.
-_RECORD_BITS = 33
-
-
-def _weight_shift(hot_rows: list, pid: Column, position: Column) -> Column:
-    """Extra copies of hot rows placed earlier in the same partition."""
-    shift = F.lit(0).cast("bigint")
-    for row in hot_rows:
-        earlier = (pid == F.lit(row["_pid"])) & (position > F.lit(row["_pos"]))
-        shift = shift + F.when(earlier, F.lit(row["_weight"] - 1)).otherwise(F.lit(0))
-    return shift
-
 
 def gapless_key(
-    df: DataFrame,
-    order: OrderSpec,
-    name: str,
-    num_partitions: int | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    chunk_rows: int = 10_000,
-    single_task_rows: int | None = None,
+    df: DataFrame, order: OrderSpec, name: str, num_partitions: int | None = None, chunk_rows: int = 10_000
 ) -> DataFrame:
     """Number all rows 1..N without gaps in ``order``; the key comes first.
 
-    ``order`` should break every tie (use all output columns), so that equal
-    keys go only to identical rows. When a bounded count proves the input
-    has at most ``single_task_rows`` rows, one task numbers them with a
-    plain ``row_number()`` (bounded work); larger inputs take the
-    range-partitioned path.
+    ``order`` should break every tie (use all output columns), so that equal keys go only to
+    identical rows. Copies are expanded in chunks of at most ``chunk_rows``.
     """
-    single_task_rows = single_task_limit(df.sparkSession, single_task_rows)
-    if single_task_rows > 0 and has_at_most(df, single_task_rows):
-        numbered = F.row_number().over(Window.orderBy(*sort_columns(order))).cast("bigint")
-        return df.select(numbered.alias(name), *df.columns)
     spark = df.sparkSession
     shared_dir(spark)  # the checkpoint lands in the shared folder
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    sort = sort_columns(order)
+    cols, sort = df.columns, sort_columns(order)
 
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    # The input feeds three passes (copy count, range bounds, checkpoint);
-    # keep it once, memory first, until the checkpoint is written.
-    hashed = df.withColumn("_h", row_hash).persist(StorageLevel.MEMORY_AND_DISK)
-    hot = F.broadcast(hot_keys(hashed, "_h", hot_share).withColumn("_hot", F.lit(True)))
-    tagged = hashed.join(hot, F.col("_h") == F.col("_hot_key"), "left")
-    plain = tagged.filter(F.col("_hot").isNull()).select(*cols, F.lit(1).cast("bigint").alias("_weight"))
-    grouped = (
-        tagged.filter(F.col("_hot"))
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("_weight"))
-    )
-    weighted = plain.unionByName(grouped)
-
-    placed = weighted.repartitionByRange(n, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
-    hashed.unpersist()
-    pid = F.spark_partition_id().cast("bigint")
-    position = F.monotonically_increasing_id() - F.shiftleft(pid, _RECORD_BITS)
-    located = placed.select(pid.alias("_pid"), position.alias("_pos"), *cols, "_weight")
-
-    # Bounded: one row per hot group of copies (at most 1 / hot_share of them).
-    heavy = located.filter(F.col("_weight") > 1).select("_pid", "_pos", "_weight").collect()
-    sizes = located.groupBy("_pid").agg(F.sum("_weight").alias("_rows"))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    placed = counted.repartitionByRange(n, *sort).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition: its size is bounded by the partition count.
-    numbered = located.join(F.broadcast(offsets), "_pid").withColumn(
-        "_first", F.col("_offset") + F.col("_pos") + _weight_shift(heavy, F.col("_pid"), F.col("_pos")) + 1
+    sizes = placed.groupBy("_pid").agg(F.sum("_copies").alias("_rows"))
+    offsets = sizes.select(F.col("_pid").alias("_part"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+
+    inside = Window.partitionBy("_pid").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_offset") + F.coalesce(F.col("_earlier"), F.lit(0)) + 1
+    numbered = (
+        placed.withColumn("_earlier", F.sum("_copies").over(inside))
+        .join(F.broadcast(offsets), F.col("_pid") == F.col("_part"))  # a row per partition
+        .select(first.alias("_first"), *cols, "_copies")
     )
-
-    singles = numbered.filter(F.col("_weight") == 1).select(F.col("_first").alias(name), *cols)
-    if not heavy:
-        return singles
-    chunks = numbered.filter(F.col("_weight") > 1).select(
-        *cols,
-        "_first",
-        "_weight",
-        F.explode(
-            F.sequence(F.lit(0).cast("bigint"), F.call_function("div", F.col("_weight") - 1, F.lit(chunk_rows)))
-        ).alias("_chunk"),
+    return expand_counts(numbered, "_copies", chunk_rows, "_copy").select(
+        (F.col("_first") + F.col("_copy")).cast("bigint").alias(name), *cols
     )
-    spread = chunks.repartition(n, "_chunk")
-    low = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
-    high = F.least(low + F.lit(chunk_rows - 1), F.col("_first") + F.col("_weight") - 1)
-    expanded = spread.select(F.explode(F.sequence(low, high)).alias(name), *cols)
-    return singles.unionByName(expanded)

@@ -19,11 +19,6 @@ def check_key(df: DataFrame, key: str) -> DataFrame:
     return counts.filter((F.col("n") > 1) | F.col(key).isNull())
 
 
-def check_fanout(df: DataFrame, key: str) -> DataFrame:
-    """Key values that appear more than once (NULL counts as one value), with ``n``."""
-    return count_by(df, [key]).filter(F.col("n") > 1)
-
-
 def check_trimmed(df: DataFrame, col: str, keep: Sequence[str]) -> DataFrame:
     """Rows whose ``col`` has spaces at either end (NULL never flags)."""
     value = F.col(col)

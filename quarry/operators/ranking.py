@@ -12,7 +12,7 @@ is a third of the work on one core. Here:
 3. a pair's rank is 1 plus the rows ordered before it: those in earlier
    partitions of its group (a running total over one row per partition and
    group) plus those before it within its partition;
-4. ranks go back to the rows with a skew-safe join on (group, value).
+4. ranks go back to the rows with a join on (group, value).
 """
 
 from __future__ import annotations
@@ -23,18 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import sort_columns
-from quarry.operators.skew import has_at_most, single_task_limit, skew_safe_left_join
+from quarry.operators.joins import left_lookup
 from quarry.session import shared_dir
 
 
-def _same(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -42,21 +34,13 @@ def rank_within_groups(
     name: str,
     descending: bool = True,
     num_partitions: int | None = None,
-    max_broadcast_rows: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the same group ordered strictly before the row.
 
     Order is ``value_col`` descending (or ascending), NULLs last; NULL group
     values form one group. Equal values share a rank, as SQL ``rank()``.
-    Inputs that a bounded count proves to have at most ``single_task_rows``
-    rows use a plain window (bounded work per task).
     """
     direction = "desc_nulls_last" if descending else "asc_nulls_last"
-    single_task_rows = single_task_limit(df.sparkSession, single_task_rows)
-    if single_task_rows > 0 and has_at_most(df, single_task_rows):
-        by_group = Window.partitionBy(*group_cols).orderBy(*sort_columns([(value_col, direction)]))
-        return df.withColumn(name, F.rank().over(by_group).cast("int"))
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -85,5 +69,5 @@ def rank_within_groups(
     )
 
     keyed = df.withColumn("_row_key", F.struct(*[F.col(g) for g in group_cols], F.col(value_col)))
-    joined = skew_safe_left_join(keyed, ranked, "_row_key", "_rank_key", max_broadcast_rows=max_broadcast_rows)
+    joined = left_lookup(keyed, ranked, "_row_key", "_rank_key")
     return joined.drop("_row_key", "_rank_key")

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.history import current_versions
-from quarry.operators.joins import enrich, missing_reference, not_in
+from quarry.operators.joins import left_lookup, missing_reference, not_in
 from quarry.operators.quality import (
     check_domain,
-    check_fanout,
     check_key,
     check_orphans,
     check_pattern,
@@ -26,9 +25,7 @@ from quarry.operators.quality import (
     count_by,
     value_counts,
 )
-from quarry.plans.gold import GOLD_CTES_SQL
 from quarry.plans.layers import Layers
-from quarry.plans.silver import AS_OF_SQL, SILVER_CTES_SQL
 from quarry.schemas import LOAD_TIME_COLUMN
 
 MARITAL_VALUES = ["Single", "Married", "Divorced", "n/a"]
@@ -122,21 +119,26 @@ def country_abbreviation_violations(locations: DataFrame) -> DataFrame:
     return check_pattern(locations, "cntry", COUNTRY_CODE_PATTERN)
 
 
+def _joined_rows(df: DataFrame, keys: list[tuple[str, DataFrame, str]], per: str) -> DataFrame:
+    """Values of ``per`` that left joins of ``df`` repeat, and how often, without building the pairs."""
+    n = F.lit(1).cast("bigint")
+    for k, (key, other, other_key) in enumerate(keys):
+        counts = other.groupBy(F.col(other_key).alias(f"_key{k}")).agg(F.count(F.lit(1)).alias(f"_n{k}"))
+        df = left_lookup(df, counts, key, f"_key{k}")
+        n = n * F.coalesce(f"_n{k}", F.lit(1))
+    return df.withColumn("_n", n).groupBy(per).agg(F.sum("_n").cast("bigint").alias("n")).where("n > 1")
+
+
 def customer_fanout_violations(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer ids that the two ERP joins repeat (what the dimension build would do)."""
-    demo = demographics.select(F.col("cid").alias("_demo_cid"))
-    loc = locations.select(F.col("cid").alias("_loc_cid"))
     base = customers.select("cst_id", "cst_key")
-    joined = enrich(base, demo, base["cst_key"] == demo["_demo_cid"])
-    joined = enrich(joined, loc, joined["cst_key"] == loc["_loc_cid"])
-    return check_fanout(joined.select("cst_id"), "cst_id")
+    return _joined_rows(base, [("cst_key", demographics, "cid"), ("cst_key", locations, "cid")], "cst_id")
 
 
 def product_fanout_violations(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product numbers that appear more than once after the category join."""
     current = current_versions(products, "prd_end_dt").select("prd_key", "cat_id")
-    cats = categories.select(F.col("id").alias("_cat_id"))
-    joined = enrich(current, cats, current["cat_id"] == cats["_cat_id"])
-    return check_fanout(joined.select("prd_key"), "prd_key")
+    return _joined_rows(current, [("cat_id", categories, "id")], "prd_key")
 
 
 def fact_orphan_violations(fact: DataFrame) -> DataFrame:
@@ -377,150 +379,4 @@ def bronze_rule_violations(spark, base_dir):
     return raw_rule_violations(layers.raw, layers.run.as_of)
 
 
-# ---------------------------------------------------------------------------
-# DuckDB reference SQL over the raw tables.
-
-
-def _with_silver(body: str) -> str:
-    return f"WITH {SILVER_CTES_SQL} {body}"
-
-
-CHECK_CUSTOMER_KEY_SQL = _with_silver(
-    "SELECT cst_id, count(*) AS n FROM s_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"
-)
-CHECK_CUSTOMER_FIRSTNAME_SQL = _with_silver(
-    "SELECT cst_id, cst_firstname FROM s_customers WHERE cst_firstname <> trim(cst_firstname, ' ')"
-)
-CHECK_CUSTOMER_LASTNAME_SQL = _with_silver(
-    "SELECT cst_id, cst_lastname FROM s_customers WHERE cst_lastname <> trim(cst_lastname, ' ')"
-)
-CHECK_MARITAL_DOMAIN_SQL = _with_silver(
-    "SELECT DISTINCT cst_marital_status AS value FROM s_customers "
-    "WHERE cst_marital_status IS NULL OR cst_marital_status NOT IN ('Single', 'Married', 'Divorced', 'n/a')"
-)
-CHECK_CUSTOMER_GENDER_DOMAIN_SQL = _with_silver(
-    "SELECT DISTINCT cst_gndr AS value FROM s_customers "
-    "WHERE cst_gndr IS NULL OR cst_gndr NOT IN ('Male', 'Female', 'n/a')"
-)
-CHECK_PRODUCT_ID_SQL = _with_silver(
-    "SELECT prd_id, count(*) AS n FROM s_products GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL"
-)
-CHECK_PRODUCT_KEY_TRIMMED_SQL = _with_silver(
-    "SELECT prd_id, prd_key FROM s_products WHERE prd_key <> trim(prd_key, ' ')"
-)
-CHECK_PRODUCT_NAME_TRIMMED_SQL = _with_silver(
-    "SELECT prd_id, prd_nm FROM s_products WHERE prd_nm <> trim(prd_nm, ' ')"
-)
-CHECK_PRODUCT_COST_SQL = _with_silver(
-    "SELECT prd_id, prd_cost FROM s_products WHERE prd_cost IS NULL OR prd_cost < 0"
-)
-CHECK_PRODUCT_LINE_DOMAIN_SQL = _with_silver(
-    "SELECT DISTINCT prd_line AS value FROM s_products "
-    "WHERE prd_line IS NULL OR prd_line NOT IN ('Mountain', 'Road', 'Touring', 'Other sale', 'n/a')"
-)
-CHECK_PRODUCT_PERIOD_SQL = _with_silver(
-    "SELECT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt FROM s_products "
-    "WHERE prd_start_dt IS NULL OR (prd_end_dt IS NOT NULL AND prd_end_dt < prd_start_dt)"
-)
-CHECK_SALES_AMOUNT_SQL = _with_silver(
-    "SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, "
-    "sls_quantity, sls_price FROM s_sales "
-    "WHERE sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * sls_price"
-)
-CHECK_DEMOGRAPHICS_REFERENCE_SQL = _with_silver(
-    "SELECT cid FROM s_demographics WHERE cid NOT IN (SELECT DISTINCT cst_key FROM s_customers)"
-)
-CHECK_FUTURE_BIRTHDATE_SQL = _with_silver(f"SELECT cid, bdate FROM s_demographics WHERE bdate > {AS_OF_SQL}")
-CHECK_ERP_GENDER_DOMAIN_SQL = _with_silver(
-    "SELECT DISTINCT gen AS value FROM s_demographics WHERE gen IS NULL OR gen NOT IN ('Male', 'Female', 'n/a')"
-)
-CHECK_LOCATION_REFERENCE_SQL = _with_silver(
-    "SELECT cid FROM s_locations WHERE cid NOT IN (SELECT DISTINCT cid FROM s_demographics)"
-)
-CHECK_LOCATION_REFERENCE_PLAIN_SQL = _with_silver(
-    "SELECT l.cid FROM s_locations l WHERE l.cid IS NOT NULL "
-    "AND NOT EXISTS (SELECT 1 FROM s_demographics d WHERE d.cid = l.cid)"
-)
-CHECK_COUNTRY_ABBREVIATION_SQL = _with_silver(
-    "SELECT DISTINCT cntry AS value FROM s_locations WHERE regexp_full_match(cntry, '[A-Za-z]{2,3}')"
-)
-CHECK_CUSTOMER_FANOUT_SQL = _with_silver(
-    "SELECT c.cst_id, count(*) AS n FROM s_customers c "
-    "LEFT JOIN s_demographics a ON c.cst_key = a.cid LEFT JOIN s_locations l ON c.cst_key = l.cid "
-    "GROUP BY c.cst_id HAVING count(*) > 1"
-)
-CHECK_PRODUCT_FANOUT_SQL = _with_silver(
-    "SELECT p.prd_key, count(*) AS n FROM s_products p LEFT JOIN s_categories g ON p.cat_id = g.id "
-    "WHERE p.prd_end_dt IS NULL GROUP BY p.prd_key HAVING count(*) > 1"
-)
-CHECK_FACT_ORPHANS_SQL = (
-    f"WITH {GOLD_CTES_SQL} SELECT * FROM g_fact_sales WHERE product_key IS NULL OR customer_key IS NULL"
-)
-CHECK_PRODUCT_CATEGORY_REFERENCE_SQL = _with_silver(
-    "SELECT p.cat_id, count(*) AS n FROM s_products p WHERE p.prd_end_dt IS NULL AND p.cat_id IS NOT NULL "
-    "AND NOT EXISTS (SELECT 1 FROM s_categories g WHERE g.id = p.cat_id) GROUP BY p.cat_id"
-)
-DOMAIN_VALUE_LISTING_SQL = _with_silver(
-    """
-SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name, cst_marital_status AS value, count(*) AS n
-  FROM s_customers GROUP BY cst_marital_status
-UNION ALL SELECT 'crm_cust_info', 'cst_gndr', cst_gndr, count(*) FROM s_customers GROUP BY cst_gndr
-UNION ALL SELECT 'crm_prd_info', 'prd_line', prd_line, count(*) FROM s_products GROUP BY prd_line
-UNION ALL SELECT 'erp_cust_az12', 'gen', gen, count(*) FROM s_demographics GROUP BY gen
-UNION ALL SELECT 'erp_loc_a101', 'cntry', cntry, count(*) FROM s_locations GROUP BY cntry
-"""
-)
-CUSTOMER_GENDER_CONFLICTS_SQL = _with_silver(
-    "SELECT c.cst_id, c.cst_key, c.cst_gndr AS crm_gender, a.gen AS erp_gender "
-    "FROM s_customers c JOIN s_demographics a ON c.cst_key = a.cid "
-    "WHERE c.cst_gndr IN ('Male', 'Female') AND a.gen IN ('Male', 'Female') AND c.cst_gndr <> a.gen"
-)
-SALES_DATE_ORDER_CHECK_SQL = _with_silver(
-    """
-SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month,
-       count(*) AS lines,
-       count(*) FILTER (WHERE sls_order_dt IS NULL) AS missing_order,
-       count(*) FILTER (WHERE sls_ship_dt IS NULL) AS missing_ship,
-       count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS ship_before_order,
-       count(*) FILTER (WHERE sls_due_dt < sls_order_dt) AS due_before_order
-FROM s_sales GROUP BY 1
-"""
-)
-BRONZE_RULE_VIOLATIONS_SQL = f"""
-SELECT 'customer_key' AS rule_name,
-       (SELECT count(*) FROM (SELECT cst_id FROM crm_cust_info GROUP BY cst_id
-                              HAVING count(*) > 1 OR cst_id IS NULL)) AS violations
-UNION ALL SELECT 'customer_firstname', (SELECT count(*) FROM crm_cust_info WHERE cst_firstname <> trim(cst_firstname, ' '))
-UNION ALL SELECT 'customer_lastname', (SELECT count(*) FROM crm_cust_info WHERE cst_lastname <> trim(cst_lastname, ' '))
-UNION ALL SELECT 'product_id', (SELECT count(*) FROM (SELECT prd_id FROM crm_prd_info GROUP BY prd_id
-                                                      HAVING count(*) > 1 OR prd_id IS NULL))
-UNION ALL SELECT 'product_name_trimmed', (SELECT count(*) FROM crm_prd_info WHERE prd_nm <> trim(prd_nm, ' '))
-UNION ALL SELECT 'product_cost', (SELECT count(*) FROM crm_prd_info WHERE prd_cost IS NULL OR prd_cost < 0)
-UNION ALL SELECT 'product_period', (SELECT count(*) FROM crm_prd_info
-                                    WHERE prd_start_dt IS NULL OR (prd_end_dt IS NOT NULL AND prd_end_dt < prd_start_dt))
-UNION ALL SELECT 'future_birthdate', (SELECT count(*) FROM erp_cust_az12 WHERE bdate > {AS_OF_SQL})
-"""
 
-#: Check name to its reference SQL, in the order of the quality run.
-TWENTY_CHECKS_SQL = {
-    "check_customer_key": CHECK_CUSTOMER_KEY_SQL,
-    "check_customer_firstname": CHECK_CUSTOMER_FIRSTNAME_SQL,
-    "check_customer_lastname": CHECK_CUSTOMER_LASTNAME_SQL,
-    "check_marital_domain": CHECK_MARITAL_DOMAIN_SQL,
-    "check_customer_gender_domain": CHECK_CUSTOMER_GENDER_DOMAIN_SQL,
-    "check_product_id": CHECK_PRODUCT_ID_SQL,
-    "check_product_key_trimmed": CHECK_PRODUCT_KEY_TRIMMED_SQL,
-    "check_product_name_trimmed": CHECK_PRODUCT_NAME_TRIMMED_SQL,
-    "check_product_cost": CHECK_PRODUCT_COST_SQL,
-    "check_product_line_domain": CHECK_PRODUCT_LINE_DOMAIN_SQL,
-    "check_product_period": CHECK_PRODUCT_PERIOD_SQL,
-    "check_sales_amount": CHECK_SALES_AMOUNT_SQL,
-    "check_demographics_reference": CHECK_DEMOGRAPHICS_REFERENCE_SQL,
-    "check_future_birthdate": CHECK_FUTURE_BIRTHDATE_SQL,
-    "check_erp_gender_domain": CHECK_ERP_GENDER_DOMAIN_SQL,
-    "check_location_reference": CHECK_LOCATION_REFERENCE_SQL,
-    "check_country_abbreviation": CHECK_COUNTRY_ABBREVIATION_SQL,
-    "check_customer_fanout": CHECK_CUSTOMER_FANOUT_SQL,
-    "check_product_fanout": CHECK_PRODUCT_FANOUT_SQL,
-    "check_fact_orphans": CHECK_FACT_ORPHANS_SQL,
-}

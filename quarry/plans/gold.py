@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleanse import first_known
 from quarry.operators.history import current_versions
+from quarry.operators.joins import left_lookup
 from quarry.operators.keys import gapless_key
-from quarry.operators.skew import hot_keys, skew_safe_left_join, skew_safe_lookup
-from quarry.plans.silver import SILVER_CTES_SQL, build_silver
+from quarry.plans.silver import build_silver
 from quarry.schemas import GOLD, conform
 from quarry.session import RunSettings
 from quarry.sources.tables import read_raw
@@ -31,15 +31,14 @@ def _asc_nulls_last(cols):
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers enriched with ERP demographics and location, numbered by customer id.
 
-    Both ERP sources join on the business key (left joins that split hot
-    keys); a repeated ERP key gives a customer several rows (the fan-out
+    Both ERP sources join on the business key (left joins); a repeated ERP key gives a customer several rows (the fan-out
     check reports it). Gender comes from
     the CRM unless it is unknown there.
     """
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
-    joined = skew_safe_left_join(customers, demo, "cst_key", "_demo_cid")
-    joined = skew_safe_left_join(joined, loc, "cst_key", "_loc_cid")
+    joined = left_lookup(customers, demo, "cst_key", "_demo_cid")
+    joined = left_lookup(joined, loc, "cst_key", "_loc_cid")
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -62,7 +61,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """
     current = current_versions(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    joined = skew_safe_left_join(current, cats, "cat_id", "_cat_id")
+    joined = left_lookup(current, cats, "cat_id", "_cat_id")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -84,22 +83,12 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Cleaned sales lines with the product and customer surrogate keys.
 
-    The current product row is used whatever the order date. The customer
-    lookup splits customers that own a large share of all lines over several
-    tasks (see :mod:`quarry.operators.skew`).
+    The current product row is used whatever the order date. Lines without a match keep a
+    NULL key.
     """
-    # Hot keys are counted on the cleaned lines before any join, and only
-    # when a dimension is too large to broadcast.
-    def hot_products():
-        return hot_keys(sales, "sls_prd_key")
-
-    def hot_customers():
-        return hot_keys(sales, "sls_cust_id")
-
-    with_product = skew_safe_lookup(sales, dim_products, "sls_prd_key", "product_number", "product_key", hot=hot_products)
-    with_both = skew_safe_lookup(
-        with_product, dim_customers, "sls_cust_id", "customer_id", "customer_key", hot=hot_customers
-    )
+    products = dim_products.select(F.col("product_number").alias("_number"), "product_key")
+    customers = dim_customers.select(F.col("customer_id").alias("_id"), "customer_key")
+    with_both = left_lookup(left_lookup(sales, products, "sls_prd_key", "_number"), customers, "sls_cust_id", "_id")
     out = with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -148,56 +137,3 @@ def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold_from_raw(spark, base_dir)["fact_sales"]
-
-
-# ---------------------------------------------------------------------------
-# DuckDB reference SQL over the raw tables.
-
-GOLD_CTES_SQL = f"""
-{SILVER_CTES_SQL},
-j_customers AS (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-         c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-         coalesce(nullif(c.cst_gndr, 'n/a'), a.gen, 'n/a') AS gender,
-         a.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM s_customers c
-  LEFT JOIN s_demographics a ON c.cst_key = a.cid
-  LEFT JOIN s_locations l ON c.cst_key = l.cid
-),
-g_dim_customers AS (
-  SELECT CAST(row_number() OVER (
-           ORDER BY customer_id ASC NULLS LAST, customer_number ASC NULLS LAST, first_name ASC NULLS LAST,
-                    last_name ASC NULLS LAST, country ASC NULLS LAST, marital_status ASC NULLS LAST,
-                    gender ASC NULLS LAST, birthdate ASC NULLS LAST, create_date ASC NULLS LAST) AS BIGINT) AS customer_key,
-         *
-  FROM j_customers
-),
-j_products AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-         p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance,
-         p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-  FROM s_products p LEFT JOIN s_categories g ON p.cat_id = g.id
-  WHERE p.prd_end_dt IS NULL
-),
-g_dim_products AS (
-  SELECT CAST(row_number() OVER (
-           ORDER BY start_date ASC NULLS LAST, product_number ASC NULLS LAST, product_id ASC NULLS LAST,
-                    product_name ASC NULLS LAST, category_id ASC NULLS LAST, category ASC NULLS LAST,
-                    subcategory ASC NULLS LAST, maintenance ASC NULLS LAST, cost ASC NULLS LAST,
-                    product_line ASC NULLS LAST) AS BIGINT) AS product_key,
-         *
-  FROM j_products
-),
-g_fact_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-         s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-         s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-  FROM s_sales s
-  LEFT JOIN g_dim_products p ON s.sls_prd_key = p.product_number
-  LEFT JOIN g_dim_customers c ON s.sls_cust_id = c.customer_id
-)
-"""
-
-DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES_SQL} SELECT * FROM g_dim_customers"
-DIM_PRODUCTS_SQL = f"WITH {GOLD_CTES_SQL} SELECT * FROM g_dim_products"
-FACT_SALES_SQL = f"WITH {GOLD_CTES_SQL} SELECT * FROM g_fact_sales"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +16,16 @@ from quarry.sources.tables import read_raw
 class Layers:
     """Raw, silver and gold tables of one run over the raw tables in ``base_dir``.
 
-    Silver tables are lazy plans; gold is built on first use (numbering the
-    dimensions runs a job), so checks that read only silver never pay for it.
+    Every table is read or planned on first use, so a job needs only the raw tables that it
+    works on, and only jobs that use gold pay for numbering the dimensions.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, run: RunSettings | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.run = run or RunSettings()
-        self.raw: dict[str, DataFrame] = read_raw(spark, base_dir)
-        self.silver: dict[str, DataFrame] = build_silver(self.raw, self.run)
+        self.raw: Mapping[str, DataFrame] = read_raw(spark, base_dir)
+        self.silver: Mapping[str, DataFrame] = build_silver(self.raw, self.run)
 
     @functools.cached_property
     def gold(self) -> dict[str, DataFrame]:

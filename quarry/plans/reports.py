@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.history import valid_on
 from quarry.operators.ranking import rank_within_groups
-from quarry.operators.skew import skew_safe_left_join
-from quarry.plans.gold import GOLD_CTES_SQL
+from quarry.operators.joins import left_lookup
 from quarry.plans.layers import Layers
-from quarry.plans.silver import SILVER_CTES_SQL
 
 
 def _sum0(col: str, name: str):
@@ -56,7 +54,7 @@ def country_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Per customer country: revenue, buying customers and orders."""
     per_order = fact.groupBy("customer_key", "order_number").agg(_sum0("sales_amount", "revenue"))
     dims = dim_customers.select(F.col("customer_key").alias("_ck"), "country")
-    joined = skew_safe_left_join(per_order, dims, "customer_key", "_ck")
+    joined = left_lookup(per_order, dims, "customer_key", "_ck")
     return joined.groupBy("country").agg(
         _sum0("revenue", "revenue"),
         F.count_distinct("customer_key").alias("customers"),
@@ -206,12 +204,12 @@ def cohort_revenue(fact: DataFrame) -> DataFrame:
 
     Only lines with a customer key and an order date count. Each customer's
     first order year is found by a partial aggregate and attached to the
-    lines with a skew-safe join, so a customer with a large share of the
+    lines, so a customer with a large share of the
     lines does not load one task.
     """
     dated = fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
     first = dated.groupBy(F.col("customer_key").alias("_ck")).agg(F.year(F.min("order_date")).alias("cohort_year"))
-    joined = skew_safe_left_join(dated.select("customer_key", "order_date", "sales_amount"), first, "customer_key", "_ck")
+    joined = left_lookup(dated.select("customer_key", "order_date", "sales_amount"), first, "customer_key", "_ck")
     return joined.groupBy("cohort_year", F.year("order_date").alias("order_year")).agg(
         F.count_distinct("customer_key").alias("customers"),
         _sum0("sales_amount", "revenue"),
@@ -234,7 +232,7 @@ def point_in_time_product(sales: DataFrame, products: DataFrame) -> DataFrame:
         "cat_id",
         "prd_cost",
     )
-    joined = skew_safe_left_join(
+    joined = left_lookup(
         lines,
         versions,
         "sls_prd_key",
@@ -304,136 +302,4 @@ def sales_point_in_time_product(spark: SparkSession, base_dir: str) -> DataFrame
     return point_in_time_product(s["crm_sales_details"], s["crm_prd_info"])
 
 
-# ---------------------------------------------------------------------------
-# DuckDB reference SQL over the raw tables.
-
-
-def _with_gold(body: str) -> str:
-    return f"WITH {GOLD_CTES_SQL} {body}"
-
 
-SALES_BY_MONTH_SQL = _with_gold(
-    """
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
-       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
-       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
-       count(DISTINCT order_number) AS orders, count(*) AS lines
-FROM g_fact_sales GROUP BY 1
-"""
-)
-SALES_BY_CATEGORY_YEAR_SQL = _with_gold(
-    """
-SELECT p.category, p.subcategory, CAST(year(f.order_date) AS INTEGER) AS order_year,
-       CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
-       CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS quantity, count(*) AS lines
-FROM g_fact_sales f LEFT JOIN g_dim_products p ON f.product_key = p.product_key
-GROUP BY 1, 2, 3
-"""
-)
-SALES_BY_COUNTRY_SQL = _with_gold(
-    """
-SELECT c.country, CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
-       count(DISTINCT f.customer_key) AS customers, count(DISTINCT f.order_number) AS orders
-FROM g_fact_sales f LEFT JOIN g_dim_customers c ON f.customer_key = c.customer_key
-GROUP BY 1
-"""
-)
-TOP_CUSTOMERS_BY_REVENUE_SQL = _with_gold(
-    """
-, per_customer AS (
-  SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
-  FROM g_fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key
-), ranked AS (
-  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_key ASC) AS INTEGER) AS revenue_rank, *
-  FROM per_customer
-)
-SELECT r.revenue_rank, r.customer_key, c.customer_id, c.first_name, c.last_name, r.revenue
-FROM ranked r LEFT JOIN g_dim_customers c ON r.customer_key = c.customer_key
-WHERE r.revenue_rank <= 10
-"""
-)
-CUSTOMER_ORDER_SUMMARY_SQL = _with_gold(
-    """
-SELECT c.customer_key, c.customer_id, min(f.order_date) AS first_order, max(f.order_date) AS last_order,
-       count(DISTINCT f.order_number) AS orders, count(f.customer_key) AS lines,
-       CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue
-FROM g_dim_customers c LEFT JOIN g_fact_sales f ON f.customer_key = c.customer_key
-GROUP BY 1, 2
-"""
-)
-PRODUCT_PERFORMANCE_SQL = _with_gold(
-    """
-, totals AS (
-  SELECT p.product_key, p.product_number, p.category,
-         CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
-         CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS quantity,
-         count(f.product_key) AS lines
-  FROM g_dim_products p LEFT JOIN g_fact_sales f ON f.product_key = p.product_key
-  GROUP BY 1, 2, 3
-)
-SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY revenue DESC) AS INTEGER) AS category_rank FROM totals
-"""
-)
-SHIPPING_DELAY_BY_MONTH_SQL = _with_gold(
-    """
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
-       avg(CAST(shipping_date - order_date AS DOUBLE)) AS avg_ship_days,
-       count(*) FILTER (WHERE shipping_date > due_date) AS late_lines,
-       count(*) FILTER (WHERE shipping_date IS NULL) AS missing_ship,
-       count(*) AS lines
-FROM g_fact_sales GROUP BY 1
-"""
-)
-ORDER_TOTALS_SQL = _with_gold(
-    """
-SELECT order_number, min(order_date) AS order_date, count(*) AS lines,
-       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
-       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
-       count(DISTINCT customer_key) AS customers
-FROM g_fact_sales WHERE order_number IS NOT NULL GROUP BY 1
-"""
-)
-SALES_ROLLUP_LINE_CATEGORY_SQL = _with_gold(
-    """
-SELECT CAST(2 - grouping(p.product_line) - grouping(p.category) AS INTEGER) AS grouping_level,
-       p.product_line, p.category,
-       CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue, count(*) AS lines
-FROM g_fact_sales f LEFT JOIN g_dim_products p ON f.product_key = p.product_key
-GROUP BY ROLLUP (p.product_line, p.category)
-"""
-)
-SALES_BY_AGE_GENDER_SQL = _with_gold(
-    """
-, aged AS (
-  SELECT c.customer_key, c.gender, f.sales_amount,
-         CASE WHEN c.birthdate IS NULL THEN NULL
-              ELSE 2025 - year(c.birthdate)
-                   - CASE WHEN month(c.birthdate) > 1 OR (month(c.birthdate) = 1 AND day(c.birthdate) > 1)
-                          THEN 1 ELSE 0 END END AS age
-  FROM g_fact_sales f JOIN g_dim_customers c ON f.customer_key = c.customer_key
-)
-SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN 'under 25' WHEN age < 35 THEN '25-34'
-            WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54' WHEN age < 65 THEN '55-64' ELSE '65+' END AS age_band,
-       gender, count(DISTINCT customer_key) AS customers,
-       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
-FROM aged GROUP BY 1, 2
-"""
-)
-CUSTOMER_COHORT_REVENUE_SQL = _with_gold(
-    """
-, dated AS (SELECT * FROM g_fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
-first AS (SELECT customer_key, year(min(order_date)) AS cohort_year FROM dated GROUP BY customer_key)
-SELECT CAST(f.cohort_year AS INTEGER) AS cohort_year, CAST(year(d.order_date) AS INTEGER) AS order_year,
-       count(DISTINCT d.customer_key) AS customers,
-       CAST(coalesce(sum(d.sales_amount), 0) AS BIGINT) AS revenue, count(*) AS lines
-FROM dated d JOIN first f ON d.customer_key = f.customer_key
-GROUP BY 1, 2
-"""
-)
-SALES_POINT_IN_TIME_PRODUCT_SQL = f"""
-WITH {SILVER_CTES_SQL}
-SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, p.prd_id, p.cat_id, p.prd_cost, s.sls_sales
-FROM s_sales s LEFT JOIN s_products p
-  ON s.sls_prd_key = p.prd_key AND p.prd_start_dt <= s.sls_order_dt
- AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)
-"""

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.skew import skew_safe_left_join
+from quarry.operators.joins import left_lookup
 from quarry.schemas import BRONZE, MAX_TEXT
 
 #: File name within a delivery folder (compared in lower case) and the raw table it feeds.
@@ -117,7 +117,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("file_name").alias("_h_file"), F.size(split_fields(F.col("_text"))).alias("_header_fields")
     )
     data = typed.filter(F.col("line_no") > 1)
-    data = skew_safe_left_join(data, headers, "file_name", "_h_file")
+    data = left_lookup(data, headers, "file_name", "_h_file")
 
     codes = F.create_map(*[x for t in BRONZE for x in (F.lit(t), F.array(*[F.lit(c) for c in _type_codes(t)]))])
     fields = split_fields(F.col("_text"))

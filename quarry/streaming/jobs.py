@@ -8,19 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.gold import FACT_SALES_SQL, build_dim_customers, build_dim_products
+from quarry.plans.gold import build_dim_customers, build_dim_products
 from quarry.plans.loads import reproducible_run
-from quarry.plans.silver import SILVER_CTES_SQL, build_silver
+from quarry.plans.silver import build_silver
 from quarry.plans.store import Warehouse
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_raw
-from quarry.streaming.sales import SALES_FILE, stream_daily_totals, stream_fact_enrichment, stream_sales_to_silver
+from quarry.streaming.sales import stream_daily_totals, stream_fact_enrichment, stream_sales_to_silver
+
+
+def sales_path(base_dir: str) -> str:
+    """The raw sales table, a file or a folder of files."""
+    return f"{base_dir.rstrip('/')}/crm_sales_details.parquet"
 
 
 def sales_stream_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw sales lines through the silver cleaning rules into a stored table."""
     run = new_run_dir(spark, "sales_stream_to_silver")
-    return stream_sales_to_silver(spark, base_dir, f"{run}/table", f"{run}/checkpoint", SALES_FILE)
+    return stream_sales_to_silver(spark, sales_path(base_dir), f"{run}/table", f"{run}/checkpoint")
 
 
 def fact_sales_stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,33 +41,15 @@ def fact_sales_stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "fact_sales_stream_enrich")
     return stream_fact_enrichment(
         spark,
-        base_dir,
+        sales_path(base_dir),
         published["dim_products"],
         published["dim_customers"],
         f"{run}/table",
         f"{run}/checkpoint",
-        SALES_FILE,
     )
 
 
 def sales_stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the raw sales lines into running totals per order date."""
     run = new_run_dir(spark, "sales_stream_daily_totals")
-    return stream_daily_totals(spark, base_dir, f"{run}/state", f"{run}/checkpoint", SALES_FILE)
-
-
-
-
-# DuckDB reference SQL over the raw tables: once the whole table has streamed
-# through, each job's stored result equals these batch results.
-SALES_STREAM_TO_SILVER_SQL = (
-    f"WITH {SILVER_CTES_SQL} SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, "
-    "sls_due_dt, sls_sales, sls_quantity, sls_price FROM s_sales"
-)
-FACT_SALES_STREAM_ENRICH_SQL = FACT_SALES_SQL
-SALES_STREAM_DAILY_TOTALS_SQL = f"""
-WITH {SILVER_CTES_SQL}
-SELECT sls_order_dt AS order_date, count(*) AS lines, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue,
-       count(DISTINCT sls_ord_num) AS orders
-FROM s_sales GROUP BY 1
-"""
+    return stream_daily_totals(spark, sales_path(base_dir), f"{run}/state", f"{run}/checkpoint")

@@ -17,6 +17,7 @@ date still counts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +25,10 @@ from quarry.plans.gold import build_fact_sales
 from quarry.plans.silver import clean_sales_columns
 from quarry.schemas import BRONZE
 
-SALES_FILE = "crm_sales_details.parquet"
 
-
-def read_sales_stream(
-    spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """Raw sales lines from Parquet files arriving in ``source_dir`` (declared schema)."""
-    return (
-        spark.readStream.schema(BRONZE["crm_sales_details"])
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines from the Parquet files in ``source_dir``, or from one file (declared schema)."""
+    return spark.readStream.schema(BRONZE["crm_sales_details"]).parquet(source_dir)
 
 
 def _run(writer, available_now: bool = True):
@@ -49,7 +41,7 @@ def _run(writer, available_now: bool = True):
 
 
 def stream_sales_to_silver(
-    spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, file_pattern: str = "*.parquet"
+    spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Clean each arriving line (dates, amount and price) and append it to ``target_dir``.
 
@@ -57,7 +49,7 @@ def stream_sales_to_silver(
     table. An 8-character date integer that is no calendar date stops the
     stream with an error.
     """
-    cleaned = clean_sales_columns(read_sales_stream(spark, source_dir, file_pattern))
+    cleaned = clean_sales_columns(read_sales_stream(spark, source_dir))
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     _run(writer.option("path", target_dir))
     return spark.read.parquet(target_dir)
@@ -70,32 +62,22 @@ def stream_fact_enrichment(
     dim_customers: DataFrame,
     target_dir: str,
     checkpoint_dir: str,
-    file_pattern: str = "*.parquet",
 ) -> DataFrame:
     """Append arriving lines to the fact table, looking up keys in fixed, published dimensions.
 
     Each micro-batch is a static DataFrame inside ``foreachBatch``, so the
-    same skew-safe lookups as the batch fact build apply.
+    same lookups as in the batch fact build apply.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fact = build_fact_sales(clean_sales_columns(batch), dim_products, dim_customers)
         fact.write.mode("overwrite").parquet(f"{target_dir}/batch_id={batch_id}")
 
-    stream = read_sales_stream(spark, source_dir, file_pattern)
+    stream = read_sales_stream(spark, source_dir)
     _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
     return spark.read.parquet(target_dir).drop("batch_id")
 
 
-def daily_totals(partials: DataFrame) -> DataFrame:
-    """Totals per order date from per-(date, order) partial aggregates."""
-    return partials.groupBy("order_date").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
-        F.count_distinct("sls_ord_num").alias("orders"),
-    )
-
-
 TOTALS_SCHEMA = "order_date date, lines bigint, revenue bigint, orders bigint"
 PAIRS_SCHEMA = "order_date date, sls_ord_num string, batch_id bigint, order_month date"
 
@@ -133,7 +115,7 @@ def fold_batch(totals: DataFrame, seen_pairs: DataFrame, batch_pairs: DataFrame)
 
 
 def stream_daily_totals(
-    spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, file_pattern: str = "*.parquet"
+    spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Maintain lines, revenue and distinct orders per order date while lines stream in.
 
@@ -152,7 +134,9 @@ def stream_daily_totals(
     def earlier(path: str, schema: str, batch_id: int) -> DataFrame:
         try:
             return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -178,7 +162,7 @@ def stream_daily_totals(
         pairs = batch_pairs.select("order_date", "sls_ord_num", F.trunc("order_date", "month").alias("order_month"))
         pairs.write.mode("overwrite").partitionBy("order_month").parquet(f"{pairs_dir}/batch_id={batch_id}")
 
-    stream = read_sales_stream(spark, source_dir, file_pattern)
+    stream = read_sales_stream(spark, source_dir)
     _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
     return latest_totals(spark, totals_dir)
 

@@ -1,18 +1,15 @@
-"""Compare a Spark result with a DuckDB reference query as bags of rows."""
+"""Exact figures for approximate results, from DuckDB."""
 
 from __future__ import annotations
 
-import collections
-import datetime as dt
-import decimal
 import glob
-import math
 import os
 
 import duckdb
 
 
 def duckdb_rows(sql: str, base_dir: str, tables: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Columns and rows of ``sql`` over the Parquet files of a folder and further Arrow tables."""
     con = duckdb.connect()
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
@@ -20,37 +17,4 @@ def duckdb_rows(sql: str, base_dir: str, tables: dict | None = None) -> tuple[li
     for name, rows in (tables or {}).items():
         con.register(name, rows)
     cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, bool):
-        return v
-    return v
-
-
-def normalize(rows, digits: int = 6):
-    return collections.Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def assert_same(spark_df, sql: str, base_dir: str, digits: int = 6, columns: list[str] | None = None):
-    cols, expected = duckdb_rows(sql, base_dir)
-    assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    actual = [tuple(r) for r in spark_df.collect()]
-    a, e = normalize(actual, digits), normalize(expected, digits)
-    if a != e:
-        missing = list((e - a).elements())[:5]
-        extra = list((a - e).elements())[:5]
-        raise AssertionError(
-            f"rows differ: {sum(a.values())} actual vs {sum(e.values())} expected\n"
-            f"missing: {missing}\nextra: {extra}"
-        )
+    return [d[0] for d in cur.description], cur.fetchall()

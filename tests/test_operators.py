@@ -8,9 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators.history import close_validity, first_per_key, latest_per_key
-from quarry.operators.joins import missing_reference, not_in
+from quarry.operators.joins import left_lookup, missing_reference, not_in
 from quarry.operators.keys import gapless_key
-from quarry.operators.skew import skew_safe_left_join
 
 D = dt.date
 
@@ -54,7 +53,7 @@ def test_close_validity(spark):
         (None, 8, D(2024, 6, 1)),
     ]
     df = spark.createDataFrame(rows, "k string, id int, start date")
-    got = {r.id: r.end for r in close_validity(df, ["k"], "start", "end", ["id"], single_task_rows=0).collect()}
+    got = {r.id: r.end for r in close_validity(df, ["k"], "start", "end", ["id"]).collect()}
     assert got == {
         1: D(2024, 2, 29),
         2: None,
@@ -67,23 +66,22 @@ def test_close_validity(spark):
     }
 
 
-@pytest.mark.parametrize("partitions,single_task_rows", [(1, 0), (3, 0), (7, 0), (3, 1_000_000)])
-def test_gapless_key_equals_global_row_number(spark, partitions, single_task_rows):
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_gapless_key_equals_global_row_number(spark, partitions):
     rnd = random.Random(partitions)
     rows = [(rnd.choice([None, 1, 2, 3, 4]), rnd.choice([None, "x", "y"]), i) for i in range(300)]
     df = spark.createDataFrame(rows, "a int, b string, c int").repartition(5)
     order = [("a", "asc_nulls_last"), ("b", "asc_nulls_last"), ("c", "asc_nulls_last")]
-    keyed = gapless_key(df, order, "k", num_partitions=partitions, single_task_rows=single_task_rows)
+    keyed = gapless_key(df, order, "k", num_partitions=partitions)
     got = sorted(tuple(r) for r in keyed.collect())
     w = Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last(), F.col("c").asc_nulls_last())
     expected = sorted(tuple(r) for r in df.select(F.row_number().over(w).cast("bigint").alias("k"), "*").collect())
     assert got == expected
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_gapless_key_on_empty_input(spark, single_task_rows):
+def test_gapless_key_on_empty_input(spark):
     df = spark.createDataFrame([], "a int")
-    assert gapless_key(df, [("a", "asc_nulls_last")], "k", single_task_rows=single_task_rows).count() == 0
+    assert gapless_key(df, [("a", "asc_nulls_last")], "k").count() == 0
 
 
 @pytest.mark.parametrize(
@@ -103,24 +101,20 @@ def test_missing_reference_ignores_parent_nulls(spark):
     assert sorted(r.v for r in missing_reference(child, "v", parent, "p").collect()) == [2, 2]
 
 
-def test_skew_safe_left_join_equals_plain_left_join(spark):
+def test_left_lookup_keeps_unmatched_rows_and_repeats_matches(spark):
     rnd = random.Random(5)
     # key 0 is a hot key holding about half of the left rows
     left = [(rnd.choice([0, 0, 0, 1, 2, 3, 4, None]), i) for i in range(2000)]
     right = [(0, "zero-a"), (0, "zero-b"), (1, "one"), (3, "three"), (None, "null")]
     l = spark.createDataFrame(left, "k int, i int")
     r = spark.createDataFrame(right, "rk int, name string")
-    got = skew_safe_left_join(l, r, "k", "rk", salts=4, hot_share=0.05, max_broadcast_rows=0)
-    small = skew_safe_left_join(l, r, "k", "rk")
+    got = left_lookup(l, r, "k", "rk")
     plain = sorted(map(tuple, l.join(r, l["k"] == r["rk"], "left").collect()), key=str)
     assert sorted(map(tuple, got.collect()), key=str) == plain
-    assert sorted(map(tuple, small.collect()), key=str) == plain
 
 
-@pytest.mark.parametrize(
-    "partitions,broadcast_rows,single_task_rows", [(1, 0, 0), (4, 1_000_000, 0), (9, 0, 0), (4, 0, 1_000_000)]
-)
-def test_rank_within_groups_equals_sql_rank(spark, partitions, broadcast_rows, single_task_rows):
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_rank_within_groups_equals_sql_rank(spark, partitions):
     from quarry.operators.ranking import rank_within_groups
 
     rnd = random.Random(partitions)
@@ -130,16 +124,14 @@ def test_rank_within_groups_equals_sql_rank(spark, partitions, broadcast_rows, s
         for i in range(600)
     ]
     df = spark.createDataFrame(rows, "id int, g string, v bigint")
-    got = sorted(tuple(r) for r in rank_within_groups(
-        df, ["g"], "v", "r", num_partitions=partitions, max_broadcast_rows=broadcast_rows, single_task_rows=single_task_rows
-    ).collect())
+    got = sorted(tuple(r) for r in rank_within_groups(df, ["g"], "v", "r", num_partitions=partitions).collect())
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = sorted(tuple(r) for r in df.withColumn("r", F.rank().over(w)).collect())
     assert got == expected
 
 
-@pytest.mark.parametrize("seed,broadcast_rows,single_task_rows", [(1, 0, 0), (2, 1_000_000, 0), (3, 0, 1_000_000)])
-def test_close_validity_equals_lead_window(spark, seed, broadcast_rows, single_task_rows):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_close_validity_equals_lead_window(spark, seed):
     rnd = random.Random(seed)
     keys = ["A"] * 8 + ["B", "C", None]
     starts = [D(2020, 1, 1), D(2020, 6, 1), D(2021, 1, 1), None]
@@ -147,10 +139,7 @@ def test_close_validity_equals_lead_window(spark, seed, broadcast_rows, single_t
     rows = [(rnd.choice(keys), rnd.choice(starts), rnd.randint(1, 4), rnd.choice(["x", None])) for _ in range(300)]
     rows += [("A", D(2020, 6, 1), 2, "x")] * 25
     df = spark.createDataFrame(rows, "k string, s date, id int, t string")
-    got = close_validity(
-        df, ["k"], "s", "e", ["id", "t"], chunk_rows=7, max_broadcast_rows=broadcast_rows,
-        single_task_rows=single_task_rows,
-    )
+    got = close_validity(df, ["k"], "s", "e", ["id", "t"], chunk_rows=7)
     w = Window.partitionBy("k").orderBy(
         F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last(), F.col("t").asc_nulls_last()
     )
@@ -164,7 +153,7 @@ def test_gapless_key_with_a_large_group_of_copies(spark):
     rows = [(rnd.randint(0, 50), f"r{i}") for i in range(200)] + [(25, "copy")] * 400
     df = spark.createDataFrame(rows, "a int, b string").repartition(3)
     order = [("a", "asc_nulls_last"), ("b", "asc_nulls_last")]
-    keyed = gapless_key(df, order, "k", num_partitions=4, chunk_rows=64, single_task_rows=0)
+    keyed = gapless_key(df, order, "k", num_partitions=4, chunk_rows=64)
     got = sorted(tuple(r) for r in keyed.collect())
     w = Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last())
     expected = sorted(tuple(r) for r in df.select(F.row_number().over(w).cast("bigint").alias("k"), "*").collect())

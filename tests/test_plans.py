@@ -22,17 +22,13 @@ def test_no_python_udfs_in_warehouse_plans(spark):
         assert "PythonUDF" not in text and "EvalPython" not in text, query.__name__
 
 
-def test_large_dimension_keys_avoid_a_global_row_number(spark):
+def test_dimension_keys_avoid_a_global_row_number(spark):
     from quarry.operators.keys import gapless_key
 
     base = os.path.join(data_root(), "sf0.001")
     customers = silver.silver_customers(spark, base)
     order = [(c, "asc_nulls_last") for c in customers.columns]
-    scalable = plan_text(gapless_key(customers, order, "k", single_task_rows=0))
-    assert "row_number" not in scalable.lower()
-    # a table proven small is numbered in one task
-    small = plan_text(gapless_key(customers, order, "k"))
-    assert "row_number" in small.lower()
+    assert "row_number" not in plan_text(gapless_key(customers, order, "k")).lower()
 
 
 def test_scans_prune_columns(spark):

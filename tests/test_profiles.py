@@ -3,7 +3,7 @@
 import os
 
 from quarry.plans import profiles
-from quarry.plans.silver import SILVER_CTES_SQL
+from quarry.plans.silver import silver_sales
 from quarry.schemas import BRONZE
 from tests.compare import duckdb_rows
 from tests.conftest import data_root
@@ -32,10 +32,10 @@ def test_distinct_customers_by_month(spark):
     base = os.path.join(data_root(), "odd")
     got = {r.order_month: r for r in profiles.approx_distinct_customers_by_month(spark, base).collect()}
     sql = (
-        f"WITH {SILVER_CTES_SQL} SELECT CAST(date_trunc('month', sls_order_dt) AS DATE), count(*), "
+        "SELECT CAST(date_trunc('month', sls_order_dt) AS DATE), count(*), "
         "count(DISTINCT sls_cust_id) FROM s_sales GROUP BY 1"
     )
-    exact = duckdb_rows(sql, base)[1]
+    exact = duckdb_rows(sql, base, {"s_sales": silver_sales(spark, base).toArrow()})[1]
     assert len(exact) == len(got)
     for month, lines, distinct in exact:
         assert got[month].lines == lines
@@ -45,16 +45,15 @@ def test_distinct_customers_by_month(spark):
 def test_order_value_quantiles(spark):
     base = os.path.join(data_root(), "odd")
     got = {r.order_year: r for r in profiles.approx_order_value_quantiles(spark, base).collect()}
-    sql = f"""
-    WITH {SILVER_CTES_SQL},
-    orders AS (SELECT sls_ord_num, coalesce(sum(sls_sales), 0) AS v, min(sls_order_dt) AS d
+    sql = """
+    WITH orders AS (SELECT sls_ord_num, coalesce(sum(sls_sales), 0) AS v, min(sls_order_dt) AS d
                FROM s_sales WHERE sls_ord_num IS NOT NULL GROUP BY 1),
     ranked AS (SELECT year(d) AS y, v, row_number() OVER (PARTITION BY year(d) ORDER BY v) AS r,
                       count(*) OVER (PARTITION BY year(d)) AS n FROM orders)
     SELECT y, max(n), min(v) FILTER (WHERE r >= ceil(0.5 * n)), min(v) FILTER (WHERE r >= ceil(0.9 * n))
     FROM ranked GROUP BY y
     """
-    exact = duckdb_rows(sql, base)[1]
+    exact = duckdb_rows(sql, base, {"s_sales": silver_sales(spark, base).toArrow()})[1]
     assert len(exact) == len(got)
     for year, n, p50, p90 in exact:
         r = got[year]

@@ -46,7 +46,7 @@ def test_close_validity_property(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_last(), F.col("v").asc_nulls_last())
     expected = df.withColumn("e", F.date_sub(F.lead("d").over(w), 1))
-    got = close_validity(df, ["k"], "d", "e", ["v"], chunk_rows=3, max_broadcast_rows=0, single_task_rows=0)
+    got = close_validity(df, ["k"], "d", "e", ["v"], chunk_rows=3)
     assert _bag(got) == _bag(expected)
 
 
@@ -55,9 +55,9 @@ def test_close_validity_property(spark, rows):
 def test_rank_and_keys_property(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     w = Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last())
-    assert _bag(rank_within_groups(df, ["k"], "v", "r", num_partitions=3, single_task_rows=0)) == _bag(df.withColumn("r", F.rank().over(w)))
+    assert _bag(rank_within_groups(df, ["k"], "v", "r", num_partitions=3)) == _bag(df.withColumn("r", F.rank().over(w)))
     order = [("k", "asc_nulls_last"), ("d", "asc_nulls_last"), ("v", "asc_nulls_last")]
-    keyed = gapless_key(df, order, "key", num_partitions=3, single_task_rows=0)
+    keyed = gapless_key(df, order, "key", num_partitions=3)
     assert sorted(r.key for r in keyed.collect()) == list(range(1, len(rows) + 1))
 
 

@@ -124,7 +124,8 @@ def mix_sources(
     # Blocks are full but for a source's last one, so slots are counted by the mean length.
     lengths = np.array([n for _, n in totals]) / np.maximum(blocks, 1)
     expected = np.array(wanted) / np.maximum(lengths, 1)
-    slots = _slots(spark, expected, blocks, seed)
+    # Spark can't foresee how many slots a range of shards becomes, so give it the real size.
+    slots = stored(_slots(spark, expected, blocks, seed), "slots")
     pieces = _pieces(sized, block_words)
     spans = slots.join(pieces, ["number", "block"]).select("shard", "slot", "id", "first_word", "n_words")
     return sized.drop("number"), spans

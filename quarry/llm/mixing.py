@@ -22,8 +22,8 @@ from quarry.llm.staging import steps, stored, utf8
 from quarry.llm.words import SPACED, words
 
 #: Words of a block, slots of an output shard, most uses of a block, documents of a group
-#: whose words are counted through in one task.
-BLOCK_WORDS, SHARD_SLOTS, MOST_USES, GROUP_ROWS = 128, 4096, 3, 20_000
+#: whose words are counted through in one task, shards that one task fills with slots.
+BLOCK_WORDS, SHARD_SLOTS, MOST_USES, GROUP_ROWS, TASK_SHARDS = 128, 4096, 3, 20_000, 512
 
 
 def targets(sizes: list[tuple[str | None, int]], cycle: tuple[int, ...] = (1, 2, 3)) -> list[float]:
@@ -164,13 +164,10 @@ def _slots(spark, expected: np.ndarray, blocks: np.ndarray, seed: int) -> DataFr
     counts = spark.range(shards).mapInArrow(draw, "shard long, number int, n long")
     earlier = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("shard").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(
-        "shard",
-        "number",
-        "n",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
-        F.coalesce(F.sum("n").over(within), F.lit(0)).alias("at"),
-    )
+    counts = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # Each of these few rows becomes thousands of slots, so their number sets that of the tasks.
+    counts = counts.repartition(-(-shards // TASK_SHARDS) or 1, "shard")
+    counts = counts.withColumn("at", F.coalesce(F.sum("n").over(within), F.lit(0)))
     return counts.where("n > 0").mapInArrow(fill, "shard long, slot long, number int, block long")
 
 

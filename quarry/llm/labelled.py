@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import utf8
+from quarry.llm.staging import bound_batches, utf8
 
 
 def held_out(id_col: str, folds: int):
@@ -50,6 +50,7 @@ def with_scores(
     if len(set(labels)) < 2:
         return docs.withColumn(name, F.lit(float(labels[0]) if labels else 0.5))
     model = train(texts, labels)
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def scores(column: pa.Array) -> pa.Array:

@@ -5,13 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_run_dir
 
 #: Rows, and bytes on average, that one step of a Python task handles at a time, so that its
 #: arrays stay small however large the Arrow batches are.
 STEP_ROWS, STEP_BYTES = 1000, 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Arrow batches end at ``STEP_BYTES``, unless the session sets a size of its own.
+
+    Spark's default is far larger. Each running task holds a batch of texts several times, in
+    the JVM's direct memory and in its Python worker, where no heap limit bounds it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, STEP_BYTES)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     DataFrame is lazy and may be read at any later time.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = f"{new_run_dir(spark, 'llm')}/{name}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

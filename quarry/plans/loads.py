@@ -19,7 +19,7 @@ from quarry.plans.silver import BUILDERS, build_silver
 from quarry.plans.store import LAYER_ROW, LayerWriteError, Warehouse
 from quarry.schemas import TABLE_ORDER
 from quarry.session import DEFAULT_AS_OF, RunSettings
-from quarry.sources.extracts import parse_lines, quarantine, typed_rows
+from quarry.sources.extracts import delivery_of, parse_lines, quarantine, table_of, typed_rows
 from quarry.sources.files import read_delivery
 from quarry.sources.tables import read_raw
 
@@ -162,10 +162,24 @@ def _extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/extract_lines.parquet")
 
 
-def delivery_report(parsed: DataFrame) -> DataFrame:
-    """Per file: data lines, bad lines and the rows an all-or-nothing delivery load keeps."""
-    per_file = parsed.groupBy("delivery", "file_name", "table_name").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.count_if(F.col("reason").isNotNull()).alias("bad_lines")
+def delivery_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per file: data lines, bad lines and the rows an all-or-nothing delivery load keeps.
+
+    ``parsed`` has the data lines of ``lines``; files with nothing but a header count too.
+    """
+    headers = lines.filter(F.col("line_no") == 1).select(
+        delivery_of(F.col("file_name")).alias("delivery"),
+        "file_name",
+        table_of(F.col("file_name")).alias("table_name"),
+        F.lit(0).alias("data"),
+        F.lit(0).alias("bad"),
+    )
+    data = parsed.select(
+        "delivery", "file_name", "table_name", F.lit(1).alias("data"), F.col("reason").isNotNull().cast("int").alias("bad")
+    )
+    per_file = data.unionByName(headers.filter(F.col("table_name").isNotNull()))
+    per_file = per_file.groupBy("delivery", "file_name", "table_name").agg(
+        F.sum("data").alias("data_lines"), F.sum("bad").alias("bad_lines")
     )
     per_delivery = per_file.groupBy(F.col("delivery").alias("_d")).agg(F.sum("bad_lines").alias("_delivery_bad"))
     joined = per_file.join(per_delivery, F.col("delivery") == F.col("_d"))
@@ -194,14 +208,15 @@ def bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     wh = Warehouse.shared(spark)
     wh.create_layers(["bronze"])
-    parsed = parse_lines(_extract_lines(spark, base_dir)).checkpoint(eager=True)
+    lines = _extract_lines(spark, base_dir)
+    parsed = parse_lines(lines).checkpoint(eager=True)
     chosen = last_complete_delivery(parsed)
     if chosen is not None:
         rows = parsed.filter(F.col("delivery") == chosen)
         tables = {t: typed_rows(rows, t, keep=[]) for t in TABLE_ORDER}
         _, audit = wh.write_layer("bronze", tables, check_widths=True)
         wh.record_audit(audit)
-    return delivery_report(parsed)
+    return delivery_report(lines, parsed)
 
 
 def extract_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ buckets a batch touches, not with the whole table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +52,12 @@ class BucketedTable:
     def read(self, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
         """The stored rows (of the given buckets only, when listed)."""
         full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        # Appending zero rows creates the table folder on first use.
-        self.spark.createDataFrame([], full).write.mode("append").partitionBy(BUCKET).parquet(self.path)
-        stored = self.spark.read.schema(full).parquet(self.path)
+        try:
+            stored = self.spark.read.schema(full).parquet(self.path)
+        except AnalysisException as error:  # nothing was merged yet
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = self.spark.createDataFrame([], full)
         return stored if buckets is None else stored.filter(F.col(BUCKET).isin(buckets))
 
     def replace_buckets(self, rows: DataFrame) -> None:

@@ -144,7 +144,7 @@ class Warehouse:
                 rows = int(obs.get["rows"])
             except Exception as exc:
                 return AuditRow(
-                    run_id, layer, name, None, time.perf_counter() - started, _error_code(exc), str(exc)[:2000]
+                    run_id, layer, name, None, time.perf_counter() - started, _error_code(exc), str(exc)
                 )
             return AuditRow(run_id, layer, name, rows, time.perf_counter() - started)
 
@@ -206,10 +206,13 @@ class Warehouse:
     # -- reading ------------------------------------------------------------
 
     def _commit_log(self, layer: str) -> DataFrame:
-        path = f"{self.root}/{layer}/_commits"
-        # Appending zero rows creates the log folder without adding a commit.
-        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(path)
-        return self.spark.read.schema(COMMIT_SCHEMA).json(path)
+        """The layer's commits. Reading never writes, so it can't disturb a commit in progress."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/{layer}/_commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def current_run(self, layer: str) -> str | None:
         """The newest committed run of ``layer`` (one small read of the commit log)."""

@@ -9,6 +9,7 @@ from quarry.plans import loads
 from quarry.plans.store import LAYER_ROW, LayerWriteError, Warehouse
 from quarry.schemas import TABLE_ORDER
 from quarry.session import RunSettings
+from quarry.sources.extracts import parse_lines
 from quarry.sources.tables import read_raw
 from tests.conftest import data_root
 
@@ -74,3 +75,32 @@ def test_gold_tables_are_readable_by_name_and_consistent(spark, tmp_path):
     dangling_products = fact.filter(F.col("product_key").isNotNull()).join(products, "product_key", "left_anti")
     assert dangling_customers.count() == 0 and dangling_products.count() == 0
     assert customers.agg(F.max("customer_key")).head()[0] == customers.count()
+
+
+def test_reading_leaves_a_commit_in_progress_alone(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert wh.current_run("bronze") is None and not os.path.exists(wh.root)
+    unfinished = tmp_path / "wh/bronze/_commits/_temporary/0/part"
+    unfinished.mkdir(parents=True)
+    assert wh.current_run("bronze") is None
+    assert unfinished.exists()
+
+
+def test_report_has_files_with_only_a_header(spark):
+    lines = spark.createDataFrame(
+        [
+            ("d1/source_erp/loc_a101.csv", 1, "CID,CNTRY"),
+            ("d1/source_erp/cust_az12.csv", 1, "CID,BDATE,GEN"),
+            ("d1/source_erp/cust_az12.csv", 2, "AW1,1990-01-01,Male"),
+            ("d2/source_erp/loc_a101.csv", 1, "CID,CNTRY"),
+            ("d2/source_erp/loc_a101.csv", 2, "AW-1,DE,surplus"),
+            ("d2/source_erp/loc_a101.csv", 3, "AW-2,US"),
+        ],
+        "file_name string, line_no int, line string",
+    )
+    report = {tuple(r) for r in loads.delivery_report(lines, parse_lines(lines)).collect()}
+    assert report == {
+        ("d1/source_erp/loc_a101.csv", "erp_loc_a101", 0, 0, 0),
+        ("d1/source_erp/cust_az12.csv", "erp_cust_az12", 1, 0, 1),
+        ("d2/source_erp/loc_a101.csv", "erp_loc_a101", 2, 1, 0),
+    }

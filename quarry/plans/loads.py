@@ -256,24 +256,3 @@ __all__ = [
     "silver_load",
     "warehouse_refresh",
 ]
-
-
-
-
-def _counts_sql(pairs: list[tuple[str, str, str]]) -> str:
-    """``layer, table_name, row_count`` rows from (layer, table name, relation) triples."""
-    return "\nUNION ALL ".join(
-        f"SELECT '{layer}' AS layer, '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {rel}"
-        for layer, name, rel in pairs
-    )
-
-
-_SILVER_RELATIONS = {
-    "crm_cust_info": "s_customers",
-    "crm_prd_info": "s_products",
-    "crm_sales_details": "s_sales",
-    "erp_cust_az12": "s_demographics",
-    "erp_loc_a101": "s_locations",
-    "erp_px_cat_g1v2": "s_categories",
-}
-_GOLD_RELATIONS = {"dim_customers": "g_dim_customers", "dim_products": "g_dim_products", "fact_sales": "g_fact_sales"}

@@ -196,10 +196,3 @@ def silver_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return _silver(spark, base_dir, "erp_px_cat_g1v2")
-
-
-def _int_date_sql(col: str) -> str:
-    return (
-        f"CASE WHEN length(CAST({col} AS VARCHAR)) = 8 "
-        f"THEN CAST(strptime(CAST({col} AS VARCHAR), '%Y%m%d') AS DATE) END"
-    )

@@ -1,12 +1,14 @@
-"""Approximate profiles: distinct counts and quantiles from mergeable sketches.
+"""Approximate profiles: distinct counts from mergeable sketches, quantiles from value buckets.
 
-Sketches keep memory per group fixed however large the data grows, and
+Both keep memory per group fixed however large the data grows, and
 merge across partitions, so every aggregate here runs map-side first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -16,8 +18,8 @@ from quarry.plans.layers import Layers
 from quarry.schemas import TABLE_ORDER
 from quarry.sources.tables import read_table
 
-#: Accuracy of the percentile sketches: rank error at most 1/accuracy of the group.
-QUANTILE_ACCURACY = 100_000
+#: Order values of one bucket differ by less than this factor, so by less than 1%.
+BUCKET_FACTOR = 1.009
 
 
 def raw_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -41,7 +43,9 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """Per order year: order count and estimated median and 90th percentile of order value.
 
     An order's value is the sum of its line amounts (0 when all are NULL);
-    its year is that of its earliest order date.
+    its year is that of its earliest order date. Orders are counted in logarithmic value
+    buckets, a few thousand per year at most, so an estimate is within 1% of the exact value
+    however sparse the values are.
     """
     orders = (
         sales.filter(F.col("sls_ord_num").isNotNull())
@@ -51,18 +55,24 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
             F.min("sls_order_dt").alias("first_date"),
         )
     )
-    q = F.percentile_approx("value", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (
-        orders.groupBy(F.year("first_date").cast("int").alias("order_year"))
-        .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
-        .select(
-            "order_year",
-            "orders",
-            F.col("q")[0].cast("double").alias("p50"),
-            F.col("q")[1].cast("double").alias("p90"),
-        )
+    size = F.floor(F.log(F.abs("value")) / math.log(BUCKET_FACTOR)) + 1
+    buckets = orders.groupBy(
+        F.year("first_date").cast("int").alias("order_year"),
+        F.when(F.col("value") == 0, 0).otherwise(F.signum("value") * size).cast("int").alias("bucket"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("value").cast("double").alias("least"))
+    year = Window.partitionBy("order_year")
+    counted = buckets.select(
+        "order_year",
+        "least",
+        F.sum("n").over(year.orderBy("bucket")).alias("reached"),
+        F.sum("n").over(year).alias("orders"),
     )
 
+    def quantile(percent: int):
+        return F.min(F.when(F.col("reached") * 100 >= F.col("orders") * percent, F.col("least")))
+
+    return counted.groupBy("order_year", "orders").agg(quantile(50).alias("p50"), quantile(90).alias("p90"))
+
 
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_profile({name: read_table(spark, base_dir, name) for name in TABLE_ORDER})

@@ -1,7 +1,10 @@
 """Sketch-based profiles against exact DuckDB figures, within their error bounds."""
 
+import datetime as dt
 import os
 
+import pytest
+
 from quarry.plans import profiles
 from quarry.plans.silver import silver_sales
 from quarry.schemas import BRONZE
@@ -59,3 +62,14 @@ def test_order_value_quantiles(spark):
         r = got[year]
         assert r.orders == n
         assert _within(r.p50, p50, 0.01) and _within(r.p90, p90, 0.01), (year, r, p50, p90)
+
+
+def test_quantiles_of_sparse_values(spark):
+    values = [-500, 0, 3, 1000, 5_000_000, 5_000_000, 7, 900_000, 40, 2]
+    sales = spark.createDataFrame(
+        [(f"SO{k}", v, dt.date(2024, 1, 1)) for k, v in enumerate(values)], "sls_ord_num string, sls_sales int, sls_order_dt date"
+    )
+    (row,) = profiles.order_value_quantiles(sales).collect()
+    exact = sorted(values)
+    assert (row.order_year, row.orders) == (2024, 10)
+    assert row.p50 == pytest.approx(exact[4], rel=0.01) and row.p90 == pytest.approx(exact[8], rel=0.01)

@@ -9,6 +9,7 @@ must always come from the same run.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,13 @@ from quarry.operators.history import current_versions
 from quarry.operators.joins import left_lookup
 from quarry.operators.keys import gapless_key
 from quarry.plans.silver import build_silver
+from quarry.plans.store import AuditRow, Warehouse
 from quarry.schemas import GOLD, conform
 from quarry.session import RunSettings
 from quarry.sources.tables import read_raw
 
+GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
+
 
 def _asc_nulls_last(cols):
     return [(c, "asc_nulls_last") for c in cols]
@@ -119,21 +123,26 @@ def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"dim_customers": dim_customers, "dim_products": dim_products, "fact_sales": fact}
 
 
-def gold_from_raw(spark: SparkSession, base_dir: str, run: RunSettings | None = None) -> dict[str, DataFrame]:
-    """Silver and gold tables built from the raw tables in ``base_dir``."""
-    silver = build_silver(read_raw(spark, base_dir), run or RunSettings())
-    return {**{f"silver.{k}": v for k, v in silver.items()}, **build_gold(silver)}
+def publish_gold(wh: Warehouse, silver: Mapping[str, DataFrame]) -> tuple[str, list[AuditRow]]:
+    """Build the star schema from one silver run and publish all three tables together."""
+    gold = build_gold(silver)
+    return wh.write_layer("gold", {name: gold[name] for name in GOLD_TABLES})
 
 
 def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer dimension. It isn't published alone, since its keys must match a fact's."""
     silver = build_silver(read_raw(spark, base_dir), RunSettings())
     return build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
 
 
 def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension. It isn't published alone, since its keys must match a fact's."""
     silver = build_silver(read_raw(spark, base_dir), RunSettings())
     return build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
 
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gold_from_raw(spark, base_dir)["fact_sales"]
+    """Publish the star schema and return its sales fact as stored."""
+    wh = Warehouse.shared(spark)
+    run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
+    return wh.read("gold", "fact_sales", run_id)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.checks import build_quality_summary, twenty_checks
-from quarry.plans.gold import build_gold
+from quarry.plans.gold import GOLD_TABLES, build_gold, publish_gold
 from quarry.plans.silver import BUILDERS, build_silver
 from quarry.plans.store import LAYER_ROW, LayerWriteError, Warehouse
 from quarry.schemas import TABLE_ORDER
@@ -23,8 +23,6 @@ from quarry.sources.extracts import delivery_of, parse_lines, quarantine, table_
 from quarry.sources.files import read_delivery
 from quarry.sources.tables import read_raw
 
-GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
-
 
 def reproducible_run() -> RunSettings:
     """Load time captured now, once; run date fixed for reproducible results."""
@@ -51,12 +49,6 @@ def load_silver(wh: Warehouse, bronze: dict[str, DataFrame], run: RunSettings) -
     return wh.write_layer("silver", builds, check_widths=True)
 
 
-def publish_gold(wh: Warehouse, silver: dict[str, DataFrame]) -> tuple[str, list]:
-    """Build the star schema from one silver run and publish all three tables together."""
-    gold = build_gold(silver)
-    return wh.write_layer("gold", {name: gold[name] for name in GOLD_TABLES})
-
-
 def run_quality(wh: Warehouse, silver: dict[str, DataFrame], gold: dict[str, DataFrame], run: RunSettings):
     """Run the twenty checks on stored layers and store the summary."""
     layers = types.SimpleNamespace(silver=silver, gold=gold, run=run)

@@ -1,19 +1,21 @@
 """Incremental merges of new source batches into stored silver tables.
 
 Both merges give, after any number of batches in any split and order, the
-same table a full silver build of all rows gives; re-merging a batch
-changes nothing.
-
-The stored tables are Parquet tables partitioned by a hash bucket of the
-merge key. A batch touches the buckets of its keys only: those buckets are
-read (partition pruning), merged with the batch, checkpointed, and written
-back with Spark's dynamic partition overwrite, which replaces exactly the
-partitions present in the output. Work per batch therefore grows with the
-buckets a batch touches, not with the whole table.
+same table a full silver build of all rows gives.
+
+The stored tables are divided by a hash bucket of the merge key. A batch
+touches the buckets of its keys only: those are read, merged with the batch
+and written as a new version, so work per batch grows with the buckets it
+touches, not with the whole table. One row in the table's merge log then
+makes the new version current and records the batch id. A merge that stops
+before that leaves the table as it was; a batch id that the log has is not
+merged again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,6 @@ from pyspark.sql import types as T
 from quarry.operators.history import first_per_key
 from quarry.operators.ordering import ranking_key
 from quarry.plans.silver import PRODUCT_RAW_COLUMNS, clean_products, customer_columns, customer_order
-from quarry.session import shared_dir
 
 DEFAULT_BUCKETS = 64
 BUCKET = "_bucket"
@@ -38,10 +39,14 @@ CUSTOMER_COLUMNS = [
 ]
 PRODUCT_COLUMNS = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"]
 
+MERGE_LOG = "version long, folder string, batch_id string, buckets array<int>"
 
 
 class BucketedTable:
-    """A Parquet table at ``path`` partitioned by a hash bucket of one key column."""
+    """A Parquet table below ``path``, divided by a hash bucket of one key column.
+
+    One merge may run at a time; readers see the table as of the last finished merge.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Column, buckets: int = DEFAULT_BUCKETS):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
@@ -49,27 +54,36 @@ class BucketedTable:
     def bucket_of(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def read(self, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
-        """The stored rows (of the given buckets only, when listed)."""
-        full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    def _log(self) -> DataFrame:
         try:
-            stored = self.spark.read.schema(full).parquet(self.path)
+            return self.spark.read.schema(MERGE_LOG).json(f"{self.path}/_merges")
         except AnalysisException as error:  # nothing was merged yet
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            stored = self.spark.createDataFrame([], full)
-        return stored if buckets is None else stored.filter(F.col(BUCKET).isin(buckets))
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Overwrite exactly the buckets present in ``rows`` (which carry ``_bucket``)."""
-        shared_dir(self.spark)
-        fixed = rows.checkpoint(eager=True)  # the write must not read the folder it replaces
-        (
-            fixed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+            return self.spark.createDataFrame([], MERGE_LOG)
+
+    def has_merged(self, batch_id: str | None) -> bool:
+        return batch_id is not None and not self._log().filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def folders(self) -> dict[int, str]:
+        """The folder with the current rows of each bucket that has any."""
+        written = self._log().select("version", "folder", F.explode("buckets").alias("bucket"))
+        newest = written.groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
+        return {r.bucket: f"{self.path}/versions/{r.folder}/{BUCKET}={r.bucket}" for r in newest.collect()}
+
+    def read(self, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The stored rows (of the given buckets only, when listed)."""
+        paths = [path for bucket, path in self.folders().items() if buckets is None or bucket in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int], batch_id: str | None = None) -> None:
+        """Make ``rows`` the whole content of ``buckets``, each of which must get some."""
+        version = (self._log().agg(F.max("version")).head()[0] or 0) + 1
+        folder = f"{version}-{uuid.uuid4().hex[:8]}"
+        divided = rows.withColumn(BUCKET, self.bucket_of(self.key))
+        divided.write.partitionBy(BUCKET).parquet(f"{self.path}/versions/{folder}")
+        entry = self.spark.createDataFrame([(version, folder, batch_id, buckets)], MERGE_LOG)
+        entry.coalesce(1).write.json(f"{self.path}/_merges/merge={version}")
 
     def touched(self, batch: DataFrame, key: Column) -> list[int]:
         """Buckets of a batch's keys (at most ``buckets`` values)."""
@@ -108,16 +122,19 @@ def customer_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKET
     return BucketedTable(spark, path, F.col("cst_id"), buckets)
 
 
-def upsert_customers(table: BucketedTable, batch: DataFrame) -> None:
-    """Merge a raw batch into the stored customer table, rewriting only touched buckets."""
+def upsert_customers(table: BucketedTable, batch: DataFrame, batch_id: str | None = None) -> None:
+    """Merge a raw batch into the stored customer table, rewriting only touched buckets.
+
+    Merging a batch again changes nothing; with a ``batch_id`` it is skipped.
+    """
+    if table.has_merged(batch_id):
+        return
     batch = batch.filter(F.col("cst_id").isNotNull())
     buckets = table.touched(batch, F.col("cst_id"))
     if not buckets:
         return
     ranked = rank_customers(batch)
-    stored = table.read(ranked.schema, buckets).drop(BUCKET)
-    merged = merge_ranked(stored, ranked)
-    table.replace_buckets(merged.withColumn(BUCKET, table.bucket_of(F.col("cst_id"))))
+    table.replace_buckets(merge_ranked(table.read(ranked.schema, buckets), ranked), buckets, batch_id)
 
 
 def merged_customers(table: BucketedTable) -> DataFrame:
@@ -169,19 +186,21 @@ def _product_schema(spark: SparkSession) -> T.StructType:
     return clean_products(spark.createDataFrame([], _RAW_PRODUCTS), keep_raw=True).schema
 
 
-def merge_product_versions(table: BucketedTable, batch: DataFrame) -> None:
+def merge_product_versions(table: BucketedTable, batch: DataFrame, batch_id: str | None = None) -> None:
     """Insert a raw batch and close versions again, rewriting only touched buckets.
 
     Buckets follow the raw key, so every version of a key lives in one
     bucket; all of a touched bucket's stored versions are re-ordered with
-    the batch, which changes only the groups the batch touches.
+    the batch, which changes only the groups the batch touches. Repeated rows
+    are kept, so only its ``batch_id`` tells a batch that is merged again.
     """
+    if table.has_merged(batch_id):
+        return
     buckets = table.touched(batch, F.col("prd_key"))
     if not buckets:
         return
-    stored = table.read(_product_schema(table.spark), buckets).drop(BUCKET)
-    merged = merge_products(stored, batch)
-    table.replace_buckets(merged.withColumn(BUCKET, table.bucket_of(F.col("_raw_key"))))
+    stored = table.read(_product_schema(table.spark), buckets)
+    table.replace_buckets(merge_products(stored, batch), buckets, batch_id)
 
 
 def merged_products(table: BucketedTable) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import cleanse as C
 from quarry.operators.history import close_validity, latest_per_key
+from quarry.plans.store import Warehouse
 from quarry.schemas import LOAD_TIME_COLUMN, SILVER, conform
 from quarry.session import RunSettings
 from quarry.sources.tables import LazyTables, read_table
@@ -171,7 +172,11 @@ def build_silver(raw: Mapping[str, DataFrame], run: RunSettings) -> Mapping[str,
 
 
 def _silver(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return BUILDERS[name](read_table(spark, base_dir, name), RunSettings())
+    """Refresh one silver table from its raw table and return it as stored."""
+    wh = Warehouse.shared(spark)
+    table = BUILDERS[name](read_table(spark, base_dir, name), RunSettings())
+    run_id, _ = wh.write_layer("silver", {name: table}, check_widths=True)
+    return wh.read("silver", name, run_id)
 
 
 def silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Stored layers: all-or-nothing publication of a set of tables.
 
-Each layer lives under ``{root}/{layer}``. A refresh writes every table of
-the layer into a new run folder ``runs/{run_id}/{table}``; only when all of
-them are written does it append one row to the layer's commit log
-(``_commits``). Readers resolve the newest committed run once and read all
-tables from it, so they never see a partly written layer or a mix of two
-runs. A failed or stopped refresh leaves no commit row, so the previous run
-stays current, and a rerun simply writes a new run folder. Everything is
-plain Parquet and JSON written by Spark, so it works on any file system
-the cluster shares, and executors lost during a write are retried by Spark.
-
-Each committed layer is also registered in the session catalog as
-``{layer}.{table}`` pointing at the committed run folder.
+A table of a layer lives under ``{root}/{layer}/{table}``, one folder
+``run_id=...`` per run that wrote it. A refresh writes all its tables first;
+only when they are complete does it add one row to the layer's commit log
+(``_commits``), which makes them current together. Tables that a refresh
+doesn't write keep their current run. A failed or stopped refresh leaves no
+commit row, so the previous runs stay current, and a rerun writes a new run.
+Each commit has a folder of its own, so commits can't disturb one another,
+and readers never write. Everything is plain Parquet and JSON written by
+Spark, so it works on any file system the cluster shares.
+
+Published tables are also readable by name: ``{layer}.{table}`` is a view that
+looks up the current run in the commit log whenever it is read. The one
+commit row therefore switches all names of a refresh at once.
 """
 
 from __future__ import annotations
@@ -80,6 +81,11 @@ def _error_code(exc: BaseException) -> str:
     return type(exc).__name__
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All Parquet files below ``path``; streams keep a folder per micro-batch there."""
+    return spark.read.option("recursiveFileLookup", True).parquet(path)
+
+
 class Warehouse:
     """The stored bronze, silver and gold layers under one root folder."""
 
@@ -94,9 +100,8 @@ class Warehouse:
 
     # -- layout -----------------------------------------------------------
 
-    def run_path(self, layer: str, run_id: str, table: str | None = None) -> str:
-        base = f"{self.root}/{layer}/runs/{run_id}"
-        return f"{base}/{table}" if table else base
+    def run_path(self, layer: str, run_id: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}/run_id={run_id}"
 
     def create_layers(self, layers=LAYERS) -> None:
         """Create one catalog namespace per layer if it does not exist yet."""
@@ -118,8 +123,9 @@ class Warehouse:
         run_id: str | None = None,
         check_widths: bool = False,
         parallelism: int = 4,
+        publish: bool = True,
     ) -> tuple[str, list[AuditRow]]:
-        """Write every table, then publish the layer with one commit row.
+        """Write every table, then publish them with one commit row (unless ``publish`` is off).
 
         Tables are written as concurrent Spark jobs (up to ``parallelism`` at
         a time), so small tables do not leave the cluster idle; a value may
@@ -159,29 +165,41 @@ class Warehouse:
                          failed[0].error_code, f"{failed[0].table_name} failed")
             )
             raise LayerWriteError(layer, failed[0].table_name, RuntimeError(failed[0].error_message), audit)
-        self._commit(layer, run_id, names)
+        if publish:
+            self.publish(layer, run_id, names)
         total = sum(row.rows_written or 0 for row in audit)
         audit.append(AuditRow(run_id, layer, LAYER_ROW, total, time.perf_counter() - layer_started))
         return run_id, audit
 
-    def _commit(self, layer: str, run_id: str, tables: list[str]) -> None:
-        row = self.spark.createDataFrame([(run_id, _dt.datetime.now().isoformat(), ",".join(tables))], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").json(f"{self.root}/{layer}/_commits")
-        self.register(layer, run_id, tables)
+    def publish(self, layer: str, run_id: str, tables: list[str]) -> None:
+        """Make a run's ``tables`` current, all at once, and readable by name."""
+        self.commit(layer, run_id, tables)
+        self.register(layer, tables)
+
+    def commit(self, layer: str, run_id: str, tables: list[str]) -> None:
+        """Add the row to the layer's commit log that makes a run's ``tables`` current."""
+        now = _dt.datetime.now(_dt.UTC).isoformat(timespec="microseconds")
+        row = self.spark.createDataFrame([(run_id, now, ",".join(tables))], COMMIT_SCHEMA)
+        row.coalesce(1).write.json(f"{self.root}/{layer}/_commits/commit=c-{new_run_id()}")
+
+    def register(self, layer: str, tables: list[str]) -> None:
+        """Have ``{layer}.{table}`` show the current run of each table, now and after later commits.
 
-    def register(self, layer: str, run_id: str, tables: list[str]) -> None:
-        """Point the catalog tables ``{layer}.{table}`` at a committed run."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}/_catalog'")
+        All views share one lookup for all tables of the layer, which Spark runs once per
+        query, so a join of several tables reads them as of one commit.
+        """
+        self.create_layers([layer])
+        runs = f"""
+            SELECT map_from_entries(collect_list(struct(name, run))) FROM (
+                SELECT name, max_by(run_id, committed_at) AS run
+                FROM json.`{self.root}/{layer}/_commits` LATERAL VIEW explode(split(tables, ',')) AS name
+                GROUP BY name)"""
         for name in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-            try:
-                self.spark.catalog.createTable(
-                    f"{layer}.{name}", path=self.run_path(layer, run_id, name), source="parquet"
-                )
-            except AnalysisException:
-                # Another run registered the name in between; readers that need
-                # a consistent layer resolve it through the commit log.
-                pass
+            query = f"""
+                SELECT * EXCEPT (run_id) FROM parquet.`{self.root}/{layer}/{name}`
+                WHERE run_id = element_at(({runs}), '{name}')"""
+            known = self.spark.catalog.tableExists(f"{layer}.{name}")
+            self.spark.sql(f"{'ALTER VIEW' if known else 'CREATE VIEW IF NOT EXISTS'} {layer}.{name} AS {query}")
 
     def record_audit(self, rows: list[AuditRow]) -> DataFrame:
         """Append audit rows to the audit table and return them as a DataFrame."""
@@ -220,16 +238,21 @@ class Warehouse:
         newest = commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).select("run_id").head(1)
         return newest[0]["run_id"] if newest else None
 
+    def current_runs(self, layer: str) -> dict[str, str]:
+        """The current run of each table of ``layer``, as of one moment."""
+        tables = self._commit_log(layer).select(F.explode(F.split("tables", ",")).alias("name"), "run_id", "committed_at")
+        return dict(map(tuple, tables.groupBy("name").agg(F.max_by("run_id", "committed_at")).collect()))
+
     def read(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
-        run_id = run_id or self.current_run(layer)
-        if run_id is None:
-            raise FileNotFoundError(f"layer {layer} has no committed run under {self.root}")
-        return self.spark.read.parquet(self.run_path(layer, run_id, table))
+        return self.read_layer(layer, [table], run_id)[table]
 
     def read_layer(self, layer: str, tables, run_id: str | None = None) -> dict[str, DataFrame]:
-        """All ``tables`` of one committed run (the newest unless ``run_id`` is given)."""
-        run_id = run_id or self.current_run(layer)
-        return {t: self.read(layer, t, run_id) for t in tables}
+        """``tables`` of one run, or of their current runs as of one moment."""
+        runs = dict.fromkeys(tables, run_id) if run_id else self.current_runs(layer)
+        missing = [t for t in tables if t not in runs]
+        if missing:
+            raise FileNotFoundError(f"{layer} has no published {', '.join(missing)} under {self.root}")
+        return {t: read_folder(self.spark, self.run_path(layer, runs[t], t)) for t in tables}
 
     def row_counts(self, layer: str, tables, run_id: str) -> DataFrame:
         """``layer, table_name, row_count`` of each table of a run, counted from the stored files."""

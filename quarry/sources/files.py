@@ -37,6 +37,14 @@ def _typed(name: str, dtype: T.DataType):
     return typed, F.when(bad, F.lit(f"{name}: not a yyyy-MM-dd date"))
 
 
+def _no_blank_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """No rows, but a failure if a file has a blank line, which the CSV reader passes over."""
+    blank = F.trim(F.regexp_replace("value", "\r$", "")) == ""
+    failure = F.raise_error(F.concat(F.lit("bad row in "), F.input_file_name(), F.lit(": blank line")))
+    lines = spark.read.text(path).filter(F.when(blank, failure.cast("boolean")).otherwise(F.lit(False)))
+    return lines.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_extract(spark: SparkSession, path: str, table: str, strict: bool = True) -> DataFrame:
     """Typed rows of the CSV file(s) at ``path`` that feed raw table ``table``.
 
@@ -63,7 +71,7 @@ def read_extract(spark: SparkSession, path: str, table: str, strict: bool = True
     if strict:
         failure = F.raise_error(F.concat(F.lit("bad row in "), F.input_file_name(), F.lit(": "), F.col("_reason")))
         guard = F.when(F.col("_reason").isNotNull(), failure.cast("boolean")).otherwise(F.lit(True))
-        return checked.filter(guard).drop("_reason")
+        return checked.filter(guard).drop("_reason").unionByName(_no_blank_lines(spark, path, schema))
     return checked.filter(F.col("_reason").isNull()).drop("_reason")
 
 

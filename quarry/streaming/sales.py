@@ -6,13 +6,9 @@ resumes where the last committed micro-batch ended: no line is lost or
 doubled. No watermark is used: a line that arrives long after its order
 date still counts.
 
-- :func:`stream_sales_to_silver` appends cleaned lines with Spark's file
-  sink, which commits each micro-batch exactly once.
-- :func:`stream_fact_enrichment` and :func:`stream_daily_totals` use
-  ``foreachBatch`` and write each micro-batch to a folder named after its
-  batch id with overwrite, so a replayed batch replaces its own output.
-  Daily totals are folded forward batch by batch (see
-  :func:`stream_daily_totals`).
+Each micro-batch is written to a folder named after its batch id with
+overwrite, so a replayed batch replaces its own output. Daily totals are
+folded forward batch by batch (see :func:`stream_daily_totals`).
 """
 
 from __future__ import annotations
@@ -22,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.gold import build_fact_sales
-from quarry.plans.silver import clean_sales_columns
+from quarry.plans.silver import build_sales, clean_sales_columns
+from quarry.plans.store import read_folder
 from quarry.schemas import BRONZE
+from quarry.session import RunSettings
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,19 +38,28 @@ def _run(writer, available_now: bool = True):
     return query
 
 
+def append_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
+    """Add a micro-batch to the table in ``target_dir``; a replayed one replaces itself."""
+    batch.write.mode("overwrite").parquet(f"{target_dir}/batch-{batch_id}")
+
+
 def stream_sales_to_silver(
-    spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str
+    spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, run: RunSettings | None = None
 ) -> DataFrame:
     """Clean each arriving line (dates, amount and price) and append it to ``target_dir``.
 
     Runs until all files present have been processed and returns the target
-    table. An 8-character date integer that is no calendar date stops the
-    stream with an error.
+    table, stamped with the load time of the ``run`` that added each line. An
+    8-character date integer that is no calendar date stops the stream with an error.
     """
-    cleaned = clean_sales_columns(read_sales_stream(spark, source_dir))
-    writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
-    _run(writer.option("path", target_dir))
-    return spark.read.parquet(target_dir)
+    run = run or RunSettings.now()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(build_sales(batch, run), batch_id, target_dir)
+
+    stream = read_sales_stream(spark, source_dir)
+    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
+    return read_folder(spark, target_dir)
 
 
 def stream_fact_enrichment(
@@ -70,12 +77,11 @@ def stream_fact_enrichment(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fact = build_fact_sales(clean_sales_columns(batch), dim_products, dim_customers)
-        fact.write.mode("overwrite").parquet(f"{target_dir}/batch_id={batch_id}")
+        append_batch(build_fact_sales(clean_sales_columns(batch), dim_products, dim_customers), batch_id, target_dir)
 
     stream = read_sales_stream(spark, source_dir)
     _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
-    return spark.read.parquet(target_dir).drop("batch_id")
+    return read_folder(spark, target_dir)
 
 
 TOTALS_SCHEMA = "order_date date, lines bigint, revenue bigint, orders bigint"

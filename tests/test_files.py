@@ -78,3 +78,11 @@ def test_star_join_keeps_unmatched_facts(spark):
     joined = star_join(fact, [(products, "product_key"), (customers, "customer_key")])
     got = sorted((r.id, r.product_name, r.first_name) for r in joined.collect())
     assert got == [(1, "tent", "Ann"), (2, None, "Bo"), (3, None, None)]
+
+
+def test_blank_line_fails_a_strict_read_only(spark, tmp_path):
+    path = tmp_path / "loc_a101.csv"
+    path.write_text("CID,CNTRY\nAW-1,DE\n\nAW-2,US\n", encoding="utf-8")
+    assert read_extract(spark, str(path), "erp_loc_a101", strict=False).count() == 2
+    with pytest.raises(Exception, match="blank line"):
+        read_extract(spark, str(path), "erp_loc_a101").collect()

@@ -58,17 +58,27 @@ def test_later_version_closes_earlier_one(spark, tmp_path):
 
 
 def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    import os as _os
-
-    base = os.path.join(data_root(), "odd")
-    raw = read_table(spark, base, "crm_cust_info")
+    raw = read_table(spark, os.path.join(data_root(), "odd"), "crm_cust_info")
     table = merges.customer_table(spark, str(tmp_path / "customers"), buckets=8)
     merges.upsert_customers(table, raw)
     one_id = raw.filter(F.col("cst_id").isNotNull()).limit(1)
-    touched = set(table.touched(one_id, F.col("cst_id")))
-    folders = lambda: {d: _os.stat(tmp_path / "customers" / d).st_mtime_ns for d in _os.listdir(tmp_path / "customers") if d.startswith("_bucket=")}
-    before = folders()
+    before = table.folders()
     merges.upsert_customers(table, one_id)
-    after = folders()
-    changed = {d for d in before if before[d] != after.get(d)}
-    assert changed == {f"_bucket={b}" for b in touched}
+    after = table.folders()
+    assert {b for b in after if before.get(b) != after[b]} == set(table.touched(one_id, F.col("cst_id")))
+
+
+def test_stopped_merge_can_be_run_again(spark, tmp_path):
+    raw = read_table(spark, os.path.join(data_root(), "odd"), "crm_prd_info")
+    table = merges.product_table(spark, str(tmp_path / "products"), buckets=4)
+    first, second = _batches(raw, 2, 1)
+    merges.merge_product_versions(table, first, "first")
+    before = _bag(merges.merged_products(table))
+    failing = second.withColumn("prd_nm", F.when(F.col("prd_nm") > "", F.raise_error(F.lit("made-up failure"))))
+    with pytest.raises(Exception, match="made-up failure"):
+        merges.merge_product_versions(table, failing, "second")
+    assert _bag(merges.merged_products(table)) == before
+    for _ in range(2):
+        merges.merge_product_versions(table, second, "second")
+    expected = silver.build_products(raw, RunSettings()).drop("dwh_creation_date")
+    assert _bag(merges.merged_products(table)) == _bag(expected)

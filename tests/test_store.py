@@ -104,3 +104,15 @@ def test_report_has_files_with_only_a_header(spark):
         ("d1/source_erp/cust_az12.csv", "erp_cust_az12", 1, 0, 1),
         ("d2/source_erp/loc_a101.csv", "erp_loc_a101", 2, 1, 0),
     }
+
+
+def test_names_switch_together_and_other_tables_stay(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    numbers = lambda n: spark.range(n).select(F.lit(n).alias("n"))
+    wh.write_layer("pairs", {"a": numbers(2), "b": numbers(2), "c": numbers(9)})
+    both = "SELECT (SELECT max(n) FROM pairs.a), (SELECT max(n) FROM pairs.b), (SELECT count(*) FROM pairs.c)"
+    run_id, _ = wh.write_layer("pairs", {"a": numbers(3), "b": numbers(3)}, publish=False)
+    assert tuple(spark.sql(both).head()) == (2, 2, 9)  # written, but not published yet
+    wh.commit("pairs", run_id, ["a", "b"])
+    assert tuple(spark.sql(both).head()) == (3, 3, 9)  # one row switches both names
+    assert wh.read("pairs", "c").count() == 9

@@ -86,3 +86,20 @@ def test_streams_read_a_table_of_any_number_of_files(raw, spark, tmp_path, files
     totals = {r.order_date: (r["lines"], r.revenue, r.orders) for r in jobs.sales_stream_daily_totals(spark, str(tmp_path)).collect()}
     assert totals == {D(2021, 1, 5): (1, 24, 1), None: (1, 15, 1), D(2021, 1, 6): (1, 7, 1)}
     assert jobs.fact_sales_stream_enrich(spark, str(tmp_path)).where("product_key is null").count() == 1
+
+
+def test_stream_goes_on_where_it_stopped(raw, spark, tmp_path):
+    for name in raw:
+        raw[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    lines = lambda: [jobs.sales_stream_to_silver(spark, str(tmp_path)).count(), jobs.fact_sales_stream_enrich(spark, str(tmp_path)).count()]
+    assert lines() == lines() == [3, 3]
+    raw["crm_sales_details"].limit(1).write.mode("append").parquet(f"{tmp_path}/crm_sales_details.parquet")
+    assert lines() == [4, 4]
+    assert spark.table("silver.crm_sales_details").count() == spark.table("gold.fact_sales").count() == 4
+
+
+def test_refreshed_silver_table_is_readable_by_name(raw, spark, tmp_path):
+    raw["erp_loc_a101"].write.parquet(f"{tmp_path}/erp_loc_a101.parquet")
+    stored = silver.silver_locations(spark, str(tmp_path))
+    assert sorted(stored.collect()) == sorted(spark.table("silver.erp_loc_a101").collect())
+    assert stored.count() == 3

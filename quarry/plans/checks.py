@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.cleanse import repair_amount
 from quarry.operators.history import current_versions
 from quarry.operators.joins import left_lookup, missing_reference, not_in
 from quarry.operators.quality import (
@@ -27,6 +28,7 @@ from quarry.operators.quality import (
 )
 from quarry.plans.layers import Layers
 from quarry.schemas import LOAD_TIME_COLUMN
+from quarry.sources.tables import read_table
 
 MARITAL_VALUES = ["Single", "Married", "Divorced", "n/a"]
 GENDER_VALUES = ["Male", "Female", "n/a"]
@@ -361,6 +363,33 @@ def check_product_category_reference(spark, base_dir):
     return product_category_reference_violations(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
+def category_drift(products: DataFrame) -> DataFrame:
+    """Product numbers filed under several category codes: versions and start dates per code."""
+    per_code = products.filter(F.col("prd_key").isNotNull()).groupBy("prd_key", "cat_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.col("prd_end_dt").isNull()).alias("open_versions"),
+        F.min("prd_start_dt").alias("first_start"),
+        F.max("prd_start_dt").alias("last_start"),
+    )
+    several = per_code.groupBy("prd_key").count().filter("count > 1").select("prd_key")
+    return per_code.join(several, "prd_key", "left_semi")
+
+
+def product_category_drift(spark, base_dir):
+    return category_drift(_silver(spark, base_dir)["crm_prd_info"])
+
+
+def repeated_lines(sales: DataFrame) -> DataFrame:
+    """Raw sales lines delivered more than once, with the revenue of the copies beyond the first."""
+    groups = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    amount = repair_amount("sls_sales", "sls_quantity", "sls_price").cast("bigint")
+    return groups.withColumn("extra_sales", (F.col("copies") - 1) * amount)
+
+
+def repeated_sales_lines(spark, base_dir):
+    return repeated_lines(read_table(spark, base_dir, "crm_sales_details"))
+
+
 def domain_value_listing(spark, base_dir):
     return domain_listing(_silver(spark, base_dir))
 

@@ -9,6 +9,7 @@ must always come from the same run.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleanse import first_known
 from quarry.operators.history import current_versions
-from quarry.operators.joins import left_lookup
+from quarry.operators.joins import left_lookup, star_join
 from quarry.operators.keys import gapless_key
-from quarry.plans.silver import build_silver
+from quarry.plans.silver import build_silver, customer_columns, customer_order
 from quarry.plans.store import AuditRow, Warehouse
-from quarry.schemas import GOLD, conform
+from quarry.schemas import GOLD, LOAD_TIME_COLUMN, conform
 from quarry.session import RunSettings
 from quarry.sources.tables import read_raw
 
@@ -32,18 +33,18 @@ def _asc_nulls_last(cols):
     return [(c, "asc_nulls_last") for c in cols]
 
 
-def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers enriched with ERP demographics and location, numbered by customer id.
+def enrich_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers under their dimension names, with ERP demographics and location.
 
     Both ERP sources join on the business key (left joins); a repeated ERP key gives a customer several rows (the fan-out
-    check reports it). Gender comes from
-    the CRM unless it is unknown there.
+    check reports it). Gender comes from the CRM unless it is unknown there. Other columns of
+    ``customers`` are kept.
     """
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
     joined = left_lookup(customers, demo, "cst_key", "_demo_cid")
     joined = left_lookup(joined, loc, "cst_key", "_loc_cid")
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -53,11 +54,45 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
         first_known(["cst_gndr", "gen"]).alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
+        *[c for c in customers.columns if not c.startswith("cst_")],
     )
+
+
+def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers enriched with ERP demographics and location, numbered by customer id."""
+    rows = enrich_customers(customers.drop(LOAD_TIME_COLUMN), demographics, locations)
     keyed = gapless_key(rows, _asc_nulls_last(rows.columns), "customer_key")
     return conform(keyed, GOLD["dim_customers"])
 
 
+def customer_versions(raw: DataFrame) -> DataFrame:
+    """Every distinct CRM record with an id, cleaned, with ``version``, ``valid_to`` and ``is_current``.
+
+    Versions of an id count from 1 to the record that the silver table keeps. Each is valid until the
+    day before the next one's create date. All records are numbered in one order, newest first
+    within an id, so no task holds all versions of an id that has very many.
+    """
+    records = raw.filter(F.col("cst_id").isNotNull()).distinct()
+    numbered = gapless_key(records, [("cst_id", "asc_nulls_last"), *customer_order()], "_n")
+    newer = numbered.select((F.col("_n") + 1).alias("_older"), F.col("cst_id").alias("_id"), F.col("cst_create_date").alias("_next"))
+    same_id = lambda left, right: F.col("_l.cst_id") == F.col("_r._id")
+    linked = left_lookup(numbered, newer, "_n", "_older", same_id).drop("_id")
+    oldest = numbered.groupBy(F.col("cst_id").alias("_id")).agg(F.max("_n").alias("_first"))
+    return left_lookup(linked, oldest, "cst_id", "_id").select(
+        *customer_columns(),
+        (F.col("_first") - F.col("_n") + 1).cast("int").alias("version"),
+        F.date_sub("_next", 1).alias("valid_to"),
+        F.col("_older").isNull().alias("is_current"),
+    )
+
+
+def build_dim_customers_history(raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension with superseded CRM records as dated versions, numbered by id and version."""
+    rows = enrich_customers(customer_versions(raw_customers), demographics, locations)
+    rows = rows.select("customer_id", "version", *[c for c in rows.columns if c not in ("customer_id", "version")])
+    return gapless_key(rows, _asc_nulls_last(rows.columns), "customer_key")
+
+
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions enriched with their category, numbered by start date and number.
 
@@ -146,3 +181,59 @@ def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse.shared(spark)
     run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
     return wh.read("gold", "fact_sales", run_id)
+
+
+def dim_customers_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the customer dimension with all versions and return it as stored."""
+    wh = Warehouse.shared(spark)
+    raw = read_raw(spark, base_dir)
+    silver = build_silver(raw, RunSettings())
+    history = build_dim_customers_history(raw["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    run_id, _ = wh.write_layer("gold", {"dim_customers_history": history})
+    return wh.read("gold", "dim_customers_history", run_id)
+
+
+def wide_sales(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """Every sales line with the attributes of its customer and product, NULL where it has none."""
+    customers = gold["dim_customers"].drop("customer_number", "create_date")
+    products = gold["dim_products"].drop("product_id", "category_id", "maintenance", "start_date")
+    joined = star_join(gold["fact_sales"], [(customers, "customer_key"), (products, "product_key")])
+    return joined.select(
+        *["order_number", "order_date", "shipping_date", "due_date"],
+        *[c for c in customers.columns if c != "customer_key"],
+        *["product_number", "product_name", "category", "subcategory", "product_line", "cost"],
+        *["sales_amount", "quantity", "price"],
+    )
+
+
+def sales_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the star schema and return it as one wide table of sales lines."""
+    wh = Warehouse.shared(spark)
+    run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
+    return wide_sales(wh.read_layer("gold", GOLD_TABLES, run_id))
+
+
+def describe_columns(name: str, table: DataFrame) -> DataFrame:
+    """A row per column of a stored table: its type, its comment and how many rows fill it."""
+    counts = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in table.columns])
+    columns = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(position).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.metadata.get("comment")).alias("description"),
+            F.col("_rows").alias("row_count"),
+            F.col(f.name).alias("filled"),
+        )
+        for position, f in enumerate(table.schema.fields, 1)
+    ]
+    return counts.select(F.inline(F.array(*columns)))
+
+
+def gold_data_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the star schema and return the data dictionary that its tables carry."""
+    wh = Warehouse.shared(spark)
+    run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
+    tables = wh.read_layer("gold", GOLD_TABLES, run_id)
+    return functools.reduce(DataFrame.unionByName, [describe_columns(name, table) for name, table in tables.items()])

@@ -102,10 +102,53 @@ GOLD = {
     ),
 }
 
+#: What each gold column holds; stored as the column's comment.
+GOLD_COMMENTS = {
+    "dim_customers": {
+        "customer_key": "Number of the row, which sales lines refer to",
+        "customer_id": "The CRM's number for the customer",
+        "customer_number": "Customer code that CRM and ERP share",
+        "first_name": "Given name, trimmed",
+        "last_name": "Family name, trimmed",
+        "country": "Country the ERP has for the customer, by its full name",
+        "marital_status": "Single, Married, Divorced, or n/a if unknown",
+        "gender": "Female, Male, or n/a if neither system knows",
+        "birthdate": "Date of birth; empty if the ERP's lies in the future",
+        "create_date": "Day on which the CRM made the record",
+    },
+    "dim_products": {
+        "product_key": "Number of the row, which sales lines refer to",
+        "product_id": "The CRM's number for this version of the product",
+        "product_number": "Product code as on sales lines",
+        "product_name": "Name of the product",
+        "category_id": "Code of category and subcategory",
+        "category": "Name of the category",
+        "subcategory": "Name of the subcategory",
+        "maintenance": "Whether the subcategory's products need upkeep (Yes or No)",
+        "cost": "Cost of one unit; 0 if the CRM has none",
+        "product_line": "Line that the product is sold under",
+        "start_date": "First day of the current version",
+    },
+    "fact_sales": {
+        "order_number": "Order that the line belongs to",
+        "product_key": "Row of dim_products; empty if the product is unknown",
+        "customer_key": "Row of dim_customers; empty if the customer is unknown",
+        "order_date": "Day of the order",
+        "shipping_date": "Day on which the goods left",
+        "due_date": "Day by which payment is due",
+        "sales_amount": "Value of the line",
+        "quantity": "Units sold",
+        "price": "Price of one unit",
+    },
+}
+for _table, _comments in GOLD_COMMENTS.items():
+    for _field in GOLD[_table].fields:
+        _field.metadata = {"comment": _comments[_field.name]}
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in order, each cast to its declared type."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the schema's columns in order, each cast to its declared type and with its comment."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata or {}) for f in schema.fields])
 
 
 def enforce_width(c: Column | str, name: str, width: int = MAX_TEXT) -> Column:

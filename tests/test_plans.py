@@ -4,7 +4,9 @@ import io
 import os
 from contextlib import redirect_stdout
 
-from quarry.plans import checks, gold, reports, silver
+from quarry.plans import checks, reports, silver
+from quarry.plans.layers import Layers
+from quarry.plans.store import Warehouse
 from tests.conftest import data_root
 
 
@@ -17,9 +19,11 @@ def plan_text(df):
 
 def test_no_python_udfs_in_warehouse_plans(spark):
     base = os.path.join(data_root(), "sf0.001")
-    for query in [silver.silver_sales, gold.fact_sales, checks.check_demographics_reference, reports.sales_by_country]:
-        text = plan_text(query(spark, base))
-        assert "PythonUDF" not in text and "EvalPython" not in text, query.__name__
+    layers = Layers(spark, base)
+    plans = [layers.silver["crm_sales_details"], layers.gold["fact_sales"]]
+    plans += [query(spark, base) for query in [checks.check_demographics_reference, reports.sales_by_country]]
+    for text in map(plan_text, plans):
+        assert "PythonUDF" not in text and "EvalPython" not in text
 
 
 def test_dimension_keys_avoid_a_global_row_number(spark):
@@ -36,5 +40,13 @@ def test_scans_prune_columns(spark):
     text = plan_text(checks.check_product_cost(spark, base))
     read_schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read_schemas and all("sls_" not in line for line in read_schemas)
-    customers_plan = plan_text(silver.silver_customers(spark, base))
+    customers_plan = plan_text(Layers(spark, base).silver["crm_cust_info"])
     assert "PushedFilters: [IsNotNull(cst_id)]" in customers_plan
+
+
+def test_reading_by_name_scans_only_the_current_run(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for rows in (5, 7):
+        wh.write_layer("numbers", {"n": spark.range(rows)})
+    text = plan_text(spark.table("numbers.n"))
+    assert any("PartitionFilters" in line and "run_id" in line and "subquery" in line for line in text.splitlines())

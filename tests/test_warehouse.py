@@ -103,3 +103,41 @@ def test_refreshed_silver_table_is_readable_by_name(raw, spark, tmp_path):
     stored = silver.silver_locations(spark, str(tmp_path))
     assert sorted(stored.collect()) == sorted(spark.table("silver.erp_loc_a101").collect())
     assert stored.count() == 3
+
+
+def test_customer_history_keeps_superseded_records(raw):
+    tables = silver.build_silver(raw, RunSettings())
+    erp = tables["erp_cust_az12"], tables["erp_loc_a101"]
+    repeated = raw["crm_cust_info"].unionByName(raw["crm_cust_info"])
+    history = gold.build_dim_customers_history(repeated, *erp)
+    got = [(r.customer_key, r.customer_id, r.version, r.first_name, r.valid_to, r.is_current) for r in history.orderBy("customer_key").collect()]
+    assert got == [
+        (1, 1, 1, "Ann", D(2024, 1, 31), False),
+        (2, 1, 2, "Anna", None, True),
+        (3, 2, 1, "Bo", None, True),
+        (4, 2, 1, "Bo", None, True),
+    ]
+    current = gold.build_dim_customers(tables["crm_cust_info"], *erp).drop("customer_key")
+    assert sorted(map(str, history.where("is_current").select(current.columns).collect())) == sorted(map(str, current.collect()))
+
+
+def test_wide_sales_and_catalog(raw, spark, tmp_path):
+    for name in raw:
+        raw[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {(r.order_number, r.last_name, r.category, r.sales_amount) for r in gold.sales_detail(spark, str(tmp_path)).collect()}
+    assert got == {("SO1", "Lee", "Components", 24), ("SO1", "Lee", None, 15), ("SO2", None, None, 7)}
+    catalog = {(r.table_name, r.column_name): r for r in gold.gold_data_catalog(spark, str(tmp_path)).collect()}
+    assert len(catalog) == 30 and all(r.description for r in catalog.values())
+    assert tuple(catalog["fact_sales", "product_key"])[1::2] == (2, "bigint", 3) and catalog["fact_sales", "product_key"].filled == 2
+
+
+def test_review_listings(raw, spark):
+    sales = raw["crm_sales_details"]
+    twice = sales.unionByName(sales.where("sls_prd_key = 'HL-2'"))
+    assert [(r.sls_ord_num, r.copies, r.extra_sales) for r in checks.repeated_lines(twice).collect()] == [("SO1", 2, 15)]
+    moved = spark.createDataFrame([(13, "AC-HE-FR-1", "Frame", 1, "R", D(2022, 1, 1), None)], raw["crm_prd_info"].schema)
+    drift = checks.category_drift(silver.build_products(raw["crm_prd_info"].unionByName(moved), RunSettings()))
+    assert sorted(map(tuple, drift.collect())) == [
+        ("FR-1", "AC_HE", 1, 1, D(2022, 1, 1), D(2022, 1, 1)),
+        ("FR-1", "CO_RF", 2, 1, D(2020, 1, 1), D(2021, 1, 1)),
+    ]

@@ -23,7 +23,7 @@ from quarry.llm.words import SPACED, words
 
 #: Words of a block, slots of an output shard, most uses of a block, documents of a group
 #: whose words are counted through in one task, shards that one task fills with slots.
-BLOCK_WORDS, SHARD_SLOTS, MOST_USES, GROUP_ROWS, TASK_SHARDS = 128, 4096, 3, 20_000, 512
+BLOCK_WORDS, SHARD_SLOTS, MOST_USES, GROUP_ROWS, TASK_SHARDS = 128, 4096, 3, 2_000, 512
 
 
 def targets(sizes: list[tuple[str | None, int]], cycle: tuple[int, ...] = (1, 2, 3)) -> list[float]:

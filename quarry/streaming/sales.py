@@ -26,7 +26,9 @@ from quarry.session import RunSettings
 
 def read_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw sales lines from the Parquet files in ``source_dir``, or from one file (declared schema)."""
-    return spark.readStream.schema(BRONZE["crm_sales_details"]).parquet(source_dir)
+    source = source_dir.rstrip("/")
+    # Spark takes a plain path for a folder, but a pattern may match either.
+    return spark.readStream.schema(BRONZE["crm_sales_details"]).parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _run(writer, available_now: bool = True):

@@ -17,8 +17,8 @@ from quarry.llm.words import ALPHANUMERIC, mix
 SAMPLE_ROWS = 6000
 #: Shared vectors (a power of two), their length, and the n-gram sizes in bytes.
 VECTORS, WIDTH, SIZES = 1 << 20, 8, (4, 5, 6)
-#: Share of the training texts in which an n-gram must occur to get a vector.
-LEAST_SHARE = 1 / 64
+#: Training texts in which an n-gram must occur to get a vector, whatever their number.
+LEAST_TEXTS = 3
 #: Passes over the sample, texts per step, step size, and pull of the vectors towards zero.
 EPOCHS, BATCH, RATE, DECAY = 8, 32, 0.1, 3e-4
 #: Factor on the mean vector: a few insults in a long text move the mean by little.
@@ -55,20 +55,23 @@ def train(texts: Sequence[bytes], labels: Sequence[int], seed: int = 0) -> tuple
     """Fit vectors and softmax layer; return each n-gram's contribution to the log odds, and the bias.
 
     With a linear layer on a mean, the log odds are a mean of one number per n-gram, so
-    that number is all that scoring needs. N-grams of few texts get no vector, since they
-    would only let the model learn those texts by heart; the others weigh more the rarer
-    they are.
+    that number is all that scoring needs. An n-gram weighs as much as its texts' labels
+    differ from a random draw, in standard deviations. So an insult counts however few texts
+    have it, while names and numbers hardly let the model learn single texts by heart.
     """
     rng = np.random.default_rng(seed)
     y = np.asarray(labels, np.int64)
-    spread = np.zeros(VECTORS, np.int64)
-    for text in texts:
-        spread[np.unique(subwords(text))] += 1
-    kept = np.flatnonzero(spread >= max(2, LEAST_SHARE * len(texts)))
+    spread, toxic = np.zeros(VECTORS, np.int64), np.zeros(VECTORS, np.int64)
+    for text, label in zip(texts, y, strict=True):
+        found = np.unique(subwords(text))
+        spread[found] += 1
+        toxic[found] += label
+    kept = np.flatnonzero(spread >= LEAST_TEXTS)
     number = np.full(VECTORS, -1, np.int32)
     number[kept] = np.arange(len(kept))
-    rarity = GAIN * np.log(1 + len(texts) / spread[kept])
-    bags = [_bag(subwords(text), number, rarity) for text in texts]
+    share = y.mean()
+    surprise = GAIN * np.abs(toxic[kept] - share * spread[kept]) / np.sqrt(share * (1 - share) * spread[kept])
+    bags = [_bag(subwords(text), number, surprise) for text in texts]
     filled = np.array([r for r, (ids, _) in enumerate(bags) if len(ids)], np.int64)
 
     vectors, layer = rng.normal(0, 0.1, (len(kept), WIDTH)), rng.normal(0, 0.1, (WIDTH, 2))
@@ -95,16 +98,16 @@ def train(texts: Sequence[bytes], labels: Sequence[int], seed: int = 0) -> tuple
             layer -= rate * step / np.sqrt(layer_squares)
             bias -= rate / 2 * error.mean(axis=0)
     weights = np.zeros(VECTORS, np.float32)
-    weights[kept] = vectors @ (layer[:, 1] - layer[:, 0]) * rarity
+    weights[kept] = vectors @ (layer[:, 1] - layer[:, 0]) * surprise
     return weights, float(bias[1] - bias[0])
 
 
-def _bag(found: np.ndarray, number: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bag(found: np.ndarray, number: np.ndarray, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors that a text uses and the weight of each in its mean."""
     ids, counts = np.unique(number[found], return_counts=True)
     known = ids >= 0
     ids = ids[known]
-    return ids, (counts[known] * rarity[ids] / max(1, len(found))).astype(np.float32)
+    return ids, (counts[known] * surprise[ids] / max(1, len(found))).astype(np.float32)
 
 
 def score(text: bytes, weights: np.ndarray, bias: float) -> float:

@@ -88,6 +88,17 @@ def test_toxicity_catches_misspellings():
     assert 0 <= toxicity.score(b"", *model) <= 1
 
 
+def test_toxicity_learns_insults_that_few_texts_have():
+    texts = [text for k in range(4) for text, label in zip(*_examples(600, 10 + k), strict=True) if not label]
+    insults = [b"grobblenacker", b"snivelwort", b"dunderquack", b"muckfizzle"]  # made up for the test
+    labels = [int(k % 25 == 0) for k in range(len(texts))]
+    texts = [t + b" " + insults[k // 25 % 4] if k % 25 == 0 else t for k, t in enumerate(texts)]
+    model = toxicity.train(texts, labels)
+    for insult in insults:
+        assert toxicity.score(b"the green meadow " + insult, *model) > 0.5
+    assert toxicity.score(b"the green meadow", *model) < 0.5
+
+
 def test_quality_tells_prose_from_junk():
     good, _ = _examples(200, 3)
     bad = [b"$$$ ".join(t.split()).upper() + b" !!!" for t in _examples(200, 4)[0]]

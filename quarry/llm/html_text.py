@@ -10,6 +10,7 @@ is where the host keeps its articles.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -118,11 +119,15 @@ def is_article(node: Node) -> bool:
     return node.label.partition(".")[0] in _ARTICLE_TAGS or bool(node.names & _ARTICLE_NAMES)
 
 
-# A wrapper node is a list: label, pages that have it, text or None where it varies, mean
+# A wrapper node is a list: label, pages that have it, digest of its text or None where it varies, mean
 # length of its varying text, whether it is frame, whether it is an article, children.
 LABEL, PAGES, TEXT, SIZE, FRAME, ARTICLE, CHILDREN = range(7)
 
 
+def digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest() if text else ""
+
+
 def wrapper_of(node: Node, in_article: bool = False) -> list[Any]:
     """A page's own wrapper; equal neighbours, such as an article's paragraphs, become one node."""
     children: list[list[Any]] = []
@@ -134,7 +139,7 @@ def wrapper_of(node: Node, in_article: bool = False) -> list[Any]:
         else:
             children.append(one)
     text = "\n".join(block for _, block in node.blocks)
-    return [node.label, 1, text[:200], len(text), is_frame(node, in_article), is_article(node), children]
+    return [node.label, 1, digest(text), len(text), is_frame(node, in_article), is_article(node), children]
 
 
 def merge(a: list[Any], b: list[Any], repeated: bool = False) -> list[Any]:

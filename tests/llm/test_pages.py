@@ -29,6 +29,12 @@ def test_unmarked_articles_are_found_by_what_varies(spark):
     assert _extracted(spark, pages) == [f"Story {str(k) * 9} begins {str(k) * 9}\nand {str(k) * 9} goes on" for k in range(4)]
 
 
+def test_texts_that_open_alike_are_no_template(spark):
+    notice = "<div><h2>Notice {k}</h2><p>" + "The office hereby gives notice. " * 9 + "It concerns case {k}.</p></div>"
+    pages = [("http://n.org/x", notice.replace("{k}", str(k))) for k in range(4)]
+    assert [text.endswith(f" It concerns case {k}.") for k, text in enumerate(_extracted(spark, pages))] == [True] * 4
+
+
 def test_odd_pages_have_a_text(spark):
     pages = [(None, None), ("http://c.org", ""), ("c", "plain &lt;text&gt;"), ("http://d.org/", "<p>cut off <b"), ("http://e.org", "<p>" * 300 + "deep")]
     assert _extracted(spark, pages) == ["", "", "plain <text>", "cut off", "deep"]

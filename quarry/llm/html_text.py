@@ -4,8 +4,7 @@ The DOM trees of a host's pages are laid over each other by simple tree matching
 finds the largest set of matching nodes that keeps their order. The result, the host's
 wrapper, knows for each node whether its text was the same on all pages. Constant nodes are
 template. Of the nodes whose text varies, those in the page's frame (menus, adverts, forms,
-comments and the like) are dropped too, and the part of the tree that holds most of the rest
-is where the host keeps its articles.
+comments and the like) are dropped too, and all others are kept.
 """
 
 from __future__ import annotations
@@ -119,9 +118,9 @@ def is_article(node: Node) -> bool:
     return node.label.partition(".")[0] in _ARTICLE_TAGS or bool(node.names & _ARTICLE_NAMES)
 
 
-# A wrapper node is a list: label, pages that have it, digest of its text or None where it varies, mean
-# length of its varying text, whether it is frame, whether it is an article, children.
-LABEL, PAGES, TEXT, SIZE, FRAME, ARTICLE, CHILDREN = range(7)
+# A wrapper node is a list: label, pages that have it, digest of its text or None where it varies,
+# whether it is frame, whether it is an article, children.
+LABEL, PAGES, TEXT, FRAME, ARTICLE, CHILDREN = range(6)
 
 
 def digest(text: str) -> str:
@@ -139,15 +138,14 @@ def wrapper_of(node: Node, in_article: bool = False) -> list[Any]:
         else:
             children.append(one)
     text = "\n".join(block for _, block in node.blocks)
-    return [node.label, 1, digest(text), len(text), is_frame(node, in_article), is_article(node), children]
+    return [node.label, 1, digest(text), is_frame(node, in_article), is_article(node), children]
 
 
 def merge(a: list[Any], b: list[Any], repeated: bool = False) -> list[Any]:
     """Lay two wrappers with the same label over each other."""
     pages = a[PAGES] if repeated else a[PAGES] + b[PAGES]
-    size = a[SIZE] + b[SIZE]
     text = a[TEXT] if a[TEXT] == b[TEXT] and not repeated else (None if a[TEXT] or b[TEXT] else "")
-    return [a[LABEL], pages, text, size, a[FRAME], a[ARTICLE], _merge_children(a[CHILDREN], b[CHILDREN])]
+    return [a[LABEL], pages, text, a[FRAME], a[ARTICLE], _merge_children(a[CHILDREN], b[CHILDREN])]
 
 
 def _merge_children(a: list[list[Any]], b: list[list[Any]]) -> list[list[Any]]:
@@ -186,16 +184,12 @@ def content_paths(wrapper: list[Any]) -> dict[str, list[str]]:
     """Where a host keeps its text: paths of labels to take, and paths inside them to leave out.
 
     If the host marks articles, these are taken whole but for frame nodes: an article that
-    several pages repeat is no template. Otherwise the smallest element that holds most of
-    the varying text is taken, without its constant nodes.
+    several pages repeat is no template. Otherwise the whole page is taken, without frame
+    and constant nodes.
     """
     articles: list[str] = []
     constant: list[str] = []
 
-    def varying(node: list[Any]) -> int:
-        own = node[SIZE] if node[TEXT] is None or node[PAGES] < ENOUGH_PAGES else 0
-        return 0 if node[FRAME] else own + sum(map(varying, node[CHILDREN]))
-
     def look(node: list[Any], path: str) -> None:
         if node[FRAME]:
             return
@@ -210,13 +204,7 @@ def content_paths(wrapper: list[Any]) -> dict[str, list[str]]:
     look(wrapper, "")
     if articles:
         return {"take": sorted(set(articles)), "leave": []}
-    node, path = wrapper, ""
-    while node[CHILDREN]:
-        most = max(node[CHILDREN], key=varying)
-        if varying(most) <= 0.8 * varying(node) or not most[CHILDREN]:
-            break
-        node, path = most, f"{path}/{most[LABEL]}"
-    return {"take": [path], "leave": sorted(set(constant))}
+    return {"take": [""], "leave": sorted(set(constant))}
 
 
 def main_text(page: str, paths: dict[str, list[str]]) -> str:

@@ -35,6 +35,12 @@ def test_texts_that_open_alike_are_no_template(spark):
     assert [text.endswith(f" It concerns case {k}.") for k, text in enumerate(_extracted(spark, pages))] == [True] * 4
 
 
+def test_headline_and_lead_beside_the_text_stay(spark):
+    page = "<body><h1>Head {k}</h1><p>Lead {k}</p><div><p>" + "Story {k} goes on. " * 30 + "</p><h2>Part {k}</h2></div></body>"
+    pages = [("http://l.org/x", page.replace("{k}", str(k))) for k in range(4)]
+    assert [text.split("\n")[:2] for text in _extracted(spark, pages)] == [[f"Head {k}", f"Lead {k}"] for k in range(4)]
+
+
 def test_odd_pages_have_a_text(spark):
     pages = [(None, None), ("http://c.org", ""), ("c", "plain &lt;text&gt;"), ("http://d.org/", "<p>cut off <b"), ("http://e.org", "<p>" * 300 + "deep")]
     assert _extracted(spark, pages) == ["", "", "plain <text>", "cut off", "deep"]

@@ -2,8 +2,8 @@
 
 The DOM trees of a host's pages are laid over each other by simple tree matching, which
 finds the largest set of matching nodes that keeps their order. The result, the host's
-wrapper, knows for each node whether its text was the same on all pages. Constant nodes are
-template. Of the nodes whose text varies, those in the page's frame (menus, adverts, forms,
+wrapper, knows for each node which blocks of text all pages have there. These are template
+on hosts that mark no articles. Of the other blocks, those in the page's frame (menus, adverts, forms,
 comments and the like) are dropped too, and all others are kept.
 """
 
@@ -118,13 +118,13 @@ def is_article(node: Node) -> bool:
     return node.label.partition(".")[0] in _ARTICLE_TAGS or bool(node.names & _ARTICLE_NAMES)
 
 
-# A wrapper node is a list: label, pages that have it, digest of its text or None where it varies,
-# whether it is frame, whether it is an article, children.
-LABEL, PAGES, TEXT, FRAME, ARTICLE, CHILDREN = range(6)
+# A wrapper node is a list: label, pages that have it, digests of the blocks of
+# text that all of these have, whether it is frame, whether it is an article, children.
+LABEL, PAGES, SAME, FRAME, ARTICLE, CHILDREN = range(6)
 
 
 def digest(text: str) -> str:
-    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest() if text else ""
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest()
 
 
 def wrapper_of(node: Node, in_article: bool = False) -> list[Any]:
@@ -137,26 +137,33 @@ def wrapper_of(node: Node, in_article: bool = False) -> list[Any]:
             children[-1] = merge(children[-1], one, repeated=True)
         else:
             children.append(one)
-    text = "\n".join(block for _, block in node.blocks)
-    return [node.label, 1, digest(text), is_frame(node, in_article), is_article(node), children]
+    return [node.label, 1, [digest(block) for _, block in node.blocks], is_frame(node, in_article), is_article(node), children]
 
 
 def merge(a: list[Any], b: list[Any], repeated: bool = False) -> list[Any]:
-    """Lay two wrappers with the same label over each other."""
+    """Lay two wrappers with the same label over each other.
+
+    If they are ``repeated`` nodes of one page, that page has the blocks of both.
+    """
     pages = a[PAGES] if repeated else a[PAGES] + b[PAGES]
-    text = a[TEXT] if a[TEXT] == b[TEXT] and not repeated else (None if a[TEXT] or b[TEXT] else "")
-    return [a[LABEL], pages, text, a[FRAME], a[ARTICLE], _merge_children(a[CHILDREN], b[CHILDREN])]
+    if repeated:
+        same = a[SAME]
+        same += b[SAME]
+    else:
+        both = set(a[SAME]).intersection(b[SAME])
+        same = [one for one in a[SAME] if one in both]
+    return [a[LABEL], pages, same, a[FRAME], a[ARTICLE], _merge_children(a[CHILDREN], b[CHILDREN], repeated)]
 
 
-def _merge_children(a: list[list[Any]], b: list[list[Any]]) -> list[list[Any]]:
+def _merge_children(a: list[list[Any]], b: list[list[Any]], repeated: bool) -> list[list[Any]]:
     if [x[LABEL] for x in a] == [x[LABEL] for x in b]:
-        return [merge(x, y) for x, y in zip(a, b, strict=True)]
+        return [merge(x, y, repeated) for x, y in zip(a, b, strict=True)]
     best = _matching(a, b)
     out, i, j = [], len(a), len(b)
     while i or j:
         if i and j and a[i - 1][LABEL] == b[j - 1][LABEL] and best[i][j] > max(best[i - 1][j], best[i][j - 1]):
             i, j = i - 1, j - 1
-            out.append(merge(a[i], b[j]))
+            out.append(merge(a[i], b[j], repeated))
         elif i and (not j or best[i - 1][j] >= best[i][j - 1]):
             i -= 1
             out.append(a[i])
@@ -181,11 +188,12 @@ ENOUGH_PAGES = 3
 
 
 def content_paths(wrapper: list[Any]) -> dict[str, list[str]]:
-    """Where a host keeps its text: paths of labels to take, and paths inside them to leave out.
+    """Where a host keeps its text: paths of labels to take, and blocks inside them to leave out.
 
     If the host marks articles, these are taken whole but for frame nodes: an article that
     several pages repeat is no template. Otherwise the whole page is taken, without frame
-    and constant nodes.
+    nodes and the blocks that all pages have. A block is given by its path and digest, since
+    siblings share a path.
     """
     articles: list[str] = []
     constant: list[str] = []
@@ -196,8 +204,8 @@ def content_paths(wrapper: list[Any]) -> dict[str, list[str]]:
         if node[ARTICLE]:
             articles.append(path)
             return
-        if node[TEXT] and node[PAGES] >= ENOUGH_PAGES:
-            constant.append(path)
+        if node[PAGES] >= ENOUGH_PAGES:
+            constant.extend(f"{path} {one}" for one in node[SAME])
         for child in node[CHILDREN]:
             look(child, f"{path}/{child[LABEL]}")
 
@@ -217,14 +225,15 @@ def main_text(page: str, paths: dict[str, list[str]]) -> str:
             return
         inside = inside or path in take
         in_article = in_article or is_article(node)
-        if inside and path not in leave:
-            blocks += node.blocks
+        if inside:
+            blocks += [(k, block) for k, block in node.blocks if not leave or f"{path} {digest(block)}" not in leave]
         for child in node.children:
             collect(child, f"{path}/{child.label}", inside, in_article, blocks)
 
     blocks: list[tuple[int, str]] = []
     collect(root, "", False, False, blocks)
-    if not blocks:  # a page unlike the others of its host
+    if not blocks:  # a page unlike the others of its host, or one that they all copy
+        leave = set()
         collect(root, "", True, False, blocks)
     return "\n".join(block for _, block in sorted(blocks))
 

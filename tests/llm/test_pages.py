@@ -41,6 +41,14 @@ def test_headline_and_lead_beside_the_text_stay(spark):
     assert [text.split("\n")[:2] for text in _extracted(spark, pages)] == [[f"Head {k}", f"Lead {k}"] for k in range(4)]
 
 
+def test_constant_lines_do_not_take_their_siblings_along(spark):
+    page = "<body><p>By our own staff</p><h2>Head {k}</h2><p>Story {k}</p><p>By our own staff</p><p>More {k}</p></body>"
+    pages = [("http://s.org/x", page.replace("{k}", str(k))) for k in range(4)]
+    assert _extracted(spark, pages) == [f"Head {k}\nStory {k}\nMore {k}" for k in range(4)]
+    assert _extracted(spark, [("http://r.org", "<div><p>Ha</p></div>" * 3 + "<h2>End</h2>")]) == ["Ha\nHa\nHa\nEnd"]
+    assert _extracted(spark, [("http://r.org", "<p>A page with copies</p>")] * 3) == ["A page with copies"] * 3
+
+
 def test_odd_pages_have_a_text(spark):
     pages = [(None, None), ("http://c.org", ""), ("c", "plain &lt;text&gt;"), ("http://d.org/", "<p>cut off <b"), ("http://e.org", "<p>" * 300 + "deep")]
     assert _extracted(spark, pages) == ["", "", "plain <text>", "cut off", "deep"]

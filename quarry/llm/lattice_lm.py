@@ -25,10 +25,10 @@ from quarry.llm.words import SPACED, Words, mix, words
 
 #: The most frequent words, whose figures every task has at hand; the others' are joined.
 FREQUENT_WORDS = 1 << 18
-#: Rounds in which piece probabilities are fitted, and bytes of the longest piece.
-ROUNDS, LONGEST = 2, 16
-#: Bytes of a word that are segmented as one; longer words are scored span by span.
-SPAN = 48
+#: Rounds in which piece probabilities are fitted.
+ROUNDS = 2
+#: Bytes up to which equally long words are scored together; longer words are scored one by one.
+TOGETHER = 48
 #: Words that one step of the recursion handles.
 _STEP = 50_000
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -37,10 +37,11 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclasses.dataclass
 class Pieces:
-    """A vocabulary as sorted hashes of byte strings and their log probabilities."""
+    """A vocabulary as sorted hashes of byte strings, their log probabilities, and the most bytes of one."""
 
     hashes: np.ndarray
     scores: np.ndarray
+    longest: int = 16
 
     def __post_init__(self):
         self.present = np.zeros(1 << 20, bool)
@@ -68,13 +69,13 @@ def read_vocabulary(path: str) -> Pieces:
         piece = model.id_to_piece(k).replace("▁", " ").encode().lower()
         plain = not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))
         # A word starts with its only space, and nothing else holds one.
-        if plain and 0 < len(piece) <= LONGEST and b" " not in piece[1:]:
+        if plain and piece and b" " not in piece[1:]:
             score = model.get_score(k)
             weight[piece] = weight.get(piece, 0.0) + (math.exp(score) if -30 < score < 0 else 1 / (10 + abs(score)))
     h = np.array([_hash(piece) for piece in weight], np.uint64)
     order = np.argsort(h)
     total = sum(weight.values())
-    return Pieces(h[order], np.log(np.fromiter(weight.values(), float) / total)[order])
+    return Pieces(h[order], np.log(np.fromiter(weight.values(), float) / total)[order], max(map(len, weight)))
 
 
 def _hash(piece: bytes) -> int:
@@ -90,22 +91,19 @@ def word_scores(spelled: Sequence[bytes], pieces: Pieces, counts: np.ndarray | N
     With ``counts``, returns instead how often each piece is expected in so many copies of
     the words, by its share of their probability (a forward and a backward recursion).
     """
-    texts, owner = [], []
-    for k, word in enumerate(spelled):
-        word = b" " + word
-        for at in range(0, len(word), SPAN):
-            texts.append(word[at : at + SPAN])
-            owner.append(k)
-    sizes, owner = np.fromiter(map(len, texts), np.int64, len(texts)), np.array(owner, np.int64)
+    texts = [b" " + word for word in spelled]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     total, expected = np.zeros(len(spelled)), np.zeros(len(pieces.hashes))
-    for size in np.unique(sizes):
+    for k in np.flatnonzero(sizes > TOGETHER):
+        total[k] = _score_long(texts[k], pieces, None if counts is None else counts[k], expected)
+    for size in np.unique(sizes[sizes <= TOGETHER]):
         rows = np.flatnonzero(sizes == size)
         for some in np.array_split(rows, -(-len(rows) // _STEP)):
             letters = np.frombuffer(b"".join([texts[r] for r in some]), np.uint8).reshape(-1, size)
             forward, arcs = _forward(letters, pieces)
-            np.add.at(total, owner[some], forward[size])
+            total[some] = forward[size]
             if counts is not None:
-                _expect(forward, arcs, pieces, counts[owner[some]], expected)
+                _expect(forward, arcs, pieces, counts[some], expected)
     return total if counts is None else expected
 
 
@@ -118,7 +116,7 @@ def _forward(letters: np.ndarray, pieces: Pieces):
     arcs = []
     for start in range(size):
         h = np.zeros(n, np.uint64)
-        for end in range(start + 1, min(size, start + LONGEST) + 1):
+        for end in range(start + 1, min(size, start + pieces.longest) + 1):
             h = h * _BASE + values[end - 1]
             row, piece = pieces.find(mix(h))
             if len(row):
@@ -137,6 +135,39 @@ def _expect(forward: np.ndarray, arcs: list, pieces: Pieces, counts: np.ndarray,
         backward[start, row] = np.logaddexp(backward[start, row], after)
 
 
+def _score_long(text: bytes, pieces: Pieces, count: float | None, expected: np.ndarray) -> float:
+    """The log probability of one word; with ``count``, adds to ``expected`` as ``_expect`` does.
+
+    The pieces at all places are looked up at once, so that only the sums go byte by byte.
+    """
+    values = _VALUES[np.frombuffer(text, np.uint8)]
+    h, found = np.zeros(len(text), np.uint64), []
+    for size in range(1, min(len(text), pieces.longest) + 1):
+        h = h[: len(text) - size + 1] * _BASE + values[size - 1 :]
+        at, piece = pieces.find(mix(h))
+        found.append((at, at + size, piece))
+    start, end, piece = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.argsort(end, kind="stable")
+    start, end, piece = start[order], end[order], piece[order]
+    scores = pieces.scores[piece]
+    arcs = list(zip(start.tolist(), end.tolist(), scores.tolist(), strict=True))
+    forward = [0.0] + [-math.inf] * len(text)
+    for a, b, score in arcs:
+        forward[b] = _log_add(forward[b], forward[a] + score)
+    if count is not None:
+        backward = [-math.inf] * len(text) + [0.0]
+        for a, b, score in reversed(arcs):
+            backward[a] = _log_add(backward[a], backward[b] + score)
+        share = np.exp(np.array(forward)[start] + scores + np.array(backward)[end] - forward[-1])
+        expected += np.bincount(piece, share * count, len(expected))
+    return forward[-1]
+
+
+def _log_add(a: float, b: float) -> float:
+    low, high = (a, b) if a < b else (b, a)
+    return high if low == -math.inf else high + math.log1p(math.exp(low - high))
+
+
 def score_corpus(
     docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", folds: int = 10
 ) -> DataFrame:
@@ -280,5 +311,5 @@ def fit(pieces: Pieces, counts: DataFrame) -> Pieces:
         n = np.full(len(pieces.hashes), 0.01)
         for piece, times in summed.collect():  # a row per piece of the vocabulary
             n[piece] += times
-        pieces = Pieces(pieces.hashes, np.log(n / n.sum()))
+        pieces = Pieces(pieces.hashes, np.log(n / n.sum()), pieces.longest)
     return pieces

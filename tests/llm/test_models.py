@@ -37,6 +37,23 @@ def test_word_scores_add_up_all_segmentations():
         assert expected == pytest.approx(want)
 
 
+def test_long_words_are_scored_across_their_whole_length():
+    weights = {b" ": 0.2, b"a": 0.2, b"b": 0.1, b"ab": 0.2, b"ba": 0.1, b"abababab": 0.2}
+    pieces, order = _pieces(weights)
+    text = b" " + b"ab" * 60
+    ways = [1.0]
+    for end in range(1, len(text) + 1):
+        ways.append(sum(p * ways[end - len(w)] for w, p in weights.items() if text[:end].endswith(w)))
+    assert word_scores([b"a", text[1:]], pieces)[1] == pytest.approx(math.log(ways[-1]))
+    expected = word_scores([text[1:]], pieces, np.array([3.0]))
+    assert sum(n * len(w) for n, w in zip(expected, order, strict=True)) == pytest.approx(3 * len(text))
+
+
+def test_vocabulary_keeps_its_long_pieces():
+    pieces = lattice_lm.read_vocabulary(VOCABULARY)
+    assert pieces.longest > 16
+
+
 def test_probabilities_of_words_stay_within_one():
     pieces, _ = _pieces({b" ": 0.2, b"a": 0.3, b"b": 0.2, b"ab": 0.2, b"bb": 0.1})
     words = [bytes(w) for n in range(12) for w in product(b"ab", repeat=n)]

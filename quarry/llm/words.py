@@ -21,10 +21,11 @@ _FACTORS = np.array(
 )
 
 
-def _letters(separates) -> np.ndarray:
-    """A table from byte to lower-cased byte, or to 0 for bytes that separate words."""
+def _letters(separates, lower: bool = True) -> np.ndarray:
+    """A table from byte to byte (lower-cased unless told not to), or to 0 for bytes that separate words."""
     table = np.arange(256, dtype=np.uint8)
-    table[ord("A") : ord("Z") + 1] += 32
+    if lower:
+        table[ord("A") : ord("Z") + 1] += 32
     for byte in range(256):
         if separates(byte):
             table[byte] = 0
@@ -33,6 +34,8 @@ def _letters(separates) -> np.ndarray:
 
 #: Words between white space.
 SPACED = _letters(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
+#: The same, with capitals told from small letters.
+SPACED_AS_WRITTEN = _letters(lambda b: b == 0x20 or 0x09 <= b <= 0x0D, lower=False)
 #: Words of ASCII letters, ASCII digits and everything beyond ASCII.
 ALPHANUMERIC = _letters(lambda b: b < 0x80 and not chr(b).isalnum())
 

@@ -19,6 +19,7 @@ from quarry.llm import (
     lattice_lm,
     line_dedup,
     mixing,
+    packing,
     phrase_index,
     quality,
     set_join,
@@ -122,3 +123,18 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return sized.join(taken, "id", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
     )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the tokens of each document stand in training sequences of 4096 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack(read_table(spark, base_dir, "documents"), vocabulary, end_id=2)
+    return packed.select(
+        F.col("id").alias("doc_id"),
+        "start",
+        F.expr("octet_length(ids) div 4").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        F.col("sequence").alias("sequence_id"),
+        "offset",
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    collocations,
     exact_dedup,
     html_text,
     labelled,
@@ -138,3 +139,8 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("sequence").alias("sequence_id"),
         "offset",
     )
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))

@@ -12,8 +12,10 @@ tasks and machines without any of them waiting for another.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from functools import cache
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,10 +27,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.staging import steps, stored, utf8
-from quarry.llm.words import SPACED_AS_WRITTEN, words
+from quarry.llm.words import SPACED_AS_WRITTEN, Words, words
 
-#: Tokens of a sequence, and the fewest that a source sends at a time.
-SEQUENCE_TOKENS, LEAST_PIECE = 4096, 256
+#: Tokens of a sequence, the fewest that a source sends at a time, and the different words
+#: whose tokens a Python worker remembers.
+SEQUENCE_TOKENS, LEAST_PIECE, REMEMBERED = 4096, 256, 1 << 20
 
 
 class Queues(NamedTuple):
@@ -109,32 +112,55 @@ def pieces(queues: Queues, queue: np.ndarray, place: np.ndarray, size: np.ndarra
     return np.concatenate(out, axis=1) if out else np.zeros((5, 0), np.int64)
 
 
-@cache
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # a text that spells one is ordinary text
-    return tokenizer
-
+class WordIds:
+    """Token ids of words, remembered from one batch of texts to the next."""
+
+    def __init__(self, definition: str, end_id: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # a text that spells one is ordinary text
+        self.end_id = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.empty(0, np.uint64)  # hashes, sorted, and which of the words they belong to
+        self.word = np.empty(0, np.int64)
+        self.lengths, self.flat = np.ones(1, np.int64), np.array([self.end_id], np.uint32)  # word 0 ends a text
+
+    def _number(self, found: Words) -> np.ndarray:
+        """Which of the remembered words each word is, after those that are new were encoded."""
+        hashes, example, code = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, hashes[-1:])[at] != hashes if len(self.known) else np.ones(len(hashes), bool)
+        new |= at == len(self.known)
+        spelled = [found.buffer[found.starts[k] : found.ends[k]].decode() for k in example[new].tolist()]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+        self.known = np.insert(self.known, at[new], hashes[new])
+        self.word = np.insert(self.word, at[new], len(self.lengths) + np.arange(len(encoded)))
+        self.lengths = np.append(self.lengths, np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        return self.word[np.searchsorted(self.known, hashes)][code]
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all ``texts``, each followed by the end token, and where each text's begin.
+
+        Each different word is encoded once, so the tokenizer must treat the words between
+        white space separately and drop the white space.
+        """
+        found = words(texts, SPACED_AS_WRITTEN)
+        code = np.insert(self._number(found), found.offsets[1:], 0)
+        sizes = self.lengths[code]
+        offsets = np.concatenate(([0], np.cumsum(sizes)))
+        first = np.cumsum(self.lengths) - self.lengths
+        index = np.arange(offsets[-1]) + np.repeat(first[code] - offsets[:-1], sizes)
+        return self.flat[index], offsets[found.offsets + np.arange(len(found.offsets))]
 
-def token_ids(texts: list[bytes], definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all ``texts``, each followed by ``end_id``, and where each text's begin.
 
-    Each different word is encoded once, so the tokenizer must treat the words between white
-    space separately and drop the white space.
-    """
-    found = words(texts, SPACED_AS_WRITTEN)
-    _, example, code = np.unique(found.hashes, return_index=True, return_inverse=True)
-    spelled = [found.buffer[found.starts[k] : found.ends[k]].decode() for k in example.tolist()]
-    encoded = [e.ids for e in _tokenizer(definition).encode_batch(spelled, add_special_tokens=False)] + [[end_id]]
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, lengths.sum())
-    # Every text's words, and then the end.
-    code = np.insert(code, found.offsets[1:], len(encoded) - 1)
-    bounds = found.offsets + np.arange(len(found.offsets))
-    sizes = lengths[code]
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    index = np.arange(offsets[-1]) + np.repeat((np.cumsum(lengths) - lengths)[code] - offsets[:-1], sizes)
-    return flat[index], offsets[bounds]
+@cache
+def _word_ids(definition: str, end_id: int) -> WordIds:
+    return WordIds(definition, end_id)
 
 
 def _binary(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -154,7 +180,7 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, sent = TaskContext.get().partitionId(), {}
         for batch in steps(batches):
-            ids, offsets = token_ids(utf8(batch.column(2)), definition, end_id)
+            ids, offsets = _word_ids(definition, end_id).encode(utf8(batch.column(2)))
             places = []
             for source, size in zip(batch.column(1).to_pylist(), np.diff(offsets).tolist(), strict=True):
                 places.append(sent.get(source, 0))
@@ -233,6 +259,7 @@ def pack(
     parts = parts.select(
         F.col("source").alias("of"), F.col("task").alias("by"), "queue", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base")
     )
+    parts = stored(parts, "queue_places")  # so that Spark knows its size, and moves the tokens only if it is large
     placed = tokens.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("task") == F.col("by")))
     placed = placed.select("id", "source", "ids", "queue", (F.col("base") + F.col("place")).alias("place"))
 

@@ -58,7 +58,8 @@ def test_each_sequence_has_the_sources_in_proportion():
     np.add.at(shares, (sequence, queue[row]), length)
     # A source that earns less than a piece worth having sends some every few sequences.
     assert (np.abs(np.cumsum(shares, axis=0) - np.outer(np.arange(1, 1001), queues.quanta)) <= 512).all()
-    assert (np.abs(shares[:-1, 0] - 600) <= 256).all()  # the last one takes what is still waiting
+    # A sequence may hold a piece of both small sources; the last one takes what is still waiting.
+    assert (np.abs(shares[:-1, 0] - 600) <= 2 * 256).all()
     assert shares.sum(axis=1).tolist() == [1000] * 1000
 
 

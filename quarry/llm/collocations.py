@@ -31,8 +31,9 @@ _ENDS = np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS)] = True
 
 #: Words of the longest phrase; counters of a summary; distinct sequences that a task gathers
-#: before it passes them on; bits of the filter that spares the second pass rare sequences.
-LONGEST, COUNTERS, GATHERED, FILTER_BITS = 4, 1 << 20, 1 << 21, 1 << 26
+#: before it passes them on; bits of the filter that spares the second pass rare sequences;
+#: bytes of text whose sequences are looked at together.
+LONGEST, COUNTERS, GATHERED, FILTER_BITS, STEP_BYTES = 4, 1 << 19, 1 << 20, 1 << 26, 1 << 20
 
 
 class Summary:
@@ -123,7 +124,7 @@ def frequent_sequences(docs: DataFrame, threshold: int, parts: int, counters: in
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in steps(batches):
+        for batch in steps(batches, size=STEP_BYTES):
             _, found = sequences(utf8(batch.column(1)), batch.column(0).to_pylist())
             new = np.concatenate([hashes for _, hashes in found])
             held, counts = summed(np.concatenate((held, new)), np.concatenate((counts, np.ones(len(new), np.int64))))
@@ -212,7 +213,7 @@ def phrase_counts(docs: DataFrame, threshold: int, parts: int, counters: int = C
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally, table = Tally(), shared.value
-        for batch in steps(batches):
+        for batch in steps(batches, size=STEP_BYTES):
             languages = batch.column(0).to_pylist()
             found, all_sequences = sequences(utf8(batch.column(1)), languages)
             for n, (at, hashes) in enumerate(all_sequences, 1):
@@ -228,7 +229,7 @@ def phrase_counts(docs: DataFrame, threshold: int, parts: int, counters: int = C
                 tally.add(hashes, spell)
             for language, words_there in zip(languages, np.diff(found.offsets).tolist(), strict=True):
                 tally.total[language] = tally.total.get(language, 0) + words_there
-            if len(tally.keys) >= GATHERED // 4:
+            if len(tally.keys) >= GATHERED // 8:
                 yield tally.batch()
                 tally = Tally()
         yield tally.batch()

@@ -48,10 +48,10 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def steps(batches: Iterator[pa.RecordBatch], rows: int = STEP_ROWS) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of at most ``rows`` rows, or fewer if rows are long."""
+def steps(batches: Iterator[pa.RecordBatch], rows: int = STEP_ROWS, size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of at most ``rows`` rows, or fewer if rows are long (``size`` bytes in all)."""
     for batch in batches:
-        some = min(rows, max(1, batch.num_rows * STEP_BYTES // max(1, batch.nbytes)))
+        some = min(rows, max(1, batch.num_rows * size // max(1, batch.nbytes)))
         for start in range(0, batch.num_rows, some):
             yield batch.slice(start, some)
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from quarry.plans.checks import build_quality_summary, twenty_checks
 from quarry.plans.gold import GOLD_TABLES, build_gold, publish_gold
 from quarry.plans.silver import BUILDERS, build_silver
-from quarry.plans.store import LAYER_ROW, LayerWriteError, Warehouse
+from quarry.plans.store import LAYER_ROW, NOT_REACHED, AuditRow, LayerWriteError, Warehouse
 from quarry.schemas import TABLE_ORDER
-from quarry.session import DEFAULT_AS_OF, RunSettings
+from quarry.session import DEFAULT_AS_OF, RunSettings, new_run_dir
 from quarry.sources.extracts import delivery_of, parse_lines, quarantine, table_of, typed_rows
 from quarry.sources.files import read_delivery
 from quarry.sources.tables import read_raw
@@ -31,7 +31,7 @@ def reproducible_run() -> RunSettings:
 
 def load_bronze_copy(wh: Warehouse, raw: dict[str, DataFrame]) -> tuple[str, list]:
     """Publish the six raw tables unchanged as the bronze layer (CRM first, then ERP)."""
-    return wh.write_layer("bronze", {name: raw[name] for name in TABLE_ORDER}, check_widths=True)
+    return wh.write_layer("bronze", {name: raw[name] for name in TABLE_ORDER})
 
 
 def load_bronze_files(wh: Warehouse, delivery_folder: str) -> tuple[str, list]:
@@ -118,8 +118,26 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.unionByName(wh.row_counts("gold", GOLD_TABLES, runs["gold"]))
 
 
+def warehouse_cleanup(spark: SparkSession, base_dir: str, keep: int = 1, refreshes: int = 2) -> DataFrame:
+    """Refresh a warehouse of its own repeatedly, then remove the runs that were superseded.
+
+    One row per table: the rows of its current run, and all that storage still holds for it.
+    """
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'warehouse_cleanup')}/warehouse")
+    raw = read_raw(spark, base_dir)
+    for _ in range(refreshes):
+        runs = refresh(wh, raw, reproducible_run())
+    wh.clean(keep)
+    tables = [(layer, t) for layer in ("bronze", "silver") for t in TABLE_ORDER] + [("gold", t) for t in GOLD_TABLES]
+    rows = [(layer, t, wh.read(layer, t, runs[layer]).count(), wh.stored_rows(layer, t)) for layer, t in tables]
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count long, stored_rows long")
+
+
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the bronze copy and the silver load; their audit rows, one per (layer, table)."""
+    """Run the bronze copy and the silver load; their audit rows, one per (layer, table).
+
+    If the bronze copy fails, the silver tables' rows say that they were not reached.
+    """
     wh = Warehouse.shared(spark)
     wh.create_layers(["bronze", "silver"])
     raw = read_raw(spark, base_dir)
@@ -131,6 +149,9 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         audit += a
     except LayerWriteError as err:
         audit += err.audit
+        if err.layer == "bronze":
+            run_id, why = err.audit[0].run_id, "the bronze layer failed"
+            audit += [AuditRow(run_id, "silver", name, None, 0.0, NOT_REACHED, why) for name in TABLE_ORDER]
     stored = wh.record_audit(audit).filter(F.col("table_name") != LAYER_ROW)
     return stored.select("layer", "table_name", "rows_written", "seconds", "error_code", "error_message")
 
@@ -184,11 +205,15 @@ def delivery_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def last_complete_delivery(parsed: DataFrame) -> str | None:
-    """The last delivery folder, in folder order, without any bad line (one value)."""
-    per_delivery = parsed.groupBy("delivery").agg(F.count_if(F.col("reason").isNotNull()).alias("bad"))
-    newest = per_delivery.filter(F.col("bad") == 0).agg(F.max("delivery").alias("d")).head()
-    return newest["d"] if newest else None
+def last_complete_delivery(lines: DataFrame, parsed: DataFrame) -> str | None:
+    """The last delivery folder, in folder order, without any bad line (one value).
+
+    ``parsed`` has the data lines of ``lines``; a delivery with nothing but headers is complete.
+    """
+    known = lines.where(table_of(F.col("file_name")).isNotNull()).select(delivery_of(F.col("file_name")).alias("delivery"), F.lit(0).alias("bad"))
+    bad = parsed.select("delivery", F.col("reason").isNotNull().cast("int").alias("bad"))
+    per_delivery = known.unionByName(bad).groupBy("delivery").agg(F.max("bad").alias("bad"))
+    return per_delivery.where("bad = 0").agg(F.max("delivery")).first()[0]
 
 
 def bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,7 +227,7 @@ def bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
     wh.create_layers(["bronze"])
     lines = _extract_lines(spark, base_dir)
     parsed = parse_lines(lines).checkpoint(eager=True)
-    chosen = last_complete_delivery(parsed)
+    chosen = last_complete_delivery(lines, parsed)
     if chosen is not None:
         rows = parsed.filter(F.col("delivery") == chosen)
         tables = {t: typed_rows(rows, t, keep=[]) for t in TABLE_ORDER}
@@ -246,5 +271,6 @@ __all__ = [
     "parse_sales_extract",
     "quality_run_summary",
     "silver_load",
+    "warehouse_cleanup",
     "warehouse_refresh",
 ]

@@ -13,6 +13,9 @@ Spark, so it works on any file system the cluster shares.
 Published tables are also readable by name: ``{layer}.{table}`` is a view that
 looks up the current run in the commit log whenever it is read. The one
 commit row therefore switches all names of a refresh at once.
+
+``Warehouse.clean`` removes superseded and failed runs. It only ever deletes
+what the same object wrote, so a job can't remove another one's data.
 """
 
 from __future__ import annotations
@@ -31,13 +34,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.schemas import enforce_widths
-from quarry.session import shared_dir
+from quarry.session import warehouse_dir
 
 LAYERS = ("bronze", "silver", "gold")
 
 COMMIT_SCHEMA = "run_id string, committed_at string, tables string"
 #: ``table_name`` of the audit row that covers a whole layer write.
 LAYER_ROW = "*"
+#: ``error_code`` of the audit row of a table that was not reached because an earlier layer failed.
+NOT_REACHED = "NOT_REACHED"
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -92,11 +97,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Every ``(layer, run_id, table)`` that this object wrote, and whether it is
+        #: "unfinished", "complete" or "failed".
+        self._written: dict[tuple[str, str, str], str] = {}
 
     @classmethod
     def shared(cls, spark: SparkSession, name: str = "warehouse") -> Warehouse:
-        """The warehouse named ``name`` in the cluster's shared folder."""
-        return cls(spark, f"{shared_dir(spark)}/quarry/{name}")
+        """The warehouse named ``name`` in the cluster's warehouse folder."""
+        return cls(spark, f"{warehouse_dir(spark)}/quarry/{name}")
 
     # -- layout -----------------------------------------------------------
 
@@ -139,6 +147,7 @@ class Warehouse:
         def write_one(name: str) -> AuditRow:
             source = tables[name]
             started = time.perf_counter()
+            self._written[layer, run_id, name] = "unfinished"
             try:
                 df = source() if callable(source) else source
                 if check_widths:
@@ -159,6 +168,7 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
             audit = list(pool.map(write_one, names))
         failed = [row for row in audit if row.error_code is not None]
+        self._written |= {(layer, run_id, name): "failed" if failed else "complete" for name in names}
         if failed:
             audit.append(
                 AuditRow(run_id, layer, LAYER_ROW, None, time.perf_counter() - layer_started,
@@ -201,25 +211,51 @@ class Warehouse:
             known = self.spark.catalog.tableExists(f"{layer}.{name}")
             self.spark.sql(f"{'ALTER VIEW' if known else 'CREATE VIEW IF NOT EXISTS'} {layer}.{name} AS {query}")
 
+    def clean(self, keep: int = 1) -> list[str]:
+        """Remove what this object wrote for failed runs, and for all but the newest ``keep`` of each table.
+
+        Runs that are still being written, or not published yet, stay, and so does all that
+        other jobs wrote. A query that began to read a removed run before can fail; give
+        ``keep`` a higher value where that matters. Returns the removed folders.
+        """
+        if keep < 1:
+            raise ValueError("the current run of each table must stay")
+        removed = []
+        for layer in {layer for layer, _, _ in self._written}:
+            log = self._commit_log(layer).select("run_id", "committed_at", F.explode(F.split("tables", ",")).alias("name"))
+            newest_first = F.reverse(F.array_sort(F.collect_list(F.struct("committed_at", "run_id"))))
+            runs = {r.name: [c.run_id for c in r.commits] for r in log.groupBy("name").agg(newest_first.alias("commits")).collect()}
+            for (own_layer, run_id, table), state in list(self._written.items()):
+                if own_layer == layer and (state == "failed" or run_id in runs.get(table, [])[keep:]):
+                    path = self.spark._jvm.org.apache.hadoop.fs.Path(self.run_path(layer, run_id, table))
+                    path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                    removed.append(path.toString())
+                    del self._written[layer, run_id, table]
+        return removed
+
+    def stored_rows(self, layer: str, table: str) -> int:
+        """The rows that storage holds for a table, in whatever runs."""
+        return read_folder(self.spark, f"{self.root}/{layer}/{table}").count()
+
     def record_audit(self, rows: list[AuditRow]) -> DataFrame:
-        """Append audit rows to the audit table and return them as a DataFrame."""
+        """Append audit rows to the table ``audit.loads`` and return them as a DataFrame.
+
+        Each call writes a folder of its own, so jobs can record at the same time.
+        """
         df = self.spark.createDataFrame(
-            [
-                (
-                    r.run_id,
-                    r.layer,
-                    r.table_name,
-                    r.rows_written,
-                    decimal.Decimal(f"{r.seconds:.3f}"),
-                    r.error_code,
-                    r.error_message,
-                )
-                for r in rows
-            ],
+            [(r.run_id, r.layer, r.table_name, r.rows_written, decimal.Decimal(f"{r.seconds:.3f}"), r.error_code, r.error_message)
+             for r in rows],
             AUDIT_SCHEMA,
         )
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_audit")
-        return self.spark.read.parquet(f"{self.root}/_audit").filter(F.col("run_id").isin(sorted({r.run_id for r in rows})))
+        folder = f"{self.root}/audit/loads"
+        df.coalesce(1).write.parquet(f"{folder}/part={new_run_id()}")
+        self.create_layers(["audit"])
+        self.spark.sql(f"CREATE OR REPLACE VIEW audit.loads AS SELECT * EXCEPT (part) FROM parquet.`{folder}`")
+        return self.audit().where(F.col("run_id").isin(sorted({r.run_id for r in rows})))
+
+    def audit(self) -> DataFrame:
+        """The audit rows of all jobs."""
+        return self.spark.read.parquet(f"{self.root}/audit/loads").drop("part")
 
     # -- reading ------------------------------------------------------------
 

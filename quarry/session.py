@@ -1,9 +1,10 @@
 """Run settings and shared storage locations.
 
-Jobs that store tables write under the folder the cluster names in
-``spark.checkpoint.dir``, which every executor can reach, so a lost executor
-or a restarted job finds the same files. A local session without that
-setting gets a private temporary folder; a cluster session must set it.
+Intermediate tables go to the folder the cluster names in ``spark.checkpoint.dir``,
+which every executor can reach, so a lost executor or a restarted job finds the same
+files. A local session without that setting gets a private temporary folder; a cluster
+session must set it. Published tables go to ``spark.quarry.warehouse.dir``, so that the
+other folder can be cleared; without that setting they share it.
 """
 
 from __future__ import annotations
@@ -59,6 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder for published tables: ``spark.quarry.warehouse.dir``, or else the shared folder."""
+    configured = spark.conf.get("spark.quarry.warehouse.dir", None)
+    return configured.rstrip("/") if configured else shared_dir(spark)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared folder."""
     stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S")

@@ -1,12 +1,13 @@
 """All-or-nothing layer publication, reruns and the audit table."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import loads
-from quarry.plans.store import LAYER_ROW, LayerWriteError, Warehouse
+from quarry.plans.store import LAYER_ROW, AuditRow, LayerWriteError, Warehouse
 from quarry.schemas import TABLE_ORDER
 from quarry.session import RunSettings
 from quarry.sources.extracts import parse_lines
@@ -116,3 +117,78 @@ def test_names_switch_together_and_other_tables_stay(spark, tmp_path):
     wh.commit("pairs", run_id, ["a", "b"])
     assert tuple(spark.sql(both).head()) == (3, 3, 9)  # one row switches both names
     assert wh.read("pairs", "c").count() == 9
+
+
+def test_jobs_record_audit_rows_at_the_same_time(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def append(job):
+        for k in range(4):
+            Warehouse(spark, wh.root).record_audit([AuditRow(f"run {job}.{k}", "silver", "t", k, 0.5)])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(append, range(4)))
+    assert {r.run_id for r in spark.table("audit.loads").collect()} == {f"run {j}.{k}" for j in range(4) for k in range(4)}
+
+
+def test_cleaning_removes_superseded_and_failed_runs_only(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    numbers = lambda n: spark.range(n)
+    other = Warehouse(spark, wh.root)
+    other.write_layer("kept", {"a": numbers(1)})  # another job's run
+    for n in (2, 3, 4):
+        wh.write_layer("kept", {"a": numbers(n), "b": numbers(n)})
+    with pytest.raises(LayerWriteError):
+        wh.write_layer("kept", {"a": numbers(50), "b": numbers(1).select(F.raise_error(F.lit("made-up failure")))})
+    unpublished, _ = wh.write_layer("kept", {"a": numbers(7)}, publish=False)
+    wh._written["kept", "running", "b"] = "unfinished"
+    before = spark.table("kept.a").count()
+    assert len(wh.clean(keep=2)) == 4 and wh.stored_rows("kept", "a") == 1 + 3 + 4 + 7
+    assert len(wh.clean()) == 2 and wh.clean() == []
+    assert wh.stored_rows("kept", "a") == 1 + 4 + 7 and wh.stored_rows("kept", "b") == 4
+    assert spark.table("kept.a").count() == before == 4
+    wh.commit("kept", unpublished, ["a"])
+    assert spark.table("kept.a").count() == 7
+    with pytest.raises(ValueError):
+        wh.clean(keep=0)
+
+
+def test_repeated_refreshes_leave_one_copy(spark, small_dir):
+    rows = loads.warehouse_cleanup(spark, small_dir).collect()
+    assert len(rows) == 15 and all(r.stored_rows == r.row_count for r in rows)
+    raw = read_raw(spark, small_dir)
+    assert {r.table_name: r.row_count for r in rows if r.layer == "bronze"} == {t: raw[t].count() for t in TABLE_ORDER}
+
+
+def test_a_last_delivery_of_headers_only_empties_bronze(spark, tmp_path):
+    lines = [
+        ("d1/source_erp/loc_a101.csv", 1, "CID,CNTRY"),
+        ("d1/source_erp/loc_a101.csv", 2, "AW-1,DE"),
+        ("d2/source_erp/loc_a101.csv", 1, "CID,CNTRY"),
+        ("d3/source_erp/loc_a101.csv", 1, "CID,CNTRY"),
+        ("d3/source_erp/loc_a101.csv", 2, "AW-1,DE,surplus"),
+    ]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "extract_lines.parquet"))
+    loads.bronze_load(spark, str(tmp_path)).collect()
+    assert spark.table("bronze.erp_loc_a101").count() == 0
+
+
+def test_bronze_copies_keep_every_character(spark, tmp_path):
+    raw = dict(read_raw(spark, os.path.join(data_root(), "sf0.001")))
+    padded = "x" * 48 + " " * 5
+    raw["erp_px_cat_g1v2"] = spark.createDataFrame([(padded, None, None, None)], raw["erp_px_cat_g1v2"].schema)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    loads.load_bronze_copy(wh, raw)
+    assert wh.read("bronze", "erp_px_cat_g1v2").head().id == padded
+
+
+def test_audit_names_tables_that_were_not_reached(spark, small_dir, monkeypatch):
+    def broken(spark, base_dir):
+        raw = dict(read_raw(spark, base_dir))
+        raw["crm_cust_info"] = raw["crm_cust_info"].withColumn("cst_key", F.raise_error(F.lit("made-up failure")).cast("string"))
+        return raw
+
+    monkeypatch.setattr(loads, "read_raw", broken)
+    rows = loads.load_audit(spark, small_dir).collect()
+    assert len({(r.layer, r.table_name) for r in rows}) == len(rows) == 12
+    assert {r.error_code for r in rows if r.layer == "silver"} == {"NOT_REACHED"}

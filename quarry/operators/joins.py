@@ -1,4 +1,4 @@
-"""Joins of the star schema: enrichment, key lookup and reference checks."""
+"""Joins of the star schema: key lookup and reference checks."""
 
 from __future__ import annotations
 
@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich(df: DataFrame, lookup: DataFrame, condition: Column) -> DataFrame:
-    """Add lookup attributes with a left join.
-
-    No match gives NULLs; several matches give one row each. The join
-    strategy is left to the optimizer and adaptive execution, which
-    broadcast a side only when its measured size is under the threshold.
-    """
-    return df.join(lookup, condition, "left")
-
-
 def not_in(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows of ``child`` for which ``child_col NOT IN (SELECT parent_col FROM parent)``.
 

@@ -164,23 +164,26 @@ def publish_gold(wh: Warehouse, silver: Mapping[str, DataFrame]) -> tuple[str, l
     return wh.write_layer("gold", {name: gold[name] for name in GOLD_TABLES})
 
 
+def published_gold(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Publish the star schema of the raw tables; its three tables as stored."""
+    wh = Warehouse.shared(spark)
+    run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
+    return wh.read_layer("gold", GOLD_TABLES, run_id)
+
+
 def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The customer dimension. It isn't published alone, since its keys must match a fact's."""
-    silver = build_silver(read_raw(spark, base_dir), RunSettings())
-    return build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    """Publish the star schema and return its customer dimension."""
+    return published_gold(spark, base_dir)["dim_customers"]
 
 
 def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The product dimension. It isn't published alone, since its keys must match a fact's."""
-    silver = build_silver(read_raw(spark, base_dir), RunSettings())
-    return build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    """Publish the star schema and return its product dimension."""
+    return published_gold(spark, base_dir)["dim_products"]
 
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the star schema and return its sales fact as stored."""
-    wh = Warehouse.shared(spark)
-    run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
-    return wh.read("gold", "fact_sales", run_id)
+    """Publish the star schema and return its sales fact."""
+    return published_gold(spark, base_dir)["fact_sales"]
 
 
 def dim_customers_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,9 +211,7 @@ def wide_sales(gold: Mapping[str, DataFrame]) -> DataFrame:
 
 def sales_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the star schema and return it as one wide table of sales lines."""
-    wh = Warehouse.shared(spark)
-    run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
-    return wide_sales(wh.read_layer("gold", GOLD_TABLES, run_id))
+    return wide_sales(published_gold(spark, base_dir))
 
 
 def describe_columns(name: str, table: DataFrame) -> DataFrame:
@@ -233,7 +234,5 @@ def describe_columns(name: str, table: DataFrame) -> DataFrame:
 
 def gold_data_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the star schema and return the data dictionary that its tables carry."""
-    wh = Warehouse.shared(spark)
-    run_id, _ = publish_gold(wh, build_silver(read_raw(spark, base_dir), RunSettings()))
-    tables = wh.read_layer("gold", GOLD_TABLES, run_id)
+    tables = published_gold(spark, base_dir)
     return functools.reduce(DataFrame.unionByName, [describe_columns(name, table) for name, table in tables.items()])

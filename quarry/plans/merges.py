@@ -112,12 +112,6 @@ def merge_ranked(stored: DataFrame, ranked: DataFrame) -> DataFrame:
     return first_per_key(stored.unionByName(ranked), ["cst_id"], [("_rank", "asc_nulls_last")])
 
 
-def merge_customers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The customers after merging a raw batch into ``stored`` (ranked records)."""
-    ranked = rank_customers(batch)
-    return ranked if stored is None else merge_ranked(stored, ranked)
-
-
 def customer_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
     return BucketedTable(spark, path, F.col("cst_id"), buckets)
 
@@ -209,7 +203,6 @@ def merged_products(table: BucketedTable) -> DataFrame:
 
 
 __all__ = [
-    "merge_customers",
     "merge_products",
     "merge_product_versions",
     "merged_customers",

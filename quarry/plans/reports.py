@@ -54,12 +54,12 @@ def country_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Per customer country: revenue, buying customers and orders."""
     per_order = fact.groupBy("customer_key", "order_number").agg(_sum0("sales_amount", "revenue"))
     dims = dim_customers.select(F.col("customer_key").alias("_ck"), "country")
-    joined = left_lookup(per_order, dims, "customer_key", "_ck")
-    return joined.groupBy("country").agg(
-        _sum0("revenue", "revenue"),
-        F.count_distinct("customer_key").alias("customers"),
-        F.count_distinct("order_number").alias("orders"),
-    )
+    # An order counts once per country and a customer once in all, so neither needs a distinct count.
+    per_customer = left_lookup(per_order.groupBy("customer_key").agg(_sum0("revenue", "revenue")), dims, "customer_key", "_ck")
+    customers = per_customer.groupBy("country").agg(_sum0("revenue", "revenue"), F.count("customer_key").alias("customers"))
+    placed = left_lookup(per_order, dims, "customer_key", "_ck").select(F.col("country").alias("_country"), "order_number")
+    orders = placed.distinct().groupBy("_country").agg(F.count("order_number").alias("orders"))
+    return customers.join(orders, F.col("country").eqNullSafe(F.col("_country"))).drop("_country")
 
 
 def top_customers(fact: DataFrame, dim_customers: DataFrame, k: int = 10) -> DataFrame:
@@ -74,7 +74,7 @@ def top_customers(fact: DataFrame, dim_customers: DataFrame, k: int = 10) -> Dat
     )
     top = per_customer.orderBy(F.col("revenue").desc(), F.col("customer_key").asc()).limit(k)
     names = dim_customers.select(F.col("customer_key").alias("_ck"), "customer_id", "first_name", "last_name")
-    ranked = top.join(names, top["customer_key"] == names["_ck"], "left")
+    ranked = names.join(F.broadcast(top), F.col("customer_key") == F.col("_ck"))  # k rows, each with a customer
     rank = F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("customer_key").asc()))
     return ranked.select(
         rank.cast("int").alias("revenue_rank"), "customer_key", "customer_id", "first_name", "last_name", "revenue"

@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.gold import GOLD_TABLES, dim_customers, dim_products
+from quarry.plans.gold import GOLD_TABLES
+from quarry.plans.layers import Layers
 from quarry.plans.store import Warehouse, new_run_id
 from quarry.schemas import GOLD, LOAD_TIME_COLUMN, SILVER
 from quarry.streaming.sales import stream_daily_totals, stream_fact_enrichment, stream_sales_to_silver
@@ -65,11 +66,7 @@ def fact_sales_stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse.shared(spark)
 
     def prepare(run_id: str) -> None:
-        tables = {
-            "dim_customers": dim_customers(spark, base_dir),
-            "dim_products": dim_products(spark, base_dir),
-            "fact_sales": spark.createDataFrame([], GOLD["fact_sales"]),
-        }
+        tables = Layers(spark, base_dir).gold | {"fact_sales": spark.createDataFrame([], GOLD["fact_sales"])}
         wh.write_layer("gold", tables, run_id, publish=False)
 
     run_id = _resume(wh, "fact_sales", base_dir, prepare)

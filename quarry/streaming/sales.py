@@ -152,6 +152,7 @@ def stream_daily_totals(
         batch_pairs = cleaned.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num").agg(
             F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("revenue")
         )
+        batch_pairs = batch_pairs.checkpoint()  # used several times below
         # Months the batch touches: bounded by the calendar, so they can be
         # listed and used as partition filters on the stored pairs.
         months = [r[0] for r in batch_pairs.select(F.trunc("order_date", "month")).distinct().collect()]

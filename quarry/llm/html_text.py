@@ -2,9 +2,10 @@
 
 The DOM trees of a host's pages are laid over each other by simple tree matching, which
 finds the largest set of matching nodes that keeps their order. The result, the host's
-wrapper, knows for each node which blocks of text all pages have there. These are template
-on hosts that mark no articles. Of the other blocks, those in the page's frame (menus, adverts, forms,
-comments and the like) are dropped too, and all others are kept.
+wrapper, counts for each node the pages that have it and the blocks of text that they have
+there. Blocks that nearly all pages repeat are template; what varies is content. Only marks
+that say what an element is for tell a menu or a reader's comment, which vary as well, from
+the article: these are left out too, unless the article itself lies inside them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import Any
 
@@ -39,23 +41,30 @@ _INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var br img wbr".split()
 )
-#: Elements and words in class, id or role that mark the frame around an article.
+#: Elements, and whole class names, ids and roles, that mark the frame around an article.
 _FRAME_TAGS = frozenset("head nav footer aside form button dialog menu".split())
 _FRAME_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "disqus footer form header menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related replies search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
-_ARTICLE_TAGS, _ARTICLE_NAMES = frozenset(("article", "main")), frozenset(("article", "main"))
+#: Elements that such names can mark; on a heading or paragraph they mean something else.
+_CONTAINERS = frozenset("div section ul ol dl table header details figure".split())
+_ARTICLE_NAMES = frozenset(("article", "main"))
+#: What an article has and its frame hasn't.
+_LANDMARKS = frozenset(("article", "main", "h1"))
 
 
 class Node:
-    """An element: its label, its own blocks of text, and its children."""
+    """An element: its tag, its names, its own blocks of text, and its children.
 
-    __slots__ = ("label", "names", "blocks", "children")
+    Names can differ from page to page, so only tags are matched between pages.
+    """
+
+    __slots__ = ("tag", "names", "blocks", "children")
 
-    def __init__(self, label: str, names: frozenset[str] = frozenset()):
-        self.label, self.names = label, names
+    def __init__(self, tag: str, names: frozenset[str] = frozenset()):
+        self.tag, self.names = tag, names
         self.blocks: list[tuple[int, str]] = []
         self.children: list[Node] = []
 
@@ -91,14 +100,14 @@ def parse(page: str) -> Node:
         flush()
         if closing:
             for k in range(len(stack) - 1, 0, -1):
-                if stack[k].label.partition(".")[0] == tag:
+                if stack[k].tag == tag:
                     del stack[k:]
                     break
             continue
-        if stack[-1].label.partition(".")[0] == "p" or (tag == "li" and stack[-1].label.partition(".")[0] == "li"):
+        if stack[-1].tag == "p" or (tag == "li" and stack[-1].tag == "li"):
             stack.pop()
         names = " ".join(filter(None, (x for m in _NAMES.findall(found[4] or "") for x in m))).lower() if found[4] else ""
-        node = Node(f"{tag}.{names}" if names else tag, frozenset(re.findall(r"[a-z]+", names)))
+        node = Node(tag, frozenset(names.split()))
         stack[-1].children.append(node)
         if tag not in _VOID and not (found[4] or "").endswith("/"):
             stack.append(node)
@@ -107,63 +116,99 @@ def parse(page: str) -> Node:
     return root
 
 
-def is_frame(node: Node, in_article: bool) -> bool:
-    tag = node.label.partition(".")[0]
-    if tag in _FRAME_TAGS or (tag == "header" and not in_article):
-        return True
-    return bool(node.names & _FRAME_NAMES) and tag not in ("html", "body", "main", "article")
+def is_article(node: Node) -> bool:
+    return node.tag in _ARTICLE_NAMES or bool(node.names & _ARTICLE_NAMES)
+
 
+def landmarks(node: Node) -> int:
+    """The articles and main headings in an element."""
+    return (node.tag in _LANDMARKS) + sum(map(landmarks, node.children))
 
-def is_article(node: Node) -> bool:
-    return node.label.partition(".")[0] in _ARTICLE_TAGS or bool(node.names & _ARTICLE_NAMES)
+
+def letters(node: Node) -> int:
+    return sum(len(block) for _, block in node.blocks) + sum(map(letters, node.children))
 
 
-# A wrapper node is a list: label, pages that have it, digests of the blocks of
-# text that all of these have, whether it is frame, whether it is an article, children.
-LABEL, PAGES, SAME, FRAME, ARTICLE, CHILDREN = range(6)
+def content(page: Node) -> list[tuple[int, str, str]]:
+    """``(place, path, text)`` of a page's blocks outside its frame.
+
+    An element marked as frame isn't if it holds the whole article: all of the page's
+    landmarks, or most of its text where it has none. If the page marks articles, only these
+    are taken.
+    """
+    marks, size = landmarks(page), letters(page)
+    found: list[tuple[bool, tuple[int, str, str]]] = []
+
+    def is_frame(node: Node, in_article: bool) -> bool:
+        named = node.tag in _CONTAINERS and not node.names.isdisjoint(_FRAME_NAMES)
+        if not (named or node.tag in _FRAME_TAGS or (node.tag == "header" and not in_article)):
+            return False
+        return node.tag == "head" or (landmarks(node) < marks if marks else 2 * letters(node) <= size)
+
+    def collect(node: Node, path: str, in_article: bool) -> None:
+        in_article = in_article or is_article(node)
+        found.extend((in_article, (place, path, block)) for place, block in node.blocks)
+        for child in node.children:
+            if not is_frame(child, in_article):
+                collect(child, f"{path}/{child.tag}", in_article)
+
+    collect(page, "", False)
+    any_article = any(marked for marked, _ in found)
+    return sorted(block for marked, block in found if marked or not any_article)
+
+
+# A wrapper node is a list: tag, pages that have it, how many of them have which blocks of
+# text there (by digest), and children.
+TAG, PAGES, TEXTS, CHILDREN = range(4)
+#: Nodes and texts that fewer than one in so many pages have are dropped from a wrapper,
+#: which so stays as small as a few pages, however many it is learnt from.
+RARE = 16
+#: Wrappers of one host that one task lays over each other.
+FAN_IN = 200
 
 
 def digest(text: str) -> str:
     return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest()
 
 
-def wrapper_of(node: Node, in_article: bool = False) -> list[Any]:
+def wrapper_of(node: Node) -> list[Any]:
     """A page's own wrapper; equal neighbours, such as an article's paragraphs, become one node."""
     children: list[list[Any]] = []
-    article = in_article or is_article(node)
     for child in node.children:
-        one = wrapper_of(child, article)
-        if children and children[-1][LABEL] == one[LABEL]:
-            children[-1] = merge(children[-1], one, repeated=True)
+        one = wrapper_of(child)
+        if children and children[-1][TAG] == one[TAG]:
+            merge(children[-1], one, repeated=True)
         else:
             children.append(one)
-    return [node.label, 1, [digest(block) for _, block in node.blocks], is_frame(node, in_article), is_article(node), children]
+    return [node.tag, 1, {digest(block): 1 for _, block in node.blocks}, children]
 
 
-def merge(a: list[Any], b: list[Any], repeated: bool = False) -> list[Any]:
-    """Lay two wrappers with the same label over each other.
+def merge(a: list[Any], b: list[Any], repeated: bool = False) -> None:
+    """Lay wrapper ``b`` over ``a``, which has the same tag.
 
     If they are ``repeated`` nodes of one page, that page has the blocks of both.
     """
-    pages = a[PAGES] if repeated else a[PAGES] + b[PAGES]
     if repeated:
-        same = a[SAME]
-        same += b[SAME]
+        a[TEXTS] |= b[TEXTS]
     else:
-        both = set(a[SAME]).intersection(b[SAME])
-        same = [one for one in a[SAME] if one in both]
-    return [a[LABEL], pages, same, a[FRAME], a[ARTICLE], _merge_children(a[CHILDREN], b[CHILDREN], repeated)]
+        a[PAGES] += b[PAGES]
+        for text, pages in b[TEXTS].items():
+            a[TEXTS][text] = a[TEXTS].get(text, 0) + pages
+    a[CHILDREN] = _merge_children(a[CHILDREN], b[CHILDREN], repeated)
 
 
 def _merge_children(a: list[list[Any]], b: list[list[Any]], repeated: bool) -> list[list[Any]]:
-    if [x[LABEL] for x in a] == [x[LABEL] for x in b]:
-        return [merge(x, y, repeated) for x, y in zip(a, b, strict=True)]
+    if [x[TAG] for x in a] == [x[TAG] for x in b]:
+        for x, y in zip(a, b, strict=True):
+            merge(x, y, repeated)
+        return a
     best = _matching(a, b)
     out, i, j = [], len(a), len(b)
     while i or j:
-        if i and j and a[i - 1][LABEL] == b[j - 1][LABEL] and best[i][j] > max(best[i - 1][j], best[i][j - 1]):
+        if i and j and a[i - 1][TAG] == b[j - 1][TAG] and best[i][j] > max(best[i - 1][j], best[i][j - 1]):
             i, j = i - 1, j - 1
-            out.append(merge(a[i], b[j], repeated))
+            merge(a[i], b[j], repeated)
+            out.append(a[i])
         elif i and (not j or best[i - 1][j] >= best[i][j - 1]):
             i -= 1
             out.append(a[i])
@@ -178,64 +223,52 @@ def _matching(a: list[list[Any]], b: list[list[Any]]) -> list[list[int]]:
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a, 1):
         for j, y in enumerate(b, 1):
-            same = 1 + _matching(x[CHILDREN], y[CHILDREN])[-1][-1] if x[LABEL] == y[LABEL] else 0
+            same = 1 + (_matching(x[CHILDREN], y[CHILDREN])[-1][-1] if x[CHILDREN] and y[CHILDREN] else 0) if x[TAG] == y[TAG] else 0
             best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + same)
     return best
 
 
-#: Pages from which on text that never varied counts as template.
-ENOUGH_PAGES = 3
+def pruned(node: list[Any], pages: int) -> list[Any]:
+    """The wrapper without what hardly any of its ``pages`` have."""
+    texts = {text: n for text, n in node[TEXTS].items() if n * RARE >= pages}
+    return [node[TAG], node[PAGES], texts, [pruned(x, pages) for x in node[CHILDREN] if x[PAGES] * RARE >= pages]]
 
 
-def content_paths(wrapper: list[Any]) -> dict[str, list[str]]:
-    """Where a host keeps its text: paths of labels to take, and blocks inside them to leave out.
+#: Pages that must have a block, and their least share among those with the node, for it to be template.
+ENOUGH_PAGES, TEMPLATE_SHARE = 3, 0.9
+#: If more characters than this, and most of a page's content, repeat on all pages, the pages
+#: are copies of each other, and nothing is template.
+COPIED = 200
+
+
+def template_of(wrapper: list[Any]) -> list[str]:
+    """The template's blocks: path and digest of each text that nearly all pages have there."""
+    out: list[str] = []
+
+    def look(nodes: list[list[Any]], path: str, pages: int) -> None:
+        pages = min(pages, sum(node[PAGES] for node in nodes))
+        texts, children = Counter(), {}
+        for node in nodes:  # siblings of one path, which differ in their neighbours
+            texts.update(node[TEXTS])
+            for child in node[CHILDREN]:
+                children.setdefault(child[TAG], []).append(child)
+        out.extend(f"{path} {text}" for text, n in texts.items() if n >= max(ENOUGH_PAGES, TEMPLATE_SHARE * pages))
+        for tag, same in children.items():
+            look(same, f"{path}/{tag}", pages)
+
+    look([wrapper], "", wrapper[PAGES])
+    return sorted(out)
 
-    If the host marks articles, these are taken whole but for frame nodes: an article that
-    several pages repeat is no template. Otherwise the whole page is taken, without frame
-    nodes and the blocks that all pages have. A block is given by its path and digest, since
-    siblings share a path.
-    """
-    articles: list[str] = []
-    constant: list[str] = []
-
-    def look(node: list[Any], path: str) -> None:
-        if node[FRAME]:
-            return
-        if node[ARTICLE]:
-            articles.append(path)
-            return
-        if node[PAGES] >= ENOUGH_PAGES:
-            constant.extend(f"{path} {one}" for one in node[SAME])
-        for child in node[CHILDREN]:
-            look(child, f"{path}/{child[LABEL]}")
-
-    look(wrapper, "")
-    if articles:
-        return {"take": sorted(set(articles)), "leave": []}
-    return {"take": [""], "leave": sorted(set(constant))}
-
-
-def main_text(page: str, paths: dict[str, list[str]]) -> str:
-    """The page's blocks of text under ``paths``, in order, one per line."""
-    take, leave = set(paths["take"]), set(paths["leave"])
-    root = parse(page)
-
-    def collect(node: Node, path: str, inside: bool, in_article: bool, blocks: list[tuple[int, str]]) -> None:
-        if is_frame(node, in_article):
-            return
-        inside = inside or path in take
-        in_article = in_article or is_article(node)
-        if inside:
-            blocks += [(k, block) for k, block in node.blocks if not leave or f"{path} {digest(block)}" not in leave]
-        for child in node.children:
-            collect(child, f"{path}/{child.label}", inside, in_article, blocks)
 
-    blocks: list[tuple[int, str]] = []
-    collect(root, "", False, False, blocks)
-    if not blocks:  # a page unlike the others of its host, or one that they all copy
-        leave = set()
-        collect(root, "", True, False, blocks)
-    return "\n".join(block for _, block in sorted(blocks))
+def main_text(page: str, template: list[str]) -> str:
+    """The page's content without the host's template, a block per line."""
+    left_out = set(template)
+    blocks = content(parse(page))
+    own = [text for _, path, text in blocks if f"{path} {digest(text)}" not in left_out] if left_out else [x[2] for x in blocks]
+    copied = sum(len(text) for _, _, text in blocks) - sum(map(len, own))
+    if not own or copied > max(COPIED, sum(map(len, own))):
+        own = [text for _, _, text in blocks]
+    return "\n".join(own)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -244,6 +277,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Returns ``id``, ``url`` and ``text``. Character references are decoded, white space
     within a block becomes one space, and blocks are joined by newlines in page order. Null
     and empty pages give an empty text. Pages without a host form a group of their own.
+    Repeated rows each have their text, and count as pages of their own.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
@@ -253,32 +287,34 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             hosts: dict[str, list[Any]] = {}
             for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 one = wrapper_of(parse(page))
-                hosts[host] = merge(hosts[host], one) if host in hosts else one
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(map(json.dumps, hosts.values()), pa.string())], ["host", "wrapper"]
-            )
+                if host in hosts:
+                    merge(hosts[host], one)
+                else:
+                    hosts[host] = one
+            small = [json.dumps(pruned(w, w[PAGES])) for w in hosts.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(small, pa.string())], ["host", "wrapper"])
 
     def combine(table: pa.Table) -> pa.Table:
-        merged = None
-        for text in table.column("wrapper"):
-            merged = json.loads(text.as_py()) if merged is None else merge(merged, json.loads(text.as_py()))
-        return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(merged)]})
+        first, *others = (json.loads(text.as_py()) for text in table.column("wrapper"))
+        for other in others:
+            merge(first, other)
+        return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(pruned(first, first[PAGES]))]})
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [json.dumps(content_paths(json.loads(w))) for w in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["host", "paths"])
+            found = [template_of(json.loads(w)) for w in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["host", "template"])
 
-    wrappers = rows.select("host", "html").mapInArrow(learn, "host string, wrapper string")
-    # A host with very many pages has a wrapper from each task; these are merged in two steps.
-    part = F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")
-    wrappers = wrappers.groupBy("host", part).applyInArrow(combine, "host string, wrapper string")
-    wrappers = wrappers.groupBy("host").applyInArrow(combine, "host string, wrapper string")
-    paths = stored(wrappers.mapInArrow(finish, "host string, paths string"), "wrappers")
+    wrappers = stored(rows.select("host", "html").mapInArrow(learn, "host string, wrapper string"), "page_wrappers")
+    most = wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+    while most > 1:  # hosts with very many pages take several rounds
+        most = -(-most // FAN_IN)
+        part = F.pmod(F.xxhash64("wrapper"), F.lit(most)).alias("part")
+        wrappers = stored(wrappers.groupBy("host", part).applyInArrow(combine, "host string, wrapper string"), "host_wrappers")
+    templates = stored(wrappers.mapInArrow(finish, "host string, template array<string>"), "templates")
 
     @F.arrow_udf("string")
-    def texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
-        both = zip(pages.to_pylist(), paths.to_pylist(), strict=True)
-        return pa.array([main_text(page, json.loads(where)) for page, where in both], pa.string())
+    def texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array(map(main_text, pages.to_pylist(), templates.to_pylist()), pa.string())
 
-    return rows.join(paths, "host").select("id", "url", texts("html", "paths").alias("text"))
+    return rows.join(templates, "host").select("id", "url", texts("html", "template").alias("text"))

@@ -1,7 +1,10 @@
+import json
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.html_text import extract_text, main_text
+from quarry.llm.html_text import extract_text, main_text, merge, parse, pruned, template_of, wrapper_of
 from quarry.llm.url_rules import Rule, build_cascade, is_listed, judge_urls
 
 PAGE = (
@@ -17,10 +20,10 @@ def _extracted(spark, pages):
     return [r.text for r in extract_text(rows).orderBy("id").collect()]
 
 
-def test_marked_articles_are_taken_whole(spark):
-    article = "<article><header><h1>Title &amp; {k}</h1></header><p>One\n  <b>bold</b>word<br>two<p>Same on all</article>"
+def test_marked_articles_are_taken_without_what_all_pages_say(spark):
+    article = "<article><header class='entry-header'><h1>Title &amp; {k}</h1></header><p>One {k}\n  <b>bold</b>word<br>two<p>Subscribe to our letter</article>"
     pages = [("http://a.org/x", PAGE.replace("{article}", article).replace("{k}", str(k))) for k in range(4)]
-    assert _extracted(spark, pages) == [f"Title & {k}\nOne boldword two\nSame on all" for k in range(4)]
+    assert _extracted(spark, pages) == [f"Title & {k}\nOne {k} boldword two" for k in range(4)]
 
 
 def test_unmarked_articles_are_found_by_what_varies(spark):
@@ -49,11 +52,46 @@ def test_constant_lines_do_not_take_their_siblings_along(spark):
     assert _extracted(spark, [("http://r.org", "<p>A page with copies</p>")] * 3) == ["A page with copies"] * 3
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=form1><nav>Menu {k}</nav><h1>Head {k}</h1><p>Story {k}</p></form>",
+        "<form id=form1><div class=menu>Menu {k}</div><p>Head {k}</p><p>Story {k} is much longer than the menu</p></form>",
+        "<div class='layout with-sidebar'><div class=sidebar>See {k}</div><h2>Head {k}</h2><p>Story {k} goes on</p></div>",
+        "<article id=post-{k}><h1>Head {k}</h1><p class=share-price>Story {k}</p><div class='ad'>Buy {k}</div></article>",
+        "<main><h1>Head {k}</h1><p>Story {k}</p><section class=comments><article>I say {k}</article></section></main>",
+    ],
+)
+def test_marks_alone_do_not_make_a_frame(spark, page):
+    texts = _extracted(spark, [("http://f.org/x", page.replace("{k}", str(k))) for k in range(4)])
+    assert [[line[:7] for line in text.split("\n")] for text in texts] == [[f"Head {k}", f"Story {k}"[:7]] for k in range(4)]
+
+
+def test_edited_copies_are_no_template(spark):
+    story = "".join(f"<p>Paragraph {k} of a long story that several pages tell.</p>" for k in range(9))
+    pages = [("http://c.org/x", f"<article><h1>Copy {k}</h1>{story}</article>") for k in range(4)]
+    assert [text.count("\n") for text in _extracted(spark, pages)] == [9] * 4
+
+
+def test_wrappers_stay_small_and_take_time_in_proportion():
+    def learnt(n):
+        started = time.process_time()
+        whole = wrapper_of(parse(""))
+        for k in range(n):
+            body = "".join(f"<{'p' if (k >> j) & 1 else 'ul'} id=x{k}>Text {k} {j}</p></ul>" for j in range(8))
+            merge(whole, wrapper_of(parse(f"<article id='post-{k}' class='c{k}'>{body}<p>By us</p></article>")))
+        return time.process_time() - started, len(json.dumps(pruned(whole, n))), template_of(pruned(whole, n))
+
+    learnt(100)
+    (short, small, template), (long, same, again) = learnt(1000), learnt(4000)
+    assert long < 8 * short and same < 2 * small and len(template) == len(again) == 1
+
+
 def test_odd_pages_have_a_text(spark):
     pages = [(None, None), ("http://c.org", ""), ("c", "plain &lt;text&gt;"), ("http://d.org/", "<p>cut off <b"), ("http://e.org", "<p>" * 300 + "deep")]
     assert _extracted(spark, pages) == ["", "", "plain <text>", "cut off", "deep"]
     assert _extracted(spark, pages[:0]) == []
-    assert main_text("<article>x<", {"take": ["/article"], "leave": []}) == "x<"
+    assert main_text("<article>x<", []) == "x<"
 
 
 def _fits(host, path, rules):

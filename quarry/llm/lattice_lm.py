@@ -1,11 +1,11 @@
 """Language-model scores of texts from the lattice of all their subword segmentations.
 
 The pieces and their first scores come from an existing tokenizer's vocabulary. Spark counts
-the corpus's words, and the pieces' scores are fitted to them. A word's probability is the sum
-over every way to write it: in pieces, which a forward recursion in log space adds up, or, if
-the corpus has it, as one arc across the lattice. A text's is the product over its words and
-the end. Single bytes are pieces too, so every text has a probability, and the probabilities
-of all texts add up to 1 at most.
+the corpus's words, and the pieces' scores are fitted to them. A word's probability, whether
+the corpus has it or not, is the sum over every way to write it in pieces, which a forward
+recursion in log space adds up. A text's is the product over its words and the end. Single
+bytes are pieces too, so every text has a probability, and the probabilities of all texts add
+up to 1 at most.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from quarry.llm.labelled import held_out
 from quarry.llm.staging import steps, stored, utf8
 from quarry.llm.words import SPACED, Words, mix, words
 
-#: The most frequent words, whose figures every task has at hand; the others' are joined.
+#: At most so many frequent words have their figures at hand in every task; the others' are joined.
 FREQUENT_WORDS = 1 << 18
 #: Rounds in which piece probabilities are fitted.
 ROUNDS = 2
@@ -197,55 +197,44 @@ def score_corpus(
     counts = training.select("text").mapInArrow(count, "hash long, word binary, n long")
     counts = stored(counts.groupBy("hash", "word").agg(F.sum("n").alias("n")), "words")
     ends = training.count()
-    distinct, total, once = counts.agg(
-        F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)
-    ).first()
+    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_tokens = total + ends
     pieces = fit(read_vocabulary(vocabulary), counts) if total else read_vocabulary(vocabulary)
-    # The share of tokens that were seen once estimates that of tokens never seen.
-    new = min(max(once / max(1, total), 1e-3), 0.5) if total else 1.0
-    words_share = total / max(1, train_tokens) if total else 0.5
+    # Each token is either the end or a word, which is then spelled out.
+    end_share = ends / train_tokens if total else 0.5
 
-    def logs(n, spelling, log=np.log, exp=np.exp):
-        """Log probability of words seen ``n`` times with this log probability of the spelling."""
-        return log((1 - new) * n / max(1, train_tokens) + new * words_share * exp(spelling))
-
-    top = counts.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).toArrow()
+    top = frequent_words(counts).toArrow()
     hashes = top.column("hash").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     frequent = hashes[order]
-    n = top.column("n").to_numpy()[order]
-    base = np.log10(n + 0.1)
+    base = np.log10(top.column("n").to_numpy()[order] + 0.1)
     spelled = top.column("word").to_pylist()
-    lattice = logs(n, word_scores([spelled[k] for k in order], pieces))
-    unseen = math.log(new * words_share)
+    lattice = word_scores([spelled[k] for k in order], pieces)
     top = spelled = None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            yield _score_step(batch, frequent, base, lattice, unseen, pieces)
+            yield _score_step(batch, frequent, base, lattice, pieces)
 
     schema = (
         f"id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double, "
-        "rare array<struct<hash: bigint, times: bigint, spelling: double>>"
+        "rare array<struct<hash: bigint, times: bigint>>"
     )
     scored = rows.select("id", "text", "held_out").mapInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.inline("rare"))
-    # A rare word was scored as unseen; add what its count makes of it.
-    gain = logs(F.col("n"), F.col("spelling"), F.log, F.exp) - F.col("spelling") - unseen
+    # For the base score a rare word counted as unseen; add what its count makes of it.
     seen = (
         rare.join(counts.select("hash", "n"), "hash")
         .groupBy("row")
         .agg(
             F.sum("times").alias("more_known"),
             F.sum(F.col("times") * (F.log10(F.col("n") + 0.1) + 1)).alias("more_base"),
-            F.sum(F.col("times") * gain / math.log(10)).alias("more_score"),
         )
     )
     share = math.log10(train_tokens + 0.1 * (distinct + (ends > 0) + 1))
     end_base = math.log10(ends + 0.1)
-    end_score = math.log10(ends / train_tokens if ends else 0.5)
+    word = math.log10(1 - end_share)
     return scored.join(seen, "row", "left").select(
         "id",
         "held_out",
@@ -253,11 +242,11 @@ def score_corpus(
         (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + end_base - (F.col("n_tokens") + 1) * share).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) + end_score).alias("score"),
+        (F.col("score") + F.col("n_tokens") * word + math.log10(end_share)).alias("score"),
     )
 
 
-def _score_step(batch: pa.RecordBatch, frequent, base, lattice, unseen: float, pieces: Pieces) -> pa.RecordBatch:
+def _score_step(batch: pa.RecordBatch, frequent, base, lattice, pieces: Pieces) -> pa.RecordBatch:
     """Scores of some texts; words that aren't frequent count as unseen for now and are listed."""
     found: Words = words(utf8(batch.column(1)), SPACED)
     n = np.diff(found.offsets)
@@ -268,16 +257,14 @@ def _score_step(batch: pa.RecordBatch, frequent, base, lattice, unseen: float, p
     spelled = [found.spelled(k) for k in np.flatnonzero(~known)[first]]
     logs = np.empty(len(known))
     logs[known] = lattice[at[known]]
-    spellings = word_scores(spelled, pieces)
-    logs[~known] = unseen + spellings[again]
+    logs[~known] = word_scores(spelled, pieces)[again]
     bases = np.full(len(known), -1.0)  # log10 of 0.1
     bases[known] = base[at[known]]
     pairs, times = np.unique(doc[~known] * len(rare) + again, return_counts=True)
     ends = np.searchsorted(pairs, np.arange(len(n) + 1) * len(rare)).astype(np.int32)
     which = pairs % max(1, len(rare))
     listed = pa.StructArray.from_arrays(
-        [pa.array(rare[which].view(np.int64)), pa.array(times.astype(np.int64)), pa.array(spellings[which])],
-        ["hash", "times", "spelling"],
+        [pa.array(rare[which].view(np.int64)), pa.array(times.astype(np.int64))], ["hash", "times"]
     )
     return pa.RecordBatch.from_arrays(
         [
@@ -293,21 +280,32 @@ def _score_step(batch: pa.RecordBatch, frequent, base, lattice, unseen: float, p
     )
 
 
-def fit(pieces: Pieces, counts: DataFrame) -> Pieces:
-    """Fit the pieces' probabilities to the column ``word`` by expectation maximisation.
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The rows of ``counts`` from some ``n`` on, at most ``FREQUENT_WORDS``.
 
-    Every different word counts once: the pieces are for words that the corpus lacks, and
-    those are more like its many rare words than like its few frequent ones.
+    The least ``n`` follows from how many words have which order of magnitude, so nothing is sorted.
     """
+    size = F.floor(16 * F.log2("n"))
+    room, least = FREQUENT_WORDS, None
+    for row in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        room -= row.words
+        if room < 0:
+            break
+        least = row.size
+    return counts.where(size >= least) if least is not None else counts.limit(0)
+
+
+def fit(pieces: Pieces, counts: DataFrame) -> Pieces:
+    """Fit the pieces' probabilities to the words of ``counts`` by expectation maximisation."""
     for _ in range(ROUNDS):
 
         def expect(batches: Iterator[pa.RecordBatch], pieces: Pieces = pieces) -> Iterator[pa.RecordBatch]:
             expected = np.zeros(len(pieces.hashes))
             for batch in steps(batches, _STEP):
-                expected += word_scores(batch.column(0).to_pylist(), pieces, np.ones(batch.num_rows))
+                expected += word_scores(batch.column(0).to_pylist(), pieces, batch.column(1).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(expected))), pa.array(expected)], ["piece", "n"])
 
-        summed = counts.select("word").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(F.sum("n"))
+        summed = counts.select("word", "n").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(F.sum("n"))
         n = np.full(len(pieces.hashes), 0.01)
         for piece, times in summed.collect():  # a row per piece of the vocabulary
             n[piece] += times

@@ -213,7 +213,7 @@ def mixed_texts(
         for batch in steps(batches, 200):
             out = []
             for id_, source, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                all_words = text.encode().split()
+                all_words = (text or "").encode().split()
                 for s in spans:
                     part = all_words[s["first_word"] : s["first_word"] + s["n_words"]]
                     out.append((s["shard"], s["slot"], source, id_, s["first_word"], len(part), b" ".join(part).decode()))

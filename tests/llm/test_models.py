@@ -81,6 +81,34 @@ def test_corpus_scores_match_counts(spark, documents, plain, monkeypatch):
     assert score_corpus(documents.limit(0), VOCABULARY).collect() == []
 
 
+def test_scores_of_texts_match_brute_force(spark, monkeypatch):
+    weights = {b" ": 0.2, b" a": 0.1, b"a": 0.2, b"b": 0.1, b"ab": 0.2, b"ba": 0.05, b"aba": 0.15}
+    monkeypatch.setattr(lattice_lm, "read_vocabulary", lambda path: _pieces(weights)[0])
+    monkeypatch.setattr(lattice_lm, "ROUNDS", 0)  # keep the given scores
+    monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", 2)
+    texts = {k: " ".join("ab" * (j % 3) + "a" for j in range(k % 7)) for k in range(40)}
+
+    def ways(text):
+        return 1.0 if not text else sum(w * ways(text[len(p) :]) for p, w in weights.items() if text.startswith(p))
+
+    rows = score_corpus(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), VOCABULARY).collect()
+    trained = [texts[r.id].split() for r in rows if not r.held_out]
+    end = len(trained) / (len(trained) + sum(map(len, trained)))
+    for r in rows:
+        want = math.log10(end) + sum(math.log10((1 - end) * ways(b" " + w.encode())) for w in texts[r.id].split())
+        assert r.score == pytest.approx(want)
+    assert len(rows) == 40 and any(r.held_out for r in rows)
+
+
+def test_frequent_words_are_bounded(spark, monkeypatch):
+    counts = spark.createDataFrame([(k, str(k), 1 + 500 // (k + 1)) for k in range(900)], "hash long, word string, n long")
+    for most in (0, 1, 30, 5000):
+        monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", most)
+        got = [r.n for r in lattice_lm.frequent_words(counts).collect()]
+        assert len(got) <= most and (most < 30 or len(got) > most // 2 or len(got) == 900)
+        assert sorted(got, reverse=True) == sorted((1 + 500 // (k + 1) for k in range(900)), reverse=True)[: len(got)]
+
+
 #: Made up for the test: harmless sentences, some with an invented insult.
 CALM = ["the %s meadow lies by the quiet river %d", "we walk home from the %s market at noon %d"]
 COLOURS = ["green", "silver", "yellow", "purple", "white"]

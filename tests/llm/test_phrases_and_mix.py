@@ -99,3 +99,9 @@ def test_mix_of_nothing(documents):
     assert sized.count() == spans.count() == 0
     sized, spans = mixing.mix_sources(documents)
     assert sized.count() == documents.count()
+
+
+def test_rows_that_repeat_an_id_can_lack_a_text(spark):
+    docs = spark.createDataFrame([(1, "a b c " * 50, "s"), (1, None, "s"), (2, "d e " * 50, "s")], "doc_id long, text string, source string")
+    mixed = mixing.mixed_texts(docs, mixing.mix_sources(docs, block_words=16)[1]).collect()
+    assert mixed and all(set(r.text.split()) <= set("abcde") for r in mixed)

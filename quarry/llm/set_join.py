@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -268,10 +269,35 @@ def _links(rows: DataFrame, classes: DataFrame, near: DataFrame, shingle_words:
     return blocks.groupBy("centre", "a", "b").applyInArrow(compare, "a long, b long")
 
 
+def sharing_rare(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, the later ones that have one of its rarest elements among their own rarest.
+
+    Of sets this similar, each lacks so few elements of the other that its rarest ones, one
+    more than it may lack, can't all be missing there.
+    """
+    n = np.array([len(s) for s in sets], np.int64)
+    owner = np.repeat(np.arange(len(sets)), n)
+    _, element, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((element, counts[element], owner))
+    place = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)
+    rare = place <= (n - -(-percent * n // 100))[owner]  # rows stay with their owner
+    element, owner = element[order][rare], owner[rare]
+    by_element = np.lexsort((owner, element))
+    having, sorted_elements = owner[by_element], element[by_element]
+    first, after = (np.searchsorted(sorted_elements, element, side) for side in ("left", "right"))
+    shared = after - first > 1
+    owner, first, after = owner[shared], first[shared], after[shared]
+    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
+    for a, b in pairwise([*starts.tolist(), len(owner)]):
+        others = np.unique(np.concatenate([having[x:y] for x, y in zip(first[a:b].tolist(), after[a:b].tolist(), strict=True)]))
+        yield int(owner[a]), others[others > owner[a]]
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between ``sets`` that connect everything that links connect, and no more.
 
-    A pair is compared exactly unless it is connected already or too different: each
+    Linked sets share one of their rarest elements, so only sets that do are looked at. Such
+    a pair is compared exactly unless it is connected already or too different: each
     element that only one of two sets has flips one bit of their parity sketches, so the
     sketches' distance never exceeds that of the sets.
     """
@@ -285,8 +311,8 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
         sketches[k] = np.packbits(flips.astype(np.uint8))
     sketches = sketches.view(np.uint64)
     group, found = np.arange(len(sets)), []
-    for i in range(len(sets) - 1):
-        rest = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+    for i, rest in sharing_rare(sets, percent):
+        rest = rest[group[rest] != group[i]]
         most = (n[rest] + n[i]) * (100 - percent) // (100 + percent)
         rest = rest[np.abs(n[rest] - n[i]) <= most]
         most = (n[rest] + n[i]) * (100 - percent) // (100 + percent)

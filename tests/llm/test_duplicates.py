@@ -10,6 +10,7 @@ from quarry.llm.components import connected_components
 from quarry.llm.exact_dedup import chunks, exact_duplicates
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.set_join import bands, segment_keys, similar_documents, spanning_links
+from quarry.llm.words import shingles, words
 
 
 @pytest.mark.parametrize("identifier_bytes", [16, 1])  # one byte makes different chunks share identifiers
@@ -107,3 +108,11 @@ def test_line_windows_stay_once(documents, plain):
     assert got[3].text is None and got[5].text == texts[5] and got[10].text == texts[10]
     assert rows.count() == len(plain)
     assert drop_repeated_lines(documents.limit(0)).collect() == []
+
+
+def test_texts_from_one_template_are_not_compared_in_pairs():
+    texts = [b"we hereby tell you that your order number %d has left our house today and will reach you in three days" % k for k in range(3000)]
+    sets = shingles(words(texts), 4)
+    assert sum(len(others) for _, others in set_join.sharing_rare(sets, 85)) == 0 and spanning_links(sets, 85) == []
+    copies = [*sets[:50], *(np.append(s, np.uint64(1)) for s in sets[:50])]
+    assert sorted(spanning_links(copies, 85)) == [(k, 50 + k) for k in range(50)]

@@ -13,9 +13,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ _ENDS = np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS)] = True
 
 #: Words of the longest phrase; counters of a summary; distinct sequences that a task gathers
-#: before it passes them on; bits of the filter that spares the second pass rare sequences;
-#: bytes of text whose sequences are looked at together.
-LONGEST, COUNTERS, GATHERED, FILTER_BITS, STEP_BYTES = 4, 1 << 19, 1 << 20, 1 << 26, 1 << 20
+#: before it passes them on; bits and probes of the Bloom filter that spares the second pass
+#: rare sequences; bytes of text whose sequences are looked at together.
+LONGEST, COUNTERS, GATHERED, FILTER_BITS, PROBES, STEP_BYTES = 4, 1 << 19, 1 << 20, 1 << 26, 3, 1 << 20
 
 
 class Summary:
@@ -110,9 +112,21 @@ def parted(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(32)) % np.uint64(parts), hashes.astype(np.uint32)
 
 
-def filter_bits(part: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """The place in the filter of each partition's key."""
-    return mix((part.astype(np.uint64) << np.uint64(32)) | key) & np.uint64(FILTER_BITS - 1)
+def filter_bits(part: np.ndarray, key: np.ndarray) -> Iterator[np.ndarray]:
+    """The places in the filter of each partition's key, one array per probe."""
+    h = (part.astype(np.uint64) << np.uint64(32)) | key
+    for _ in range(PROBES):
+        h = mix(h + np.uint64(1))
+        yield (h & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+
+def may_be_frequent(table: np.ndarray, hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The places of the sequences that the filter lets through."""
+    left = np.arange(len(hashes))
+    for probe in range(PROBES):
+        bits = next(islice(filter_bits(*parted(hashes[left], parts)), probe, None))
+        left = left[(table[bits >> 6] >> (bits & 63)) & 1 == 1]
+    return left
 
 
 def frequent_sequences(docs: DataFrame, threshold: int, parts: int, counters: int = COUNTERS) -> DataFrame:
@@ -156,7 +170,7 @@ def frequent_sequences(docs: DataFrame, threshold: int, parts: int, counters: in
             yield survivors(part, summary)
 
     def survivors(part: int, summary: Summary) -> pa.RecordBatch:
-        bits = filter_bits(np.full(1, part), summary.survivors()).astype(np.int64)
+        bits = np.concatenate(list(filter_bits(np.full(1, part), summary.survivors())))
         return pa.RecordBatch.from_arrays([pa.array(bits >> 6), pa.array((bits & 63).astype(np.int32))], ["cell", "bit"])
 
     sent = docs.mapInArrow(gather, "part long, keys array<int>, counts array<int>")
@@ -187,17 +201,47 @@ class Tally:
         for name, new in (("counts", counts[~known]), ("index", index), ("keys", keys[~known])):
             setattr(self, name, np.insert(getattr(self, name), at[~known], new))
 
-    def batch(self) -> pa.RecordBatch:
-        """A row per sequence, and one without a phrase for all words of each language."""
-        counts = np.empty(len(self.counts), np.int64)
-        counts[self.index] = self.counts
+    def batch(self, parts: int) -> pa.RecordBatch:
+        """A row per partition with lists of its sequences.
+
+        An entry without a phrase counts all words of its language.
+        """
         rows = [*self.spelled, *((language, None, 0) for language in self.total)]
+        part, counts = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        part[self.index], counts[self.index] = parted(self.keys, parts)[0], self.counts
+        counts[len(self.spelled) :] = list(self.total.values())
+        order = np.argsort(part, kind="stable")
         lang, phrase, size = zip(*rows, strict=True) if rows else ((), (), ())
-        counts = np.append(counts, np.fromiter(self.total.values(), np.int64, len(self.total)))
-        phrases = pa.array(phrase, pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), phrases, pa.array(size, pa.int32()), pa.array(counts)], ["lang", "phrase", "n_words", "f"]
-        )
+        columns = [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(size, pa.int32()), pa.array(counts)]
+        named, first = np.unique(part[order], return_index=True)
+        bounds = pa.array(np.append(first, len(rows)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(bounds, column.take(pa.array(order))) for column in columns]
+        return pa.RecordBatch.from_arrays([pa.array(named), *lists], ["part", *COUNTED])
+
+
+#: A language, a phrase, its words and its count.
+COUNTED = ("lang", "phrase", "n_words", "f")
+
+
+def added_up(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """The sums of a partition's counts, of sequences that reach ``threshold``.
+
+    No more different ones are held than the filter lets through, and those not added up yet.
+    """
+    waiting: list[pa.Table] = []
+
+    def total() -> pa.Table:
+        table = pa.concat_tables(waiting).group_by(list(COUNTED[:3])).aggregate([("f", "sum")])
+        return table.rename_columns({"f_sum": "f"}).select(list(COUNTED))
+
+    for batch in steps(batches, 1):
+        waiting.append(pa.table([batch.column(k + 1).flatten() for k in range(4)], names=list(COUNTED)))
+        if sum(map(len, waiting[1:])) > max(GATHERED, len(waiting[0])):
+            waiting = [total()]
+    if waiting:
+        done = total()
+        enough = pc.or_(pc.greater_equal(done.column("f"), threshold), pc.is_null(done.column("phrase")))
+        yield from done.filter(enough).combine_chunks().to_batches()
 
 
 def phrase_counts(docs: DataFrame, threshold: int, parts: int, counters: int = COUNTERS) -> DataFrame:
@@ -217,8 +261,7 @@ def phrase_counts(docs: DataFrame, threshold: int, parts: int, counters: int = C
             languages = batch.column(0).to_pylist()
             found, all_sequences = sequences(utf8(batch.column(1)), languages)
             for n, (at, hashes) in enumerate(all_sequences, 1):
-                bits = filter_bits(*parted(hashes, parts)).astype(np.int64)
-                frequent = (table[bits >> 6] >> (bits & 63)) & 1 == 1
+                frequent = may_be_frequent(table, hashes, parts)
                 at, hashes = at[frequent], hashes[frequent]
                 texts = np.searchsorted(found.offsets, at, "right") - 1
 
@@ -229,14 +272,15 @@ def phrase_counts(docs: DataFrame, threshold: int, parts: int, counters: int = C
                 tally.add(hashes, spell)
             for language, words_there in zip(languages, np.diff(found.offsets).tolist(), strict=True):
                 tally.total[language] = tally.total.get(language, 0) + words_there
-            if len(tally.keys) >= GATHERED // 8:
-                yield tally.batch()
+            if len(tally.keys) >= GATHERED // 2:
+                yield tally.batch(parts)
                 tally = Tally()
-        yield tally.batch()
+        yield tally.batch(parts)
 
-    counted = docs.mapInArrow(count, "lang string, phrase string, n_words int, f long")
-    counted = counted.groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f"))
-    counted = stored(counted.where((F.col("f") >= threshold) | F.col("phrase").isNull()), "phrase_counts")
+    lists = "part long, lang array<string>, phrase array<string>, n_words array<int>, f array<long>"
+    dealt = docs.mapInArrow(count, lists).repartitionById(parts, F.col("part").cast("int"))
+    counted = dealt.mapInArrow(lambda batches: added_up(batches, threshold), "lang string, phrase string, n_words int, f long")
+    counted = stored(counted, "phrase_counts")
     shared.destroy()
     return counted
 

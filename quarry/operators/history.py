@@ -127,3 +127,30 @@ def current_versions(df: DataFrame, end_col: str) -> DataFrame:
 def valid_on(version_start: Column, version_end: Column, day: Column) -> Column:
     """True when ``day`` lies in the inclusive range; a NULL end is open-ended."""
     return (version_start <= day) & (version_end.isNull() | (version_end >= day))
+
+
+def overlapping_versions(df: DataFrame, key: str, start: str, end: str, name: str = "versions") -> DataFrame:
+    """The longest runs of days on which equally many, and at least two, versions of a key are valid.
+
+    Columns: ``key``, ``overlap_start``, ``overlap_end`` (NULL if the run never ends) and ``name``,
+    the number of versions. Ranges include both days and a NULL ``end`` is open; rows without a key
+    or start, or with an end before the start, are never valid.
+
+    No versions are paired. Each adds one on its first day and takes one off after its last; a
+    partial aggregate leaves one row per key and day, so the running total sorts no more rows of
+    a key than the calendar has days, however many versions there are.
+    """
+    valid = df.filter(F.col(key).isNotNull() & valid_on(F.col(start), F.col(end), F.col(start)))
+    limits = F.array(
+        F.struct(F.col(start).alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add(end, 1).alias("day"), F.lit(-1).alias("change")),
+    )
+    changes = valid.select(key, F.inline(limits)).filter("day IS NOT NULL").groupBy(key, "day").agg(F.sum("change").alias("change"))
+    days = Window.partitionBy(key).orderBy("day")
+    runs = changes.filter("change != 0").select(
+        key,
+        F.col("day").alias("overlap_start"),
+        F.date_sub(F.lead("day").over(days), 1).alias("overlap_end"),
+        F.sum("change").over(days).alias(name),
+    )
+    return runs.filter(F.col(name) > 1)

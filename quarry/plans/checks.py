@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleanse import repair_amount
-from quarry.operators.history import current_versions
+from quarry.operators.history import current_versions, overlapping_versions
 from quarry.operators.joins import left_lookup, missing_reference, not_in
 from quarry.operators.quality import (
     check_domain,
@@ -408,4 +408,6 @@ def bronze_rule_violations(spark, base_dir):
     return raw_rule_violations(layers.raw, layers.run.as_of)
 
 
-
+def product_version_overlaps(spark, base_dir):
+    """Periods in which sales of a product match more than one of its versions."""
+    return overlapping_versions(_silver(spark, base_dir)["crm_prd_info"], "prd_key", "prd_start_dt", "prd_end_dt")

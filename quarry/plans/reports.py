@@ -17,6 +17,7 @@ from quarry.operators.history import valid_on
 from quarry.operators.ranking import rank_within_groups
 from quarry.operators.joins import left_lookup
 from quarry.plans.layers import Layers
+from quarry.session import shared_dir
 
 
 def _sum0(col: str, name: str):
@@ -242,6 +243,62 @@ def point_in_time_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "prd_id", "cat_id", "prd_cost", "sls_sales")
 
 
+def category_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per category code and order year, at the cost valid on the order date.
+
+    Of several valid versions the latest to start counts, then the smallest category code, then
+    the lowest cost. Lines without a version, amount or quantity are only counted. Sales are added
+    up per product and day before they meet the versions, so a product's sales are few rows.
+    """
+    complete = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    per_day = sales.groupBy("sls_prd_key", "sls_order_dt").agg(
+        _lines(),
+        F.count_if(complete).alias("complete"),
+        F.sum(F.when(complete, F.col("sls_sales").cast("bigint"))).alias("sales"),
+        F.sum(F.when(complete, F.col("sls_quantity").cast("bigint"))).alias("quantity"),
+    )
+    versions = products.select("prd_key", "prd_start_dt", "prd_end_dt", "cat_id", "prd_cost").distinct()
+    on_day = lambda _l, _r: valid_on(F.col("_r.prd_start_dt"), F.col("_r.prd_end_dt"), F.col("_l.sls_order_dt"))
+    matched = left_lookup(per_day, versions, "sls_prd_key", "prd_key", on_day)
+    version = F.when(F.col("prd_key").isNotNull(), F.struct(-F.unix_date("prd_start_dt"), "cat_id", "prd_cost"))
+    costed = matched.groupBy(*per_day.columns).agg(F.min(version).alias("version")).select(
+        F.col("version.cat_id").alias("cat_id"),
+        F.year("sls_order_dt").alias("order_year"),
+        F.when(F.col("version").isNotNull(), F.col("sales")).alias("revenue"),
+        (F.col("quantity") * F.col("version.prd_cost")).alias("cost"),
+        F.when(F.col("version").isNotNull(), F.col("complete")).otherwise(0).alias("costed_lines"),
+        "lines",
+    )
+    totals = costed.groupBy("cat_id", "order_year").agg(
+        *[_sum0(c, c) for c in ("revenue", "cost", "costed_lines", "lines")]
+    )
+    return totals.select(
+        *["cat_id", "order_year", "revenue", "cost", (F.col("revenue") - F.col("cost")).alias("margin")],
+        *["costed_lines", (F.col("lines") - F.col("costed_lines")).alias("uncosted_lines")],
+    )
+
+
+#: Scores run from 1 to this number.
+RFM_CLASSES = 5
+
+
+def rfm_scores(summary: DataFrame) -> DataFrame:
+    """Buying customers of a :func:`customer_summary`, scored 1 to 5 by recency, frequency and value.
+
+    A score is the share of buyers with a strictly lower value, in fifths, so equal values score
+    alike. A customer without any dated order is the least recent.
+    """
+    shared_dir(summary.sparkSession)
+    buyers = summary.filter("lines > 0").drop("first_order", "lines").checkpoint(eager=True)
+    total = buyers.agg(F.count(F.lit(1))).scalar()
+    scored = buyers.withColumn("_day", F.coalesce(F.unix_date("last_order"), F.lit(-(2**31))))
+    for value, name in {"_day": "recency_score", "orders": "frequency_score", "revenue": "monetary_score"}.items():
+        ranked = rank_within_groups(scored, [], value, "_rank", descending=False)
+        lower = F.col("_rank").cast("bigint") - 1
+        scored = ranked.withColumn(name, (F.floor(lower * RFM_CLASSES / total) + 1).cast("int")).drop("_rank")
+    return scored.drop("_day")
+
+
 # ---------------------------------------------------------------------------
 # Queries over the raw tables in a folder
 
@@ -302,4 +359,10 @@ def sales_point_in_time_product(spark: SparkSession, base_dir: str) -> DataFrame
     return point_in_time_product(s["crm_sales_details"], s["crm_prd_info"])
 
 
+def gross_margin_by_category_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = Layers(spark, base_dir).silver
+    return category_margin(s["crm_sales_details"], s["crm_prd_info"])
+
 
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm_scores(customer_order_summary(spark, base_dir))

@@ -132,6 +132,7 @@ class Warehouse:
         check_widths: bool = False,
         parallelism: int = 4,
         publish: bool = True,
+        parts: Mapping[str, str] | None = None,
     ) -> tuple[str, list[AuditRow]]:
         """Write every table, then publish them with one commit row (unless ``publish`` is off).
 
@@ -140,9 +141,11 @@ class Warehouse:
         be a function that builds the DataFrame, so that build errors are
         recorded against the table too. If any table fails nothing is
         published and :class:`LayerWriteError` carries the audit rows, in
-        table order.
+        table order. ``parts`` names the whole-number column by which a table
+        is stored in parts that can be replaced alone (see :meth:`read_parts`).
         """
         run_id = run_id or new_run_id()
+        parts = parts or {}
 
         def write_one(name: str) -> AuditRow:
             source = tables[name]
@@ -152,8 +155,11 @@ class Warehouse:
                 df = source() if callable(source) else source
                 if check_widths:
                     df = enforce_widths(df)
+                by = [parts[name]] if name in parts else []
+                if by:
+                    df = df.hint("rebalance", *by)  # few files per part; large parts are split
                 obs = Observation(f"{layer}_{name}_{run_id}".replace("-", "_"))
-                df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+                df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*by).parquet(
                     self.run_path(layer, run_id, name)
                 )
                 rows = int(obs.get["rows"])
@@ -176,15 +182,18 @@ class Warehouse:
             )
             raise LayerWriteError(layer, failed[0].table_name, RuntimeError(failed[0].error_message), audit)
         if publish:
-            self.publish(layer, run_id, names)
+            self.publish(layer, run_id, names, parts)
         total = sum(row.rows_written or 0 for row in audit)
         audit.append(AuditRow(run_id, layer, LAYER_ROW, total, time.perf_counter() - layer_started))
         return run_id, audit
 
-    def publish(self, layer: str, run_id: str, tables: list[str]) -> None:
+    def publish(self, layer: str, run_id: str, tables: list[str], parts: Mapping[str, str] | None = None) -> None:
         """Make a run's ``tables`` current, all at once, and readable by name."""
+        parts = parts or {}
         self.commit(layer, run_id, tables)
-        self.register(layer, tables)
+        self.register(layer, [name for name in tables if name not in parts])
+        for name, column in parts.items():
+            self._define_view(layer, name, self._parts_query(layer, name, column))
 
     def commit(self, layer: str, run_id: str, tables: list[str]) -> None:
         """Add the row to the layer's commit log that makes a run's ``tables`` current."""
@@ -208,8 +217,27 @@ class Warehouse:
             query = f"""
                 SELECT * EXCEPT (run_id) FROM parquet.`{self.root}/{layer}/{name}`
                 WHERE run_id = element_at(({runs}), '{name}')"""
-            known = self.spark.catalog.tableExists(f"{layer}.{name}")
-            self.spark.sql(f"{'ALTER VIEW' if known else 'CREATE VIEW IF NOT EXISTS'} {layer}.{name} AS {query}")
+            self._define_view(layer, name, query)
+
+    def _define_view(self, layer: str, name: str, query: str) -> None:
+        known = self.spark.catalog.tableExists(f"{layer}.{name}")
+        self.spark.sql(f"{'ALTER VIEW' if known else 'CREATE VIEW IF NOT EXISTS'} {layer}.{name} AS {query}")
+
+    @staticmethod
+    def part_name(table: str, value: int | None) -> str:
+        """What the commit log calls one part of a table, to make a run current for that part alone."""
+        return f"{table}:{'none' if value is None else value}"
+
+    def _parts_query(self, layer: str, table: str, column: str) -> str:
+        runs = f"""
+            SELECT map_from_entries(collect_list(struct(name, run))) FROM (
+                SELECT name, max(struct(committed_at, run_id)) AS run
+                FROM json.`{self.root}/{layer}/_commits` LATERAL VIEW explode(split(tables, ',')) AS name
+                GROUP BY name)"""
+        part = f"concat('{table}:', coalesce(CAST({column} AS STRING), 'none'))"
+        return f"""
+            SELECT CAST({column} AS INT) AS {column}, * EXCEPT (run_id, {column}) FROM parquet.`{self.root}/{layer}/{table}`
+            WHERE run_id = greatest(element_at(({runs}), '{table}'), element_at(({runs}), {part})).run_id"""
 
     def clean(self, keep: int = 1) -> list[str]:
         """Remove what this object wrote for failed runs, and for all but the newest ``keep`` of each table.
@@ -290,6 +318,13 @@ class Warehouse:
             raise FileNotFoundError(f"{layer} has no published {', '.join(missing)} under {self.root}")
         return {t: read_folder(self.spark, self.run_path(layer, runs[t], t)) for t in tables}
 
+    def read_parts(self, layer: str, table: str, column: str) -> DataFrame:
+        """A table stored in parts by ``column``: each part from the last run that wrote it or the whole table.
+
+        Run and part are folders, so a filter on ``column`` keeps other parts from being read.
+        """
+        return self.spark.sql(self._parts_query(layer, table, column))
+
     def row_counts(self, layer: str, tables, run_id: str) -> DataFrame:
         """``layer, table_name, row_count`` of each table of a run, counted from the stored files."""
         parts = [

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.operators.history import close_validity, first_per_key, latest_per_key
+from quarry.operators.history import close_validity, first_per_key, latest_per_key, overlapping_versions
 from quarry.operators.joins import left_lookup, missing_reference, not_in
 from quarry.operators.keys import gapless_key
 
@@ -158,3 +158,21 @@ def test_gapless_key_with_a_large_group_of_copies(spark):
     w = Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last())
     expected = sorted(tuple(r) for r in df.select(F.row_number().over(w).cast("bigint").alias("k"), "*").collect())
     assert got == expected
+
+
+def test_overlaps_equal_a_count_of_each_day(spark):
+    first = dt.date(2024, 1, 1)
+    day = lambda n: first + dt.timedelta(n)
+    pick = random.Random(5)
+    rows = [(pick.choice(["a", "b", ""]), day(pick.randrange(40)), pick.choice([None, day(pick.randrange(40))])) for _ in range(30)]
+    rows += [("a", None, None), (None, first, None), (None, first, None), ("once", first, None), ("b", day(3), day(3)), ("b", day(3), day(3))]
+    expected = []
+    for key in {k for k, _, _ in rows if k is not None}:
+        valid = [sum(k == key and s is not None and s <= day(n) and (e is None or e >= day(n)) for k, s, e in rows) for n in range(60)]
+        for n, count in enumerate(valid):
+            if count > 1 and (n == 0 or valid[n - 1] != count):
+                end = next((m for m in range(n, 60) if valid[m] != count), None)
+                expected.append((key, day(n), end and day(end - 1), count))
+    versions = spark.createDataFrame(rows, "k string, s date, e date")
+    got = overlapping_versions(versions, "k", "s", "e")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)

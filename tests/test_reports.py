@@ -111,3 +111,36 @@ def test_ages_and_genders(star):
 
 def test_cohorts(star):
     assert _rows(reports.cohort_revenue(star["fact_sales"])) == [(2024, 2024, 3, 200, 4)]
+
+
+def test_margins_take_the_cost_of_the_order_date(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    products = [
+        ("P1", "A", 10, day(1), day(9)),
+        ("P1", "A", 20, day(10), None),
+        ("P1", "B", 5, day(10), None),
+        ("P1", "A", 15, day(10), None),
+        ("P1", "A", 15, day(10), None),
+    ]
+    sales = [
+        ("P1", day(9), 100, 2),
+        ("P1", day(9), 100, 2),
+        ("P1", day(10), 50, 1),
+        ("P1", day(11), None, 1),
+        ("P1", None, 8, 1),
+        ("P2", day(11), 9, 1),
+        (None, day(11), 9, 1),
+    ]
+    products = spark.createDataFrame(products, "prd_key string, cat_id string, prd_cost int, prd_start_dt date, prd_end_dt date")
+    sales = spark.createDataFrame(sales, "sls_prd_key string, sls_order_dt date, sls_sales int, sls_quantity int")
+    assert _rows(reports.category_margin(sales, products)) == sorted(
+        [("A", 2024, 250, 55, 195, 3, 1), (None, None, 0, 0, 0, 0, 1), (None, 2024, 0, 0, 0, 0, 2)], key=str
+    )
+
+
+def test_rfm_scores_share_classes_between_equals(spark):
+    rows = [(k, k, None, JAN if k > 2 else None, k % 2 + 1, 1, k * 10) for k in range(1, 11)] + [(11, 11, None, None, 0, 0, 0)]
+    names = "customer_key long, customer_id long, first_order date, last_order date, orders long, lines long, revenue long"
+    got = {r.customer_key: tuple(r)[-3:] for r in reports.rfm_scores(spark.createDataFrame(rows, names)).collect()}
+    # Two of ten buyers have no date, five have one order, and all revenues differ.
+    assert got == {k: (2 if k > 2 else 1, 3 if k % 2 else 1, 1 + (k - 1) // 2) for k in range(1, 11)}

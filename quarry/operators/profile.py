@@ -38,11 +38,19 @@ def _sketchable(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def distinct_sketch(c: Column | str, dtype: T.DataType, lg_k: int = HLL_LG_K) -> Column:
+    """Sketch of the distinct non-NULL values; sketches of several tables or days merge with ``hll_union_agg``."""
+    return F.hll_sketch_agg(_sketchable(F.col(c) if isinstance(c, str) else c, dtype), lg_k)
+
+
 def approx_distinct(c: Column | str, dtype: T.DataType, lg_k: int = HLL_LG_K) -> Column:
     """Estimated number of distinct non-NULL values, as DOUBLE (0 when there is none)."""
-    c = F.col(c) if isinstance(c, str) else c
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, dtype), lg_k))
-    return F.coalesce(estimate, F.lit(0)).cast("double")
+    return estimated(distinct_sketch(c, dtype, lg_k))
+
+
+def estimated(sketch: Column) -> Column:
+    """The number of distinct values that a sketch stands for, as DOUBLE."""
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
 def column_profile(df: DataFrame, table: str, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -261,6 +261,20 @@ class Warehouse:
                     del self._written[layer, run_id, table]
         return removed
 
+    def append(self, layer: str, table: str, rows: DataFrame) -> None:
+        """Add rows to ``{layer}.{table}``, a table that only grows; its column ``part`` tells the appends apart, oldest first.
+
+        Each append has a folder of its own, so jobs can add rows at the same time.
+        """
+        folder = f"{self.root}/{layer}/{table}"
+        rows.write.parquet(f"{folder}/part={new_run_id()}")
+        self.create_layers([layer])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{folder}`")
+
+    def appended(self, layer: str, table: str) -> DataFrame:
+        """All rows that :meth:`append` added."""
+        return self.spark.read.parquet(f"{self.root}/{layer}/{table}")
+
     def stored_rows(self, layer: str, table: str) -> int:
         """The rows that storage holds for a table, in whatever runs."""
         return read_folder(self.spark, f"{self.root}/{layer}/{table}").count()

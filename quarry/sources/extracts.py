@@ -147,16 +147,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def typed_rows(parsed: DataFrame, table: str, keep: list[str] = ("file_name", "line_no")) -> DataFrame:
     """The good lines of files feeding ``table`` as typed rows (plus ``keep`` columns).
 
-    Integers are read after trimming spaces; text keeps its padding.
+    Integers are read after trimming spaces; text keeps its padding. Spark may compute the
+    values before it has dropped the bad lines, so text that fits no type gives NULL there.
     """
     good = parsed.filter((F.col("table_name") == table) & F.col("reason").isNull())
     cols = []
     for i, f in enumerate(BRONZE[table].fields):
-        value = F.col("fields")[i]["value"]
+        value = F.get("fields", F.lit(i))["value"]
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            value = F.trim(value).cast(f.dataType)
+            value = F.trim(value).try_cast(f.dataType)
         elif isinstance(f.dataType, T.DateType):
-            value = F.to_date(value, "yyyy-MM-dd")
+            value = F.try_to_date(value, "yyyy-MM-dd")
         cols.append(value.alias(f.name))
     return good.select(*[F.col(k) for k in keep], *cols)
 

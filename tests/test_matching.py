@@ -118,6 +118,15 @@ def test_change_feed_rebuilds_every_delivery(spark, small_dir):
             state = state - {r.cst_id} if r.change == "removed" else state | {r.cst_id}
 
 
+def test_bad_lines_are_passed_over(spark, tmp_path):
+    # Made-up delivery lines, some of them deliberately broken.
+    header, good = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date", "1,K1,Ann,Lee,M,F,2024-01-02"
+    bad = ["N/A,K2,Bo,Ray,S,M,2024-01-02", "2,K2,Bo,Ray,S,M,2024-02-31", "3", "", '4,"K4,Cy,Poe,S,M,2024-01-02']
+    rows = [("d1/source_crm/cust_info.csv", n, line) for n, line in enumerate([header, *bad, good], 1)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{tmp_path}/extract_lines.parquet")
+    assert [(r.delivery, r.cst_id, r.change) for r in customer_delivery_changes(spark, str(tmp_path)).collect()] == [("d1/", 1, "added")]
+
+
 def test_duplicates_of_the_raw_tables(spark, small_dir):
     rows = customer_duplicates(spark, small_dir).collect()
     assert all(r.customer_id_a < r.customer_id_b and _distance(r.name_a, r.name_b) == r.distance <= 2 for r in rows)

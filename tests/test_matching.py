@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from quarry.operators.similar import similar_names
 from quarry.plans.deliveries import customer_delivery_changes, delivery_changes
 from quarry.plans.matching import customer_duplicates, duplicate_customers, products_bought_together, products_in_common
 from quarry.sources.tables import read_table
@@ -46,6 +47,29 @@ def test_duplicate_customers_match_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == _pairs(rows)
 
 
+def _index_is_broadcast(df):
+    """Whether the plan sends rows to every task that an explode made."""
+    depth = None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        depth = None if depth is not None and indent <= depth else depth
+        if depth is None and "BroadcastExchange" in line:
+            depth = indent
+        elif depth is not None and "Generate explode" in line:
+            return True
+    return False
+
+
+@pytest.mark.parametrize("block", [0, 3, 1000])
+def test_similar_names_in_groups_of_any_size(spark, block):
+    rng = random.Random(7)
+    rows = {(rng.choice("pqr"), "".join(rng.choices("ab", k=rng.randrange(1, 7)))) for _ in range(60)} | {("s", "alone"), ("t", "ab"), ("t", "ba")}
+    found = similar_names(spark.createDataFrame([*rows, ("t", "ab"), ("t", None), (None, "ab")], "g string, n string"), "g", "n", block)
+    assert not _index_is_broadcast(found)
+    expected = [(g, a, b, _distance(a, b)) for (g, a), (h, b) in itertools.product(rows, rows) if g == h and a <= b and _distance(a, b) <= 2]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_thousands_of_customers_on_one_day(spark):
     rng = random.Random(1)
     rows = [(k, "".join(rng.choices("abcdefghij", k=8)), "smith", DAY) for k in range(6000)]

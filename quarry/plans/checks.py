@@ -380,8 +380,12 @@ def product_category_drift(spark, base_dir):
 
 
 def repeated_lines(sales: DataFrame) -> DataFrame:
-    """Raw sales lines delivered more than once, with the revenue of the copies beyond the first."""
-    groups = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    """Raw sales lines delivered more than once, with the revenue of the copies beyond the first.
+
+    Nearly all lines differ, so counting them before the shuffle would only fill the memory of
+    the tasks that read the files; equal lines are brought together first.
+    """
+    groups = sales.repartition(*sales.columns).groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
     amount = repair_amount("sls_sales", "sls_quantity", "sls_price").cast("bigint")
     return groups.withColumn("extra_sales", (F.col("copies") - 1) * amount)
 

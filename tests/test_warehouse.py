@@ -135,6 +135,8 @@ def test_review_listings(raw, spark):
     sales = raw["crm_sales_details"]
     twice = sales.unionByName(sales.where("sls_prd_key = 'HL-2'"))
     assert [(r.sls_ord_num, r.copies, r.extra_sales) for r in checks.repeated_lines(twice).collect()] == [("SO1", 2, 15)]
+    plan = checks.repeated_lines(twice)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")  # no task that reads files counts its lines
     moved = spark.createDataFrame([(13, "AC-HE-FR-1", "Frame", 1, "R", D(2022, 1, 1), None)], raw["crm_prd_info"].schema)
     drift = checks.category_drift(silver.build_products(raw["crm_prd_info"].unionByName(moved), RunSettings()))
     assert sorted(map(tuple, drift.collect())) == [

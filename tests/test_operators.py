@@ -113,6 +113,21 @@ def test_left_lookup_keeps_unmatched_rows_and_repeats_matches(spark):
     assert sorted(map(tuple, got.collect()), key=str) == plain
 
 
+def test_lines_of_a_frequent_key_are_not_sorted(spark):
+    lines = spark.range(3000).select(F.when(F.col("id") % 10 > 0, F.lit(1)).otherwise(F.col("id")).alias("k"), "id")
+    keys = spark.range(3000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        found = left_lookup(lines, keys, "k", "key")
+        assert all(r.value == 2 * r.k for r in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set(threshold, before)
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 9])
 def test_rank_within_groups_equals_sql_rank(spark, partitions):
     from quarry.operators.ranking import rank_within_groups

@@ -142,6 +142,13 @@ def test_change_feed_rebuilds_every_delivery(spark, small_dir):
             state = state - {r.cst_id} if r.change == "removed" else state | {r.cst_id}
 
 
+def test_first_delivery_only_adds(spark, medium_dir):
+    feed = customer_delivery_changes(spark, medium_dir).collect()
+    first = min(r.delivery for r in feed)
+    assert {r.change for r in feed if r.delivery == first} == {"added"}
+    assert len(feed) == len({(r.delivery, r.cst_id) for r in feed})
+
+
 def test_bad_lines_are_passed_over(spark, tmp_path):
     # Made-up delivery lines, some of them deliberately broken.
     header, good = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date", "1,K1,Ann,Lee,M,F,2024-01-02"

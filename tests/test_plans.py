@@ -4,7 +4,10 @@ import io
 import os
 from contextlib import redirect_stdout
 
-from quarry.plans import checks, reports, silver
+from pyspark.sql import functions as F
+
+from quarry.operators import joins
+from quarry.plans import checks, gold, reports, silver
 from quarry.plans.layers import Layers
 from quarry.plans.store import Warehouse
 from tests.conftest import data_root
@@ -50,3 +53,31 @@ def test_reading_by_name_scans_only_the_current_run(spark, tmp_path):
         wh.write_layer("numbers", {"n": spark.range(rows)})
     text = plan_text(spark.table("numbers.n"))
     assert any("PartitionFilters" in line and "run_id" in line and "subquery" in line for line in text.splitlines())
+
+
+def test_sales_lines_move_only_to_meet_their_customers(spark, monkeypatch):
+    lines = spark.range(40).select(
+        F.concat(F.lit("SO"), "id").alias("sls_ord_num"),
+        F.concat(F.lit("P"), F.col("id") % 7).alias("sls_prd_key"),
+        (F.col("id") % 5).alias("sls_cust_id"),
+        *[F.lit(None).cast("date").alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+        *[F.lit(1).alias(c) for c in ("sls_sales", "sls_quantity", "sls_price")],
+    )
+    # P1 has two products, P6 has none.
+    products = spark.createDataFrame([(f"P{n % 6}", n) for n in (0, 1, 2, 3, 4, 5, 7)], "product_number string, product_key long")
+    customers = spark.range(4).select(F.col("id").alias("customer_id"), (F.col("id") + 100).alias("customer_key"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        few = gold.build_fact_sales(lines, products, customers)
+        assert "hashpartitioning(sls_prd_key" not in few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(joins, "COPIED_ROWS", 6)
+        many = gold.build_fact_sales(lines, products, customers)
+        assert "hashpartitioning(sls_prd_key" in many._jdf.queryExecution().executedPlan().toString()
+        keys = lambda fact: sorted(((r.order_number, r.product_key, r.customer_key) for r in fact.collect()), key=str)
+        found = {n % 7: [p for p in (0, 1, 2, 3, 4, 5, 7) if p % 6 == n % 7] or [None] for n in range(7)}
+        expected = [(f"SO{n}", p, 100 + n % 5 if n % 5 < 4 else None) for n in range(40) for p in found[n % 7]]
+        assert keys(few) == keys(many) == sorted(expected, key=str)
+    finally:
+        spark.conf.set(threshold, before)

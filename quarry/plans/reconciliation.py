@@ -46,26 +46,22 @@ def reconcile(source: DataFrame, table: DataFrame, kept: Mapping[str, str | None
     those too many were added, so a loss isn't hidden by rows doubled elsewhere. Without such
     columns only the totals are compared. ``amounts`` are the columns to sum on each side.
     """
-    nothing = F.lit(None).cast("bigint")
-    source_amount, amount = (F.col(c).cast("bigint") for c in amounts) if amounts else (nothing, nothing)
-    before = source.select(
-        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(kept)],
-        *[F.lit(1).alias("n_source"), F.lit(0).alias("n"), source_amount.alias("source_amount"), nothing.alias("amount")],
-    )
+    before = source.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(kept)], F.lit(-1).alias("more"))
     after = table.select(
-        *[F.col(c).alias(f"_k{i}") if c else F.lit(None).alias(f"_k{i}") for i, c in enumerate(kept.values())],
-        *[F.lit(0).alias("n_source"), F.lit(1).alias("n"), nothing.alias("source_amount"), amount.alias("amount")],
+        *[F.col(c).alias(f"_k{i}") if c else F.lit(None).alias(f"_k{i}") for i, c in enumerate(kept.values())], F.lit(1).alias("more")
     )
-    sums = [F.sum(c).alias(c) for c in ("n_source", "n", "source_amount", "amount")]
-    alike = before.unionByName(after).groupBy(*[f"_k{i}" for i in range(len(kept))]).agg(*sums)
+    # Only the rows' common columns and a number move; the totals are added up where the rows are.
+    alike = before.unionByName(after).groupBy(*[f"_k{i}" for i in range(len(kept))]).agg(F.sum("more").alias("more"))
     total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
-    return alike.agg(
-        total("n_source", "source_rows"),
-        total("n", "row_count"),
-        total(F.greatest(F.col("n_source") - F.col("n"), F.lit(0)), "dropped"),
-        total(F.greatest(F.col("n") - F.col("n_source"), F.lit(0)), "added"),
-        *[total(c, c) if amounts else nothing.alias(c) for c in ("source_amount", "amount")],
-    )
+    differences = alike.agg(total(F.greatest(-F.col("more"), F.lit(0)), "dropped"), total(F.greatest("more", F.lit(0)), "added"))
+
+    def totals(rows: DataFrame, side: int, count: str, amount: str) -> DataFrame:
+        value = total(F.col(amounts[side]).cast("bigint"), amount) if amounts else F.lit(None).cast("bigint").alias(amount)
+        return rows.agg(F.count(F.lit(1)).alias(count), value)
+
+    # Each of the three is one row.
+    joined = differences.crossJoin(totals(source, 0, "source_rows", "source_amount")).crossJoin(totals(table, 1, "row_count", "amount"))
+    return joined.select("source_rows", "row_count", "dropped", "added", "source_amount", "amount")
 
 
 def reconcile_layers(raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:

@@ -23,3 +23,10 @@ def test_all_layers_add_up(spark, small_dir):
     customers = spark.read.parquet(f"{small_dir}/crm_cust_info.parquet")
     kept = customers.select("cst_id").dropna().distinct().count()
     assert rows["silver", "crm_cust_info"].dropped == customers.count() - kept
+
+def test_reconciling_moves_no_amounts(spark):
+    rows = spark.createDataFrame([("a", 5), ("a", None), ("b", 2), (None, 1)], "k string, v int")
+    kept = spark.createDataFrame([("a", 5), ("c", 3), ("c", 3), (None, 1)], "k string, v int")
+    compared = reconcile(rows, kept, {"k": "k"}, ("v", "v"))
+    assert [tuple(r) for r in compared.collect()] == [(4, 4, 2, 2, 8, 12)]
+    assert "sum(source_amount" not in compared._jdf.queryExecution().executedPlan().toString()

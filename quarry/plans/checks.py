@@ -121,12 +121,15 @@ def country_abbreviation_violations(locations: DataFrame) -> DataFrame:
     return check_pattern(locations, "cntry", COUNTRY_CODE_PATTERN)
 
 
-def _joined_rows(df: DataFrame, keys: list[tuple[str, DataFrame, str]], per: str) -> DataFrame:
-    """Values of ``per`` that left joins of ``df`` repeat, and how often, without building the pairs."""
+def _joined_rows(df: DataFrame, keys: list[tuple[str, DataFrame, str]], per: str, copied: bool = True) -> DataFrame:
+    """Values of ``per`` that left joins of ``df`` repeat, and how often, without building the pairs.
+
+    ``copied`` is that of :func:`left_lookup`.
+    """
     n = F.lit(1).cast("bigint")
     for k, (key, other, other_key) in enumerate(keys):
         counts = other.groupBy(F.col(other_key).alias(f"_key{k}")).agg(F.count(F.lit(1)).alias(f"_n{k}"))
-        df = left_lookup(df, counts, key, f"_key{k}")
+        df = left_lookup(df, counts, key, f"_key{k}", copied=copied)
         n = n * F.coalesce(f"_n{k}", F.lit(1))
     return df.withColumn("_n", n).groupBy(per).agg(F.sum("_n").cast("bigint").alias("n")).where("n > 1")
 
@@ -134,7 +137,7 @@ def _joined_rows(df: DataFrame, keys: list[tuple[str, DataFrame, str]], per: str
 def customer_fanout_violations(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer ids that the two ERP joins repeat (what the dimension build would do)."""
     base = customers.select("cst_id", "cst_key")
-    return _joined_rows(base, [("cst_key", demographics, "cid"), ("cst_key", locations, "cid")], "cst_id")
+    return _joined_rows(base, [("cst_key", demographics, "cid"), ("cst_key", locations, "cid")], "cst_id", copied=False)
 
 
 def product_fanout_violations(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -81,3 +81,14 @@ def test_sales_lines_move_only_to_meet_their_customers(spark, monkeypatch):
         assert keys(few) == keys(many) == sorted(expected, key=str)
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_customer_tables_are_not_copied_to_every_executor(spark):
+    keys = spark.range(40).select(F.col("id").alias("cst_id"), F.col("id").cast("string").alias("cst_key"))
+    names = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
+    customers = keys.select("*", *[F.lit("x").alias(c) for c in names])
+    erp = keys.select(F.col("cst_key").alias("cid"), F.lit("x").alias("bdate"), F.lit("x").alias("gen"), F.lit("x").alias("cntry"))
+    dimension = gold.enrich_customers(customers, erp, erp)
+    fanout = checks.customer_fanout_violations(customers, erp, erp)
+    assert "Broadcast" not in plan_text(dimension) and "Broadcast" not in plan_text(fanout)
+    assert dimension.count() == 40 and fanout.count() == 0

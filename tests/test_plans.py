@@ -92,3 +92,10 @@ def test_customer_tables_are_not_copied_to_every_executor(spark):
     fanout = checks.customer_fanout_violations(customers, erp, erp)
     assert "Broadcast" not in plan_text(dimension) and "Broadcast" not in plan_text(fanout)
     assert dimension.count() == 40 and fanout.count() == 0
+
+
+def test_numbered_rows_stay_in_their_partitions(spark):
+    from quarry.operators.keys import gapless_key
+
+    text = plan_text(gapless_key(spark.range(40).toDF("a"), [("a", "asc_nulls_last")], "k"))
+    assert text.count("Arguments: hashpartitioning(_pid") == 1  # the sizes of the partitions

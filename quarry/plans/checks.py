@@ -98,7 +98,7 @@ def sales_amount_violations(sales: DataFrame) -> DataFrame:
 
 
 def demographics_reference_violations(demographics: DataFrame, customers: DataFrame) -> DataFrame:
-    return not_in(demographics, "cid", customers, "cst_key").select("cid")
+    return not_in(demographics, "cid", customers, "cst_key", copied=False).select("cid")
 
 
 def future_birthdate_violations(demographics: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -110,11 +110,11 @@ def erp_gender_domain_violations(demographics: DataFrame) -> DataFrame:
 
 
 def location_reference_violations(locations: DataFrame, demographics: DataFrame) -> DataFrame:
-    return not_in(locations, "cid", demographics, "cid").select("cid")
+    return not_in(locations, "cid", demographics, "cid", copied=False).select("cid")
 
 
 def location_reference_plain_violations(locations: DataFrame, demographics: DataFrame) -> DataFrame:
-    return missing_reference(locations, "cid", demographics, "cid").select("cid")
+    return missing_reference(locations, "cid", demographics, "cid", copied=False).select("cid")
 
 
 def country_abbreviation_violations(locations: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def extend_register(register: DataFrame, ids: DataFrame) -> DataFrame:
 
     New ids are numbered in ascending order, without gaps; NULL gets no key.
     """
-    new = missing_reference(ids.select("customer_id").distinct(), "customer_id", register, "customer_id")
+    new = missing_reference(ids.select("customer_id").distinct(), "customer_id", register, "customer_id", copied=False)
     used = register.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0]
     numbered = gapless_key(new, [("customer_id", "asc_nulls_last")], "customer_key")
     return register.unionByName(numbered.withColumn("customer_key", F.col("customer_key") + used))

@@ -94,6 +94,19 @@ def test_customer_tables_are_not_copied_to_every_executor(spark):
     assert dimension.count() == 40 and fanout.count() == 0
 
 
+def test_reference_checks_do_not_copy_customer_keys_to_every_executor(spark):
+    keys = spark.range(40).select(F.col("id").cast("string").alias("cid"))
+    known = keys.where("cid != '7'")
+    found = [
+        checks.demographics_reference_violations(keys, known.withColumnRenamed("cid", "cst_key")),
+        checks.location_reference_violations(keys, known),
+        checks.location_reference_plain_violations(keys, known),
+    ]
+    for violations in found:
+        assert "Broadcast" not in plan_text(violations)
+        assert [r.cid for r in violations.collect()] == ["7"]
+
+
 def test_numbered_rows_stay_in_their_partitions(spark):
     from quarry.operators.keys import gapless_key
 
